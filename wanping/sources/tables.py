@@ -40,14 +40,15 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
+def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
+                  fmt: str = "parquet", options: dict | None = None) -> str:
     """Write `df` as the table's new current version and return its path."""
     name = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     path = f"{table_dir.rstrip('/')}/{name}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.options(**(options or {})).format(fmt).save(path)
     return path
 
 
