@@ -82,7 +82,7 @@ def feed_b_typed(rows: DataFrame) -> DataFrame:
     floors = L.floor_range_b(F.col("floor_text"))
     parking = F.coalesce(F.col("parking_text").isin(*K.PARKING_WORDS), F.lit(False))
     return rows.select(
-        *[F.col(c) for c in CARRIED + ("latitude", "longitude") if c in rows.columns],
+        *[F.col(c) for c in CARRIED + ("latitude", "longitude", "page_id") if c in rows.columns],
         "listing_ref", district.alias("district"), street.alias("street"), "title",
         L.age_years(F.col("age_text")).alias("house_age"),
         L.area_ping(F.col("area_text")).alias("building_area"),
