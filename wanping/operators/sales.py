@@ -28,16 +28,17 @@ def decode_district_flags(flags=K.DISTRICT_FLAGS, names=K.DISTRICTS) -> Column:
     return F.when(~all_zero & (pos > 0), F.element_at(names_arr, pos.cast("int")))
 
 
-def decoded_sales(sales: DataFrame) -> DataFrame:
+def decoded_sales(sales: DataFrame, extra=()) -> DataFrame:
     """Sale rows in the sale-table layout, before the NOT NULL checks.
 
     The district comes from the one-hot flags, the month number from the
-    registered month text, and non-finite numbers become NULL.
+    registered month text, and non-finite numbers become NULL. `extra`
+    source columns are carried unchanged.
     """
     cols = [F.col("record_id"), decode_district_flags().alias("district"),
             year_month_number(F.col("transaction_ym")).try_cast("int").alias("transaction_date")]
     cols += [finite(F.col(c)).alias(c) for c in _DOUBLES]
-    cols += [F.col(c) for c in ("has_parking", "rooms", "halls", "bathrooms")]
+    cols += [F.col(c) for c in ("has_parking", "rooms", "halls", "bathrooms", *extra)]
     return sales.select(*cols)
 
 
