@@ -20,6 +20,11 @@ def features_array(cols=K.FEATURES) -> Column:
     return F.array(*[F.col(c).cast("double") for c in cols])
 
 
+def features_array_from(cols) -> Column:
+    """Given feature expressions, in model order, as one array<double>."""
+    return F.array(*[c.cast("double") for c in cols])
+
+
 def coord_interact(lat: Column, lon: Column) -> Column:
     return (lat - F.lit(K.ANCHOR_LAT)) * (lon - F.lit(K.ANCHOR_LON))
 

@@ -62,17 +62,11 @@ def category_dictionaries_from(sale_rows: DataFrame, listing_rows: DataFrame, st
     return Rq.category_codes(districts, "district").unionByName(Rq.category_codes(near, "station"))
 
 
-def training_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Both datasets' training rows before the trim: features, price and label."""
-    sales = read_table(spark, root, "sale_records")
-    listings = L.consolidate(read_listings(spark, root))
-    stations = G.station_centres(read_table(spark, root, "metro_exits"))
-    sale_all = _sale_rows(sales)
-    dictionary = category_dictionaries_from(sale_all, listings, stations)
-
-    s = sale_all.where(is_finite(F.col("latitude")) & is_finite(F.col("longitude")))
+def sale_features(sale_rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Sale feature rows (names, not codes) for sales with finite coordinates."""
+    s = sale_rows.where(is_finite(F.col("latitude")) & is_finite(F.col("longitude")))
     s = G.nearest_station(s, stations)
-    s = s.select(
+    return s.select(
         F.lit("sale").alias("dataset"), F.col("record_id").alias("row_id"), "district", "station",
         "building_area", "house_age", "rooms", "halls", "bathrooms", "has_parking",
         sale_month_index(F.col("transaction_date").cast("bigint")).alias("transaction_month"),
@@ -81,12 +75,14 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
         S.training_floor_ratio(F.col("floor"), F.col("total_floor")).alias("floor_ratio"),
         *[F.col(c) for c, _ in K.HOUSE_TYPES], "total_price",
     )
-    latest = s.agg(F.max("transaction_month").alias("_latest_month"))
-    lst = listings.where(is_finite(F.col("latitude")) & is_finite(F.col("longitude")))
-    lst = G.nearest_station(lst, stations)
-    lst = attach_scalars(lst, latest)
-    total_floors = F.col("total_floors") if "total_floors" in lst.columns else F.lit(None).cast("int")
-    lst = lst.select(
+
+
+def listing_features(listings: DataFrame, stations: DataFrame, latest: DataFrame) -> DataFrame:
+    """Listing feature rows (names, not codes); `latest` is a one-row latest sale month."""
+    near = G.nearest_station(listings, stations)
+    near = attach_scalars(near, latest)
+    total_floors = F.col("total_floors") if "total_floors" in near.columns else F.lit(None).cast("int")
+    return near.select(
         F.lit("listing").alias("dataset"), F.col("listing_id").alias("row_id"), "district", "station",
         "building_area", "house_age", "rooms", "halls", "bathrooms",
         (F.coalesce(F.col("parking_space"), F.lit(0)) > 0).cast("int").alias("has_parking"),
@@ -95,22 +91,48 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
         "latitude", "longitude", Md.coord_interact(F.col("latitude"), F.col("longitude")).alias("coord_interact"),
         F.col("station_m").alias("distance_to_mrt"),
         S.training_floor_ratio(F.col("start_floor"), total_floors).alias("floor_ratio"),
-        *Md.type_flag_columns(F.col("house_type")), "total_price",
+        *Md.type_flag_columns(F.col("house_type")), "total_price", "data_source",
     )
-    both = s.unionByName(lst)
-    both = Rq.encode(both, F.col("district"), dictionary, "district", "district_enc", "_dk")
-    both = Rq.encode(both, F.col("station"), dictionary, "station", "mrt_cluster_enc", "_sk").drop("_dk", "_sk")
-    # Unknown names cannot occur here: every name is in its own dictionary;
-    # a NULL district has no code and drops with the other incomplete rows.
-    both = both.withColumn("district_enc", F.when(F.col("district").isNotNull(), F.col("district_enc")))
+
+
+def encode_names(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """District and station names to model codes by broadcast dictionary joins."""
+    out = Rq.encode(rows, F.col("district"), dictionary, "district", "district_enc", "_dk")
+    out = Rq.encode(out, F.col("station"), dictionary, "station", "mrt_cluster_enc", "_sk")
+    return out.withColumn("district_enc", F.when(F.col("_dk"), F.col("district_enc"))).withColumn(
+        "mrt_cluster_enc", F.when(F.col("_sk"), F.col("mrt_cluster_enc"))).drop("_dk", "_sk")
+
+
+def training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Both datasets' training rows before the trim: features, price and unit price."""
+    sales = read_table(spark, root, "sale_records")
+    listings = L.consolidate(read_listings(spark, root))
+    stations = G.station_centres(read_table(spark, root, "metro_exits"))
+    sale_all = _sale_rows(sales)
+    dictionary = category_dictionaries_from(sale_all, listings, stations)
+    s = sale_features(sale_all, stations)
+    latest = s.agg(F.max("transaction_month").alias("_latest_month"))
+    lst = listing_features(listings.where(is_finite(F.col("latitude")) & is_finite(F.col("longitude"))),
+                           stations, latest).drop("data_source")
+    both = encode_names(s.unionByName(lst), dictionary)
     complete = None
     for c in list(K.FEATURES) + ["total_price"]:
-        cond = F.col(c).isNotNull() & (~F.isnan(F.col(c)) if c not in ("district_enc", "mrt_cluster_enc") else F.lit(True))
+        cond = F.col(c).isNotNull()
+        if c not in ("district_enc", "mrt_cluster_enc"):
+            cond = cond & ~F.isnan(F.col(c))
         complete = cond if complete is None else complete & cond
     both = both.where(complete & (F.col("building_area") > 0))
     return both.withColumn("unit_price", F.col("total_price") / F.col("building_area"))
 
 
+def stored_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """category_dictionaries written once per input fingerprint and read back."""
+    path = work_path(spark, "dictionary", _input_key(spark, root))
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        category_dictionaries(spark, root).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _input_key(spark: SparkSession, root: str, extra: dict | None = None) -> str:
     inputs = [table_path(root, n) for n in ("sale_records", "broker_listings", "metro_exits")]
     return Md.input_fingerprint(spark, inputs, extra or {})
