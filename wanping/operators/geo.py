@@ -73,37 +73,42 @@ def nearest_station(points: DataFrame, stations: DataFrame, lat: str = "latitude
 
 
 def _nearest_station_by_grid(points: DataFrame, stations: DataFrame, lat: str, lon: str,
-                             cell: float = 0.01, max_ring: int = 64) -> DataFrame:
-    """Exact nearest station through grid-cell equi-joins, widening the search.
-
-    Each station is copied to the cells within `ring` of its own cell; a point
-    joins the stations copied to its cell. A station outside the searched
-    block is at least ring * cell away, so a best distance below that is final.
-    Unresolved points retry with a doubled ring.
+                             cell: float = 0.01, max_cell: float = 1024.0) -> DataFrame:
+    """Exact nearest station through grid-cell equi-joins, coarsening the grid.
+
+    Each station is copied to the 3 x 3 cells around its own; a point joins
+    the copies in its cell. A station outside that block is at least one
+    cell width away, so a best distance below the width is final. Points not
+    settled retry on a grid four times as coarse; every point settles once the
+    cell is wider than the whole coordinate range.
     """
-    key = F.monotonically_increasing_id()
-    pts = points.withColumn("_pid", key)
+    from wanping.session import checkpoint_root
+
+    checkpoint_root(points.sparkSession)
+    pts = points.withColumn("_pid", F.monotonically_increasing_id()).checkpoint(eager=True)
     ok = is_finite(F.col(lat)) & is_finite(F.col(lon))
-    todo = pts.where(ok).select("_pid", F.col(lat).alias("_plat"), F.col(lon).alias("_plon"),
-                                F.floor(F.col(lat) / cell).alias("_ci"), F.floor(F.col(lon) / cell).alias("_cj"))
+    todo = pts.where(ok).select("_pid", F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
     found = None
-    ring = 1
-    while ring <= max_ring:
-        offs = F.sequence(F.lit(-ring), F.lit(ring))
+    offs = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    while cell <= max_cell:
+        shifts = F.flatten(F.transform(offs, lambda a: F.transform(offs, lambda b: F.struct(a.alias("di"), b.alias("dj")))))
         copies = stations.select(
             F.col("station").alias("_name"), F.col("latitude").alias("_slat"), F.col("longitude").alias("_slon"),
-            F.explode(offs).alias("_di"), F.floor(F.col("latitude") / cell).alias("_sci"),
-            F.floor(F.col("longitude") / cell).alias("_scj"),
-        ).select("*", F.explode(offs).alias("_dj"))
-        copies = copies.select("_name", "_slat", "_slon", (F.col("_sci") + F.col("_di")).alias("_ci"),
-                               (F.col("_scj") + F.col("_dj")).alias("_cj"))
-        cand = todo.join(copies, ["_ci", "_cj"])
+            F.floor(F.col("latitude") / cell).alias("_sci"), F.floor(F.col("longitude") / cell).alias("_scj"),
+            F.explode(shifts).alias("_sh"),
+        ).select("_name", "_slat", "_slon", (F.col("_sci") + F.col("_sh.di")).alias("_ci"),
+                 (F.col("_scj") + F.col("_sh.dj")).alias("_cj"))
+        cells = todo.withColumn("_ci", F.floor(F.col("_plat") / cell)).withColumn("_cj", F.floor(F.col("_plon") / cell))
+        cand = cells.join(copies, ["_ci", "_cj"])
         d = F.sqrt((F.col("_slat") - F.col("_plat")) ** 2 + (F.col("_slon") - F.col("_plon")) ** 2)
         best = cand.groupBy("_pid").agg(F.min(F.struct(d.alias("d"), F.col("_name").alias("name"))).alias("_best"))
-        done = best.where(F.col("_best.d") < F.lit(ring * cell))
+        # Reliable checkpoints keep each retry's plan from growing with the last.
+        done = best.where(F.col("_best.d") < F.lit(cell)).checkpoint(eager=True)
         found = done if found is None else found.unionByName(done)
-        todo = todo.join(done.select("_pid"), "_pid", "left_anti")
-        ring *= 2
+        todo = todo.join(done.select("_pid"), "_pid", "left_anti").checkpoint(eager=True)
+        if todo.isEmpty():
+            break
+        cell *= 4
     result = pts.join(found, "_pid", "left")
     return result.withColumn("station", F.col("_best.name")).withColumn(
         "station_m", F.col("_best.d") * F.lit(K.METRES_PER_DEGREE)).drop("_best", "_pid")

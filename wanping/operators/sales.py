@@ -86,55 +86,49 @@ def _rank_values(values: DataFrame, col: str) -> DataFrame:
     return values.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def exact_percentiles(values: DataFrame, col: str, probs, accuracy: int = 100000, max_rounds: int = 6) -> list[float]:
+def exact_percentiles(values: DataFrame, col: str, probs, accuracy: int = 100000, max_rounds: int = 12) -> list[float]:
     """Exact linearly interpolated percentiles of a column, computed distributedly.
 
-    An approximate pass brackets each target rank; one aggregate counts rows
-    below the bracket; only the distinct values inside the bracket, with their
-    counts, reach the driver. Their number is bounded by the approximation
-    error (about 4n/accuracy), and repeated values collapse into one entry, so
-    a value held by a third of all rows costs one entry. If a bracket misses
-    its ranks it is widened and the pass repeated.
+    An approximate pass brackets the two ranks around each target position
+    (with a slack of a few times the approximation error, n/accuracy ranks);
+    one aggregate counts rows below the bracket; only the distinct values
+    inside the bracket, with their counts, reach the driver. Their number is
+    bounded by the slack, and repeated values collapse into one entry, so a
+    value held by a third of all rows costs one entry. A bracket that misses
+    its ranks is widened and the pass repeated.
     """
     n = values.count()
     if n == 0:
         return [None for _ in probs]
     out = []
-    eps = 4.0 / accuracy
     for p in probs:
         pos = (n - 1) * p
         k_lo = int(pos)
         k_hi = min(k_lo + 1, n - 1)
         frac = pos - k_lo
-        width = eps
+        slack = max(2.0, 4.0 * n / accuracy)
         for _ in range(max_rounds):
-            lo_p, hi_p = max(p - width, 0.0), min(p + width, 1.0)
+            lo_p = max((k_lo - slack) / n, 0.0)
+            hi_p = min((k_hi + 1 + slack) / n, 1.0)
             a, b = values.agg(F.percentile_approx(col, [lo_p, hi_p], accuracy)).first()[0]
             if lo_p == 0.0:
                 a = values.agg(F.min(col)).first()[0]
             if hi_p == 1.0:
                 b = values.agg(F.max(col)).first()[0]
             below = values.where(F.col(col) < a).count()
-            if below > k_lo:
-                width *= 4
-                continue
             inside = _rank_values(values.where((F.col(col) >= a) & (F.col(col) <= b)), col).orderBy(col).collect()
-            total_inside = sum(r["_n"] for r in inside)
-            if below + total_inside <= k_hi:
-                width *= 4
+            if below > k_lo or below + sum(r["_n"] for r in inside) <= k_hi:
+                slack *= 4
                 continue
-            ranks = []
-            seen = below
-            v_lo = v_hi = None
+            seen, v_lo, v_hi = below, None, None
             for r in inside:
                 nxt = seen + r["_n"]
                 if v_lo is None and k_lo < nxt:
                     v_lo = r[col]
-                if v_hi is None and k_hi < nxt:
+                if k_hi < nxt:
                     v_hi = r[col]
                     break
                 seen = nxt
-            ranks.append((v_lo, v_hi))
             out.append(v_lo + (v_hi - v_lo) * frac)
             break
         else:

@@ -54,7 +54,7 @@ def floor_ratios(spark: SparkSession, root: str) -> DataFrame:
     return S.floor_ratios(_sales(spark, root))
 
 
-def _sale_unit_prices(spark: SparkSession, root: str) -> DataFrame:
+def sale_unit_prices(spark: SparkSession, root: str) -> DataFrame:
     sales = _sales(spark, root)
     return sales.select("record_id", S.unit_price(F.col("total_price"), F.col("building_area")).alias("unit_price")).where(
         F.col("unit_price").isNotNull() & (F.col("unit_price") > 0)
@@ -63,12 +63,12 @@ def _sale_unit_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def trim_unit_price_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Sales between the exact 1st and 99th percentiles of unit price."""
-    return S.percentile_trim(_sale_unit_prices(spark, root), "unit_price").select("record_id", "unit_price", "lo", "hi")
+    return S.percentile_trim(sale_unit_prices(spark, root), "unit_price").select("record_id", "unit_price", "lo", "hi")
 
 
 def approx_trim_unit_price(spark: SparkSession, root: str) -> DataFrame:
     """As the exact trim, with approximate percentile bounds."""
-    return S.percentile_trim(_sale_unit_prices(spark, root), "unit_price", approximate=True).select(
+    return S.percentile_trim(sale_unit_prices(spark, root), "unit_price", approximate=True).select(
         "record_id", "unit_price", "lo", "hi")
 
 
