@@ -13,9 +13,7 @@ def year_month_number(raw: Column) -> Column:
 
     `11502.0` gives 11502; text that is not a number gives NULL.
     """
-    x = parse_number(strip_ws(raw))
-    whole = F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))
-    return F.when(F.abs(x) < F.lit(1e15), whole).cast("bigint")
+    return parse_number(strip_ws(raw)).try_cast("bigint")
 
 
 def ym_from_number(d: Column) -> Column:
@@ -25,10 +23,15 @@ def ym_from_number(d: Column) -> Column:
     digits are a Gregorian year and month. Anything else gives NULL. Months
     are not validated, so 11513 gives 2026-13.
     """
-    s = d.cast("string")
-    roc = F.concat((F.substring(s, 1, 3).try_cast("int") + F.lit(1911)).cast("string"), F.lit("-"), F.substring(s, 4, 2))
-    greg = F.concat(F.substring(s, 1, 4), F.lit("-"), F.substring(s, 5, 2))
-    return F.when(F.length(s) == 5, roc).when(F.length(s) == 6, greg)
+    # The lambda binds the number text once, so the parsing above it is not
+    # repeated in every branch.
+    def fmt(s):
+        roc = F.concat((F.substring(s, 1, 3).try_cast("int") + F.lit(1911)).cast("string"), F.lit("-"),
+                       F.substring(s, 4, 2))
+        greg = F.concat(F.substring(s, 1, 4), F.lit("-"), F.substring(s, 5, 2))
+        return F.when(F.length(s) == 5, roc).when(F.length(s) == 6, greg)
+
+    return F.transform(F.array(d.cast("string")), fmt)[0]
 
 
 def ym_failure(raw: Column, d: Column) -> Column:

@@ -19,8 +19,12 @@ def strip_ws(c: Column) -> Column:
 
 
 def parse_number(c: Column) -> Column:
-    """Text to double; anything that is not a plain decimal number gives NULL."""
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    """Text to double; anything that is not a plain decimal number gives NULL.
+
+    The text is referenced once (a failed match extracts '' and '' casts to
+    NULL), so a long expression passed in is evaluated only once per row.
+    """
+    return F.regexp_extract(c, f"^({NUMBER_PATTERN[1:-1]})$", 1).try_cast("double")
 
 
 def first_number(c: Column) -> Column:
