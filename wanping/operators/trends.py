@@ -47,13 +47,25 @@ def trend_rows(sales: DataFrame, trim_district: bool = True) -> DataFrame:
     )
 
 
+# Prices are summed as decimals, so a month's sum, and hence its mean, does
+# not depend on the order rows arrive in (batch, stream or any partitioning).
+PRICE_SUM_TYPE = "decimal(38,10)"
+
+
+def price_sums(rows: DataFrame) -> DataFrame:
+    """Exact price sum and sale count per (district, ym)."""
+    return rows.groupBy("district", "ym").agg(
+        F.sum(F.col("total_price").cast(PRICE_SUM_TYPE)).alias("price_sum"), F.count(F.lit(1)).alias("n_sales"))
+
+
+def mean_from_sums(sums: DataFrame) -> DataFrame:
+    return sums.select("district", "ym", (F.col("price_sum").cast("double") / F.col("n_sales")).alias("avg_price"),
+                       "n_sales")
+
+
 def monthly_mean_price(sales: DataFrame, trim_district: bool = True) -> DataFrame:
     """Unrounded mean total price and sale count per (district, ym)."""
-    return (
-        trend_rows(sales, trim_district)
-        .groupBy("district", "ym")
-        .agg(F.avg("total_price").alias("avg_price"), F.count(F.lit(1)).alias("n_sales"))
-    )
+    return mean_from_sums(price_sums(trend_rows(sales, trim_district)))
 
 
 def monthly_growth(monthly: DataFrame, round_first: bool = False) -> DataFrame:

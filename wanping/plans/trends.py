@@ -84,7 +84,8 @@ WITH parsed AS (
     AND isfinite(total_price) AND total_price > 0
     AND {district} IN ('中山區','中正區','信義區','內湖區','北投區','南港區','士林區','大同區','大安區','文山區','松山區','萬華區')
 ), monthly AS (
-  SELECT district, ym, avg(total_price) AS mean_price, count(*) AS n_sales FROM kept GROUP BY district, ym
+  SELECT district, ym, CAST(sum(CAST(total_price AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS mean_price,
+         count(*) AS n_sales FROM kept GROUP BY district, ym
 )
 """
 

@@ -11,7 +11,6 @@ it with the batch operators, so the result equals the batch job's.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wanping.operators import trends as T
 from wanping.sources.tables import read_current, replace_table
@@ -21,8 +20,7 @@ from wanping.streaming.common import prepare, run_until_drained
 def run_trend_stream(spark: SparkSession, sales_stream: DataFrame, state_dir: str, checkpoint_dir: str) -> None:
     """Fold all available sale files into the (district, ym) aggregate table."""
     prepare(spark)
-    agg = T.trend_rows(sales_stream).groupBy("district", "ym").agg(
-        F.sum("total_price").alias("price_sum"), F.count(F.lit(1)).alias("n_sales"))
+    agg = T.price_sums(T.trend_rows(sales_stream))
     writer = (agg.writeStream.outputMode("complete")
               .foreachBatch(lambda df, _: replace_table(df, state_dir))
               .option("checkpointLocation", checkpoint_dir))
@@ -31,6 +29,4 @@ def run_trend_stream(spark: SparkSession, sales_stream: DataFrame, state_dir: st
 
 def trends_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """market_trends rows from the aggregate table."""
-    state = read_current(spark, state_dir)
-    monthly = state.select("district", "ym", (F.col("price_sum") / F.col("n_sales")).alias("avg_price"), "n_sales")
-    return T.rank_growth(T.monthly_growth(monthly))
+    return T.rank_growth(T.monthly_growth(T.mean_from_sums(read_current(spark, state_dir))))
