@@ -1,13 +1,18 @@
 """Geography: metro stations and exits, district polygons, point lookups.
 
 The dimensions here (about a hundred stations, a few hundred exits, a dozen
-polygons) are broadcast as one array row, so the fact rows are never
-shuffled. Each broadcast is behind a size check; a larger station or exit
-dimension goes through a grid equi-join instead.
+polygons) travel to every task after a size check, so the fact rows are
+never shuffled: polygons as one broadcast array row, stations and exits
+with a vectorised nearest-neighbour Pandas UDF. A station dimension above
+the limit goes through a grid equi-join instead.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +41,6 @@ def station_centres(exits: DataFrame) -> DataFrame:
     )
 
 
-def _dimension_array(dim: DataFrame, fields: list[Column], name: str) -> DataFrame:
-    return dim.agg(F.collect_list(F.struct(*fields)).alias(name))
-
-
 def _checked_size(dim: DataFrame) -> int:
     """Row count of a dimension about to be broadcast (one small job)."""
     return dim.count()
@@ -54,24 +55,78 @@ def nearest_station(points: DataFrame, stations: DataFrame, lat: str = "latitude
     usable = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     if _checked_size(usable) > BROADCAST_DIMENSION_LIMIT:
         return _nearest_station_by_grid(points, usable, lat, lon)
-    arr = _dimension_array(usable, [F.col("station").alias("name"), F.col("latitude").alias("lat"),
-                                    F.col("longitude").alias("lon")], "_stations")
-    with_arr = attach_scalars(points, arr)
-    plat, plon = F.col(lat), F.col(lon)
-    best = F.array_min(F.transform(
-        F.col("_stations"),
-        lambda s: F.struct(
-            F.sqrt((s["lat"] - plat) * (s["lat"] - plat) + (s["lon"] - plon) * (s["lon"] - plon)).alias("d"),
-            s["name"].alias("name"),
-        ),
-    ))
-    ok = is_finite(plat) & is_finite(plon) & (F.size("_stations") > 0)
-    out = with_arr.withColumn("_best", F.when(ok, best)).drop("_stations")
+    dim = _sorted_dimension(usable.select("station", "latitude", "longitude").collect())
+    best = _nearest_udf(points.sparkSession, dim, "degrees")(F.col(lat), F.col(lon))
+    ok = is_finite(F.col(lat)) & is_finite(F.col(lon)) & F.lit(len(dim) > 0)
+    out = points.withColumn("_best", F.when(ok, best))
     return out.withColumn("station", F.col("_best.name")).withColumn(
         "station_m", F.col("_best.d") * F.lit(K.METRES_PER_DEGREE)
     ).drop("_best")
 
 
+# Largest distance matrix (points x dimension rows) one numpy step holds.
+_CELLS_PER_STEP = 4_000_000
+
+
+def _sorted_dimension(rows) -> list:
+    """(name, lat, lon) rows in the order that breaks distance ties: name, then
+    coordinates with NaN last, as Spark orders them."""
+    def key(r):
+        return (r[0], math.isnan(r[1]), r[1] if not math.isnan(r[1]) else 0.0,
+                math.isnan(r[2]), r[2] if not math.isnan(r[2]) else 0.0)
+    return sorted(((r[0], float(r[1]), float(r[2])) for r in rows), key=key)
+
+
+def _distances(plat: np.ndarray, plon: np.ndarray, dlat: np.ndarray, dlon: np.ndarray, metric: str) -> np.ndarray:
+    """[points, dimension] distances, computed in the same order as the SQL forms."""
+    if metric == "degrees":
+        a = dlat[None, :] - plat[:, None]
+        b = dlon[None, :] - plon[:, None]
+        return np.sqrt(a * a + b * b)
+    p1 = np.radians(plat)[:, None]
+    p2 = np.radians(dlat)[None, :]
+    half_phi = np.radians(dlat[None, :] - plat[:, None]) / 2
+    half_lmb = np.radians(dlon[None, :] - plon[:, None]) / 2
+    s_phi, s_lmb = np.sin(half_phi), np.sin(half_lmb)
+    a = s_phi * s_phi + np.cos(p1) * np.cos(p2) * s_lmb * s_lmb
+    return 2 * K.EARTH_RADIUS_M * np.arctan2(np.sqrt(a), np.sqrt(1.0 - a))
+
+
+def _nearest_udf(spark, dim: list, metric: str):
+    """Vectorised nearest-neighbour search over a small, size-checked dimension.
+
+    The dimension (at most BROADCAST_DIMENSION_LIMIT rows) travels with the
+    function; each Arrow batch of points is scored against it with numpy in
+    steps of bounded size. The first minimum in the tie-break order wins;
+    NaN distances rank after every number, as in Spark's ordering.
+    """
+    names = np.array([r[0] for r in dim], dtype=object)
+    dlat = np.array([r[1] for r in dim], dtype=np.float64)
+    dlon = np.array([r[2] for r in dim], dtype=np.float64)
+    step = max(1, _CELLS_PER_STEP // max(len(dim), 1))
+
+    @F.pandas_udf("name string, d double")
+    def nearest(plat: pd.Series, plon: pd.Series) -> pd.DataFrame:
+        n = len(plat)
+        out_name = np.full(n, None, dtype=object)
+        out_d = np.full(n, np.nan)
+        if n == 0 or len(names) == 0:
+            return pd.DataFrame({"name": out_name, "d": out_d})
+        la = plat.to_numpy(dtype=np.float64, na_value=np.nan)
+        lo = plon.to_numpy(dtype=np.float64, na_value=np.nan)
+        for s0 in range(0, n, step):
+            d = _distances(la[s0:s0 + step], lo[s0:s0 + step], dlat, dlon, metric)
+            k = np.argmin(np.where(np.isnan(d), np.inf, d), axis=1)
+            out_name[s0:s0 + step] = names[k]
+            out_d[s0:s0 + step] = d[np.arange(len(k)), k]
+        return pd.DataFrame({"name": out_name, "d": out_d})
+
+    from wanping.session import ship_package
+
+    ship_package(spark)
+    return nearest
+
+
 def _nearest_station_by_grid(points: DataFrame, stations: DataFrame, lat: str, lon: str,
                              cell: float = 0.01, max_cell: float = 1024.0) -> DataFrame:
     """Exact nearest station through grid-cell equi-joins, coarsening the grid.
@@ -133,23 +188,14 @@ def nearest_exit(points: DataFrame, exits: DataFrame, lat: str = "latitude", lon
     usable = exits.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     if _checked_size(usable) > BROADCAST_DIMENSION_LIMIT:
         raise ValueError("exit dimension too large to broadcast; partition it by grid cell first")
-    arr = _dimension_array(usable, [F.col("exit_name").alias("name"), F.col("latitude").alias("lat"),
-                                    F.col("longitude").alias("lon")], "_exits")
-    with_arr = attach_scalars(points, arr)
-    plat, plon = F.col(lat), F.col(lon)
-    best = F.array_min(F.transform(
-        F.col("_exits"),
-        lambda e: F.struct(haversine_m(plat, plon, e["lat"], e["lon"]).alias("d"), e["name"].alias("name"),
-                           e["lat"].alias("lat"), e["lon"].alias("lon")),
-    ))
-    ok = is_finite(plat) & is_finite(plon)
-    none = F.size("_exits") == 0
-    out = with_arr.withColumn("_best", F.when(ok & ~none, best))
-    return out.select(
-        *[c for c in points.columns],
-        F.col("_best.name").alias("exit_name"),
-        F.when(ok & none, F.lit(no_exit_m)).otherwise(F.col("_best.d")).alias("distance_m"),
-    )
+    dim = _sorted_dimension(usable.select("exit_name", "latitude", "longitude").collect())
+    ok = is_finite(F.col(lat)) & is_finite(F.col(lon))
+    if not dim:
+        return points.select(*points.columns, F.lit(None).cast("string").alias("exit_name"),
+                             F.when(ok, F.lit(no_exit_m)).alias("distance_m"))
+    best = _nearest_udf(points.sparkSession, dim, "haversine")(F.col(lat), F.col(lon))
+    out = points.withColumn("_best", F.when(ok, best))
+    return out.select(*points.columns, F.col("_best.name").alias("exit_name"), F.col("_best.d").alias("distance_m"))
 
 
 def district_polygons(shapes: DataFrame) -> DataFrame:
