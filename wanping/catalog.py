@@ -19,9 +19,31 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry raw text (HTML pages, JSON responses, free-text
+# listing fields) that the jobs parse at some CPU cost per row.
+PARSED_TABLES = ("broker_listings", "feed_a_responses", "feed_b_pages")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table from `root`."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one input table from `root`; raw-text tables are spread over the cores."""
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if name in PARSED_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a thin scan over the session's cores before per-row parsing.
+
+    A table stored as a few large, unsplittable row groups scans in only a
+    few tasks, so the text parsing that follows would use a few cores. When
+    the scan has fewer splits than the session has cores, rows are dealt
+    round-robin to one partition per core. A large table already scans in
+    many splits and is left as it is, without a shuffle. Filters and column
+    pruning still reach the scan through the repartition.
+    """
+    cores = max(int(df.sparkSession.sparkContext.defaultParallelism), 1)
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def source_row_id() -> Column:
@@ -36,5 +58,5 @@ def source_row_id() -> Column:
 
 def read_listings(spark: SparkSession, root: str) -> DataFrame:
     """broker_listings with `listing_id`, a stable id per input row."""
-    df = read_table(spark, root, "broker_listings")
-    return df.withColumn("listing_id", source_row_id())
+    df = spark.read.parquet(table_path(root, "broker_listings"))
+    return spread(df.withColumn("listing_id", source_row_id()))

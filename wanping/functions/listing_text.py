@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wanping import constants as K
-from wanping.functions.text import first_number, int_before, parse_number, strip_ws
+from wanping.functions.text import bind, first_number, int_before, parse_number, strip_ws
 
 # Floors beyond this magnitude are treated as malformed text.
 MAX_FLOOR = 1000
@@ -73,27 +73,36 @@ def floor_set_a(floor_text: Column) -> Column:
     ranged = "^[B-]?[0-9]+-[B-]?[0-9]+$"
 
     def expand(g):
-        lo_t = F.regexp_extract(g, "^([B-]?[0-9]+)-", 1)
-        hi_t = F.regexp_extract(g, "-([B-]?[0-9]+)$", 1)
-        a, b = _signed_floor(lo_t), _signed_floor(hi_t)
-        fits = (F.abs(a) <= MAX_FLOOR) & (F.abs(b) <= MAX_FLOOR)
-        seq = F.filter(F.sequence(F.least(a, b), F.greatest(a, b)), lambda f: f != 0)
-        one = _signed_floor(g)
-        return (
-            F.when(g.rlike(single) & (F.abs(one) <= MAX_FLOOR), F.array(one))
-            .when(g.rlike(ranged) & fits, seq)
-        )
-
-    groups = F.transform(parts, expand)
-    bad = F.exists(groups, lambda v: v.isNull())
-    floors = F.array_distinct(F.flatten(groups))
-    empty = floor_text.isNull() | (F.size(floors) == 0)
+        ends = F.struct(_signed_floor(F.regexp_extract(g, "^([B-]?[0-9]+)-", 1)).alias("a"),
+                        _signed_floor(F.regexp_extract(g, "-([B-]?[0-9]+)$", 1)).alias("b"),
+                        _signed_floor(g).alias("one"))
+
+        def of(e):
+            a, b, one = e["a"], e["b"], e["one"]
+            fits = (F.abs(a) <= MAX_FLOOR) & (F.abs(b) <= MAX_FLOOR)
+            seq = F.filter(F.sequence(F.least(a, b), F.greatest(a, b)), lambda f: f != 0)
+            return (
+                F.when(g.rlike(single) & (F.abs(one) <= MAX_FLOOR), F.array(one))
+                .when(g.rlike(ranged) & fits, seq)
+            )
+
+        return bind(ends, of)
+
     zero = F.struct(F.lit(0).alias("start_floor"), F.lit(0).alias("max_floor"), F.lit(0).alias("floor_span"))
     nulls = F.struct(F.lit(None).cast("int").alias("start_floor"), F.lit(None).cast("int").alias("max_floor"),
                      F.lit(None).cast("int").alias("floor_span"))
-    found = F.struct(F.array_min(floors).alias("start_floor"), F.array_max(floors).alias("max_floor"),
-                     F.size(floors).cast("int").alias("floor_span"))
-    return F.when(floor_text.isNull(), zero).when(bad, nulls).when(empty, zero).otherwise(found)
+
+    def summarise(groups):
+        bad = F.exists(groups, lambda v: v.isNull())
+
+        def of(floors):
+            found = F.struct(F.array_min(floors).alias("start_floor"), F.array_max(floors).alias("max_floor"),
+                             F.size(floors).cast("int").alias("floor_span"))
+            return F.when(bad, nulls).when(F.size(floors) == 0, zero).otherwise(found)
+
+        return bind(F.array_distinct(F.flatten(groups)), of)
+
+    return F.when(floor_text.isNull(), zero).otherwise(bind(F.transform(parts, expand), summarise))
 
 
 def floor_range_b(floor_text: Column, sentinel: str = "19/19樓") -> Column:
@@ -104,39 +113,38 @@ def floor_range_b(floor_text: Column, sentinel: str = "19/19樓") -> Column:
     (Bn is -n). A top above the total sets has_extended and is capped. The
     span is top - start + 1. The sentinel text gives all NULLs but has_extended 0.
     """
-    total = F.regexp_extract(floor_text, "/([0-9]+)樓", 1)
-    total = F.when(total != "", total.try_cast("int"))
+    total_t = F.regexp_extract(floor_text, "/([0-9]+)樓", 1)
     head = F.substring_index(floor_text, "/", 1)
-    m_brange = F.regexp_extract(head, "^B([0-9]+)-([0-9]+)$", 0) != ""
-    m_range = F.regexp_extract(head, "^([0-9]+)-([0-9]+)$", 0) != ""
-    m_bone = F.regexp_extract(head, "^B([0-9]+)$", 0) != ""
-    m_one = F.regexp_extract(head, "^([0-9]+)$", 0) != ""
-    has_slash = F.instr(floor_text, "/") > 0
-    start = (
-        F.when(m_brange, -F.regexp_extract(head, "^B([0-9]+)-", 1).try_cast("int"))
-        .when(m_range, F.regexp_extract(head, "^([0-9]+)-", 1).try_cast("int"))
-        .when(m_bone, -F.regexp_extract(head, "^B([0-9]+)$", 1).try_cast("int"))
-        .when(m_one, F.regexp_extract(head, "^([0-9]+)$", 1).try_cast("int"))
+    # Groups of `^(B?)(digits)(-(digits))?$`: basement mark, first floor, top.
+    pattern = "^(B?)([0-9]+)(-([0-9]+))?$"
+    parsed = F.struct(
+        F.when(total_t != "", total_t.try_cast("int")).alias("total"),
+        (F.regexp_extract(head, pattern, 0) != "").alias("ok"),
+        (F.regexp_extract(head, pattern, 1) == "B").alias("basement"),
+        F.regexp_extract(head, pattern, 2).try_cast("int").alias("first"),
+        F.regexp_extract(head, pattern, 4).alias("top_t"),
+        (F.instr(floor_text, "/") > 0).alias("has_slash"),
     )
-    top = (
-        F.when(m_brange | m_range, F.regexp_extract(head, "-([0-9]+)$", 1).try_cast("int"))
-        .when(m_bone | m_one, start)
-    )
-    start = F.when(has_slash, start)
-    top = F.when(has_slash, top)
-    extended = F.when(top.isNotNull() & total.isNotNull() & (top > total), 1).otherwise(0)
-    capped = F.when(extended == 1, total).otherwise(top)
-    span = capped - start + F.lit(1)
-    is_sentinel = F.coalesce(floor_text == F.lit(sentinel), F.lit(False))
     null_int = F.lit(None).cast("int")
+
+    def of(p):
+        total = p["total"]
+        ranged = p["top_t"] != ""
+        first = F.when(p["basement"], -p["first"]).otherwise(p["first"])
+        start = F.when(p["has_slash"] & p["ok"], first)
+        top = F.when(p["has_slash"] & p["ok"], F.when(ranged, p["top_t"].try_cast("int")).otherwise(first))
+        extended = F.when(top.isNotNull() & total.isNotNull() & (top > total), 1).otherwise(0)
+        capped = F.when(extended == 1, total).otherwise(top)
+        return F.struct(extended.cast("int").alias("has_extended"), total.alias("total_floors"),
+                        start.alias("start_floor"), capped.alias("max_floor"),
+                        (capped - start + F.lit(1)).cast("int").alias("floor_span"))
+
+    is_sentinel = F.coalesce(floor_text == F.lit(sentinel), F.lit(False))
     return F.when(
         is_sentinel,
         F.struct(F.lit(0).alias("has_extended"), null_int.alias("total_floors"), null_int.alias("start_floor"),
                  null_int.alias("max_floor"), null_int.alias("floor_span")),
-    ).otherwise(
-        F.struct(extended.cast("int").alias("has_extended"), total.alias("total_floors"), start.alias("start_floor"),
-                 capped.alias("max_floor"), span.cast("int").alias("floor_span"))
-    )
+    ).otherwise(bind(parsed, of))
 
 
 def area_ping(area_text: Column) -> Column:
@@ -148,12 +156,21 @@ def split_address(address: Column) -> tuple[Column, Column]:
     """(district, street): the first district, in code order, found in the
     trimmed address, and the address without it. No match gives '' and the
     trimmed address."""
-    a = strip_ws(address)
+    parts = address_parts(address)
+    return parts["district"], parts["street"]
+
+
+def address_parts(address: Column) -> Column:
+    """struct(district, street) of split_address, each part computed once."""
     names = F.array(*[F.lit(d) for d in K.DISTRICTS])
-    hit = F.get(F.filter(names, lambda n: F.instr(a, n) > 0), 0)
-    district = F.when(address.isNull(), F.lit(None)).otherwise(F.coalesce(hit, F.lit("")))
-    street = F.when(hit.isNotNull(), strip_ws(F.replace(a, hit, F.lit("")))).otherwise(a)
-    return district, street
+
+    def of(a):
+        hit = F.get(F.filter(names, lambda n: F.instr(a, n) > 0), 0)
+        return bind(hit, lambda h: F.struct(
+            F.coalesce(h, F.lit("")).alias("district"),
+            F.when(h.isNotNull(), strip_ws(F.replace(a, h, F.lit("")))).otherwise(a).alias("street")))
+
+    return F.when(address.isNotNull(), bind(strip_ws(address), of))
 
 
 def classify_type_b(type_text: Column, title: Column) -> Column:

@@ -13,6 +13,15 @@ _WS = "[\\s\\u00a0\\u3000\\u2000-\\u200b\\u2028\\u2029\\u202f\\u205f\\ufeff]"
 NUMBER_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def bind(value: Column, body) -> Column:
+    """`body(v)` where `v` is `value` evaluated once per row.
+
+    Column expressions are trees, so a value used several times would be
+    computed several times; a one-element transform names it instead.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space, Unicode included."""
     return F.regexp_replace(c, f"^{_WS}+|{_WS}+$", "")

@@ -40,7 +40,9 @@ def _by_source(listings: DataFrame, source: str) -> DataFrame:
 def feed_a_typed(rows: DataFrame) -> DataFrame:
     """Broker A rows with every cleaned column, before the row filters."""
     layout = L.layout_counts_a(F.col("layout_text"))
-    floors = L.floor_set_a(F.col("floor_text"))
+    # The parsed floors are one column first, so their fields share one parse.
+    rows = rows.withColumn("_floors", L.floor_set_a(F.col("floor_text")))
+    floors = F.col("_floors")
     return rows.select(
         *[F.col(c) for c in CARRIED if c in rows.columns],
         F.col("district"), F.col("address").alias("street"),
@@ -77,9 +79,12 @@ def clean_feed_a(listings: DataFrame) -> DataFrame:
 
 def feed_b_typed(rows: DataFrame) -> DataFrame:
     """Broker B rows with every cleaned column, before the row filters."""
-    district, street = L.split_address(F.col("address"))
+    # Address and floor parses are columns first, so their fields share one parse.
+    rows = rows.withColumn("_addr", L.address_parts(F.col("address"))).withColumn(
+        "_floors", L.floor_range_b(F.col("floor_text")))
+    district, street = F.col("_addr.district"), F.col("_addr.street")
     layout = L.layout_counts_b(F.col("layout_text"))
-    floors = L.floor_range_b(F.col("floor_text"))
+    floors = F.col("_floors")
     parking = F.coalesce(F.col("parking_text").isin(*K.PARKING_WORDS), F.lit(False))
     return rows.select(
         *[F.col(c) for c in CARRIED + ("latitude", "longitude", "page_id") if c in rows.columns],

@@ -109,7 +109,7 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
     listings = L.consolidate(read_listings(spark, root))
     stations = G.station_centres(read_table(spark, root, "metro_exits"))
     sale_all = _sale_rows(sales)
-    dictionary = category_dictionaries_from(sale_all, listings, stations)
+    dictionary = stored_dictionary(spark, root)
     s = sale_features(sale_all, stations)
     latest = s.agg(F.max("transaction_month").alias("_latest_month"))
     lst = listing_features(listings.where(is_finite(F.col("latitude")) & is_finite(F.col("longitude"))),
