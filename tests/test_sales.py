@@ -76,3 +76,15 @@ def test_all_zero_flags_decode_to_null(spark):
     df = spark.createDataFrame([tuple([0] * 12), tuple([0, 1] + [0] * 10)], cols)
     got = [r[0] for r in df.select(S.decode_district_flags()).collect()]
     assert got == [None, "中正區"]
+
+
+def test_exact_percentiles_narrow_a_wide_bracket_on_the_executors(spark, monkeypatch):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    vals = np.concatenate([rng.normal(50, 20, 20000), np.full(5000, 42.0), rng.uniform(0, 1e6, 50)])
+    df = spark.createDataFrame([(float(v),) for v in vals], "u double")
+    monkeypatch.setattr(S, "MAX_BRACKET_VALUES", 50)
+    got = S.exact_percentiles(df, "u", [0.0, 0.01, 0.37, 0.5, 0.99, 1.0], accuracy=50)
+    want = np.percentile(vals, [0, 1, 37, 50, 99, 100])
+    assert np.allclose(got, want, rtol=0, atol=1e-9)

@@ -86,16 +86,22 @@ def _rank_values(values: DataFrame, col: str) -> DataFrame:
     return values.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
 
 
+# Most distinct values one exact-percentile bracket may send to the driver;
+# a bracket holding more is narrowed again on the executors first.
+MAX_BRACKET_VALUES = 100_000
+
+
 def exact_percentiles(values: DataFrame, col: str, probs, accuracy: int = 100000, max_rounds: int = 12) -> list[float]:
     """Exact linearly interpolated percentiles of a column, computed distributedly.
 
     An approximate pass brackets the two ranks around each target position
     (with a slack of a few times the approximation error, n/accuracy ranks);
-    one aggregate counts rows below the bracket; only the distinct values
-    inside the bracket, with their counts, reach the driver. Their number is
-    bounded by the slack, and repeated values collapse into one entry, so a
-    value held by a third of all rows costs one entry. A bracket that misses
-    its ranks is widened and the pass repeated.
+    one aggregate counts the rows below and inside the bracket and estimates
+    the distinct values inside. When those are few, they reach the driver
+    with their counts (a value held by a third of all rows is one entry);
+    otherwise the same search runs again inside the bracket, which shrinks it
+    by about accuracy/10 per level. A bracket that misses its ranks is widened
+    and the pass repeated.
     """
     n = values.count()
     if n == 0:
@@ -105,37 +111,48 @@ def exact_percentiles(values: DataFrame, col: str, probs, accuracy: int = 100000
         pos = (n - 1) * p
         k_lo = int(pos)
         k_hi = min(k_lo + 1, n - 1)
-        frac = pos - k_lo
-        slack = max(2.0, 4.0 * n / accuracy)
-        for _ in range(max_rounds):
-            lo_p = max((k_lo - slack) / n, 0.0)
-            hi_p = min((k_hi + 1 + slack) / n, 1.0)
-            a, b = values.agg(F.percentile_approx(col, [lo_p, hi_p], accuracy)).first()[0]
-            if lo_p == 0.0:
-                a = values.agg(F.min(col)).first()[0]
-            if hi_p == 1.0:
-                b = values.agg(F.max(col)).first()[0]
-            below = values.where(F.col(col) < a).count()
-            inside = _rank_values(values.where((F.col(col) >= a) & (F.col(col) <= b)), col).orderBy(col).collect()
-            if below > k_lo or below + sum(r["_n"] for r in inside) <= k_hi:
-                slack *= 4
-                continue
-            seen, v_lo, v_hi = below, None, None
-            for r in inside:
-                nxt = seen + r["_n"]
-                if v_lo is None and k_lo < nxt:
-                    v_lo = r[col]
-                if k_hi < nxt:
-                    v_hi = r[col]
-                    break
-                seen = nxt
-            out.append(v_lo + (v_hi - v_lo) * frac)
-            break
-        else:
-            raise RuntimeError("could not bracket the percentile")
+        v_lo, v_hi = _values_at_ranks(values, col, n, k_lo, k_hi, accuracy, max_rounds, 0)
+        out.append(v_lo + (v_hi - v_lo) * (pos - k_lo))
     return out
 
 
+def _values_at_ranks(values: DataFrame, col: str, n: int, k_lo: int, k_hi: int, accuracy: int, max_rounds: int,
+                     depth: int) -> tuple:
+    """Values at 0-based ascending ranks k_lo and k_hi of `col` among n rows."""
+    slack = max(2.0, 4.0 * n / accuracy)
+    c = F.col(col)
+    for _ in range(max_rounds):
+        lo_p = max((k_lo - slack) / n, 0.0)
+        hi_p = min((k_hi + 1 + slack) / n, 1.0)
+        a, b = values.agg(F.percentile_approx(col, [lo_p, hi_p], accuracy)).first()[0]
+        if lo_p == 0.0:
+            a = values.agg(F.min(col)).first()[0]
+        if hi_p == 1.0:
+            b = values.agg(F.max(col)).first()[0]
+        within = (c >= a) & (c <= b)
+        below, m, distinct = values.agg(
+            F.count(F.when(c < a, 1)), F.count(F.when(within, 1)), F.approx_count_distinct(F.when(within, c))
+        ).first()
+        if below > k_lo or below + m <= k_hi:
+            slack *= 4
+            continue
+        inside_rows = values.where(within)
+        if distinct > MAX_BRACKET_VALUES and m < n and depth < 8:
+            return _values_at_ranks(inside_rows, col, m, k_lo - below, k_hi - below, accuracy, max_rounds, depth + 1)
+        inside = _rank_values(inside_rows, col).orderBy(col).collect()
+        seen, v_lo, v_hi = below, None, None
+        for r in inside:
+            nxt = seen + r["_n"]
+            if v_lo is None and k_lo < nxt:
+                v_lo = r[col]
+            if k_hi < nxt:
+                v_hi = r[col]
+                break
+            seen = nxt
+        return v_lo, v_hi
+    raise RuntimeError("could not bracket the percentile")
+
+
 def percentile_trim(df: DataFrame, col: str, lo_p: float = 0.01, hi_p: float = 0.99,
                     approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Rows with lo <= col <= hi for the lo_p and hi_p percentiles of `col`.

@@ -32,8 +32,10 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "wan
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    When the session has none (a laptop or a test), a fresh folder is made
-    and registered, so later calls in the same session agree.
+    On a cluster the setting is required: checkpoints and written tables must
+    live where every executor and a restarted driver can read them. Only a
+    local-mode session (a laptop or a test) without the setting gets a fresh
+    folder of its own, registered so later calls in the session agree.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS or S3) for this session")
     local = tempfile.mkdtemp(prefix="wanping-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
