@@ -1,0 +1,44 @@
+import os
+
+from conftest import rows_of
+from wanping.sources import bucketed as Bk
+
+SCHEMA = "k bigint, tag string, v double"
+
+
+def _df(spark, rows):
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def test_upserts_replace_by_key_and_rewrite_only_touched_buckets(spark, tmp_path):
+    table = str(tmp_path / "t")
+    first = [(i, None if i == 3 else "a", float(i)) for i in range(40)]
+    Bk.upsert(spark, table, _df(spark, first), _df(spark, first), ["k"], SCHEMA, 8)
+    # Key 5 changes, key 41 arrives, key 7 leaves (it is in the keys but not the rows).
+    change = [(5, "b", 50.0), (41, "b", 41.0)]
+    keys = spark.createDataFrame([(5,), (41,), (7,)], "k bigint")
+    v2 = Bk.upsert(spark, table, _df(spark, change), keys, ["k"], SCHEMA, 8)
+    # A replayed batch leaves the table as it was.
+    Bk.upsert(spark, table, _df(spark, change), keys, ["k"], SCHEMA, 8)
+    want = [r for r in first if r[0] not in (5, 7)] + change
+    assert rows_of(Bk.read_bucketed(spark, table, SCHEMA).collect()) == rows_of(want)
+    touched = {r[0] for r in keys.select(Bk.bucket_of(["k"], 8)).collect()}
+    written = {int(n.split("=")[1]) for n in os.listdir(f"{v2}/data") if n.startswith("bucket=")}
+    assert written <= touched < set(range(8))
+
+
+def test_a_bucket_emptied_by_removals_reads_empty(spark, tmp_path):
+    table = str(tmp_path / "t")
+    rows = [(1, "a", 1.0)]
+    Bk.upsert(spark, table, _df(spark, rows), _df(spark, rows), ["k"], SCHEMA, 4)
+    Bk.upsert(spark, table, _df(spark, []), spark.createDataFrame([(1,)], "k bigint"), ["k"], SCHEMA, 4)
+    assert Bk.read_bucketed(spark, table, SCHEMA).count() == 0
+
+
+def test_null_keys_match_null_safely(spark, tmp_path):
+    table = str(tmp_path / "t")
+    rows = [(1, None, 1.0), (1, "x", 2.0)]
+    Bk.upsert(spark, table, _df(spark, rows), _df(spark, rows), ["k", "tag"], SCHEMA, 4)
+    again = [(1, None, 3.0)]
+    Bk.upsert(spark, table, _df(spark, again), _df(spark, again), ["k", "tag"], SCHEMA, 4)
+    assert rows_of(Bk.read_bucketed(spark, table, SCHEMA).collect()) == rows_of([(1, None, 3.0), (1, "x", 2.0)])

@@ -1,0 +1,117 @@
+"""Key-bucketed tables that take upserts by rewriting only the touched buckets.
+
+Rows are spread over a fixed number of buckets by a hash of their key. Each
+upsert is one new version folder holding a manifest of the buckets it
+replaces and, under `data/bucket=<k>`, the complete new contents of each of
+them; buckets it does not touch keep the files of an older version. The data
+is written by one Spark job, partitioned by bucket, and its `_SUCCESS` marker
+commits the version, so a failed write is never read and a replayed batch
+only writes the same bucket contents again. A table's current state is, for
+every bucket, the newest committed version that names it in its manifest.
+
+So a micro-batch costs the size of the buckets its keys fall in, not the
+size of the whole table: with many buckets and small batches, most of the
+table is never read or written again.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wanping.sources.tables import file_system
+
+MANIFEST = "touched_buckets.txt"
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    """Bucket number 0..buckets-1 of the key columns."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _versions_newest_first(spark: SparkSession, table_dir: str) -> list[str]:
+    fs, root = file_system(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    names = []
+    for status in fs.listStatus(root):
+        p = status.getPath()
+        if status.isDirectory() and p.getName().startswith("v-") and fs.exists(p.suffix("/data/_SUCCESS")):
+            names.append(p.getName())
+    return [f"{table_dir.rstrip('/')}/{n}" for n in sorted(names, reverse=True)]
+
+
+def _read_manifest(spark: SparkSession, version: str) -> list[int]:
+    fs, path = file_system(spark, f"{version}/{MANIFEST}")
+    stream = fs.open(path)
+    try:
+        data = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return [int(x) for x in data.split()]
+
+
+def _write_manifest(spark: SparkSession, version: str, buckets: list[int]) -> None:
+    fs, path = file_system(spark, f"{version}/{MANIFEST}")
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(" ".join(str(b) for b in sorted(buckets)).encode()))
+    finally:
+        out.close()
+
+
+def current_files(spark: SparkSession, table_dir: str, buckets: list[int] | None = None) -> list[str]:
+    """Folders holding the current rows of the given buckets (default: all)."""
+    wanted = None if buckets is None else set(buckets)
+    settled: set = set()
+    paths = []
+    for version in _versions_newest_first(spark, table_dir):
+        fs, data = file_system(spark, f"{version}/data")
+        present = {s.getPath().getName() for s in fs.listStatus(data) if s.isDirectory()}
+        for b in _read_manifest(spark, version):
+            if b in settled or (wanted is not None and b not in wanted):
+                continue
+            settled.add(b)
+            if f"bucket={b}" in present:
+                paths.append(f"{version}/data/bucket={b}")
+        if wanted is not None and settled >= wanted:
+            break
+    return paths
+
+
+def read_bucketed(spark: SparkSession, table_dir: str, schema: str, buckets: list[int] | None = None) -> DataFrame:
+    """The current rows of a bucketed table (of some buckets only, if given)."""
+    paths = current_files(spark, table_dir, buckets)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def upsert(spark: SparkSession, table_dir: str, rows: DataFrame, remove_keys: DataFrame, keys: list[str],
+           schema: str, buckets: int) -> str | None:
+    """Replace the rows whose key is in `remove_keys` by `rows`.
+
+    `remove_keys` must hold every key of `rows` (it may hold more: keys that
+    leave the table). Only the buckets of those keys are read and rewritten.
+    Keys compare NULL-safely. Returns the new version folder, or None when
+    there is nothing to do.
+    """
+    removed = remove_keys.select(*keys).distinct().withColumn("bucket", bucket_of(keys, buckets))
+    touched = sorted(r[0] for r in removed.select("bucket").distinct().collect())
+    if not touched:
+        return None
+    columns = spark.createDataFrame([], schema).columns
+    current = read_bucketed(spark, table_dir, schema, touched)
+    cond = None
+    for k in keys:
+        c = current[k].eqNullSafe(removed[k])
+        cond = c if cond is None else cond & c
+    kept = current.join(removed, cond, "left_anti").select(*columns)
+    new = kept.unionByName(rows.select(*columns)).withColumn("bucket", bucket_of(keys, buckets))
+    version = f"{table_dir.rstrip('/')}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    _write_manifest(spark, version, touched)
+    new.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{version}/data")
+    return version

@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of `path` and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -23,7 +24,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Committed version folders of a table, oldest first."""
-    fs, root = _fs(spark, table_dir)
+    fs, root = file_system(spark, table_dir)
     if not fs.exists(root):
         return []
     names = []

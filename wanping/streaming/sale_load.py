@@ -3,7 +3,8 @@
 Each micro-batch is checked and decoded by the sale-table rules. Passing
 rows replace any rows with the same record_id in the sale table, failing
 rows do the same in the quarantine, and a record that moves between the two
-leaves the other. The table is written as a new version per batch, so a
+leaves the other. Both tables are bucketed by record_id, and a batch rewrites
+only the buckets its record ids fall in, as one new committed version; a
 re-delivered batch yields the same table and a restart resumes from the
 stream checkpoint's last committed batch.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanping.operators import sales as S
-from wanping.sources.tables import read_current, replace_table
+from wanping.sources.bucketed import read_bucketed, upsert
 from wanping.streaming.common import prepare, run_until_drained
 
 SALE_SCHEMA = ("record_id bigint, district string, transaction_date int, latitude double, longitude double, "
@@ -23,22 +24,19 @@ SALE_SCHEMA = ("record_id bigint, district string, transaction_date int, latitud
 REJECT_SCHEMA = "record_id bigint, failed_columns array<string>"
 
 
-def _upsert(spark: SparkSession, table_dir: str, rows: DataFrame, remove_ids: DataFrame, schema: str) -> None:
-    current = read_current(spark, table_dir, schema)
-    if current is None:
-        current = spark.createDataFrame([], schema)
-    kept = current.join(remove_ids, "record_id", "left_anti")
-    replace_table(kept.unionByName(rows.select(*current.columns)), table_dir)
+# Buckets of the sale and quarantine tables. A batch rewrites the buckets its
+# record ids fall in, so more buckets mean less rewriting per small batch.
+SALE_BUCKETS = 256
 
 
-def upsert_sale_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
+def upsert_sale_batch(spark: SparkSession, batch: DataFrame, table_dir: str, buckets: int = SALE_BUCKETS) -> None:
     """Apply one batch of sale registrations to the sale table and quarantine."""
     passed, rejects = S.split_sale_load(batch)
     passed = passed.persist()
     rejects = rejects.persist()
     ids = batch.select("record_id").distinct().persist()
-    _upsert(spark, f"{table_dir}/sales", passed, ids, SALE_SCHEMA)
-    _upsert(spark, f"{table_dir}/rejects", rejects, ids, REJECT_SCHEMA)
+    upsert(spark, f"{table_dir}/sales", passed, ids, ["record_id"], SALE_SCHEMA, buckets)
+    upsert(spark, f"{table_dir}/rejects", rejects, ids, ["record_id"], REJECT_SCHEMA, buckets)
     for df in (passed, rejects, ids):
         df.unpersist()
 
@@ -51,11 +49,11 @@ def run_sale_load_stream(spark: SparkSession, sales_stream: DataFrame, table_dir
 
 
 def loaded_sales(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_current(spark, f"{table_dir}/sales", SALE_SCHEMA)
+    return read_bucketed(spark, f"{table_dir}/sales", SALE_SCHEMA)
 
 
 def quarantined_sales(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_current(spark, f"{table_dir}/rejects", REJECT_SCHEMA)
+    return read_bucketed(spark, f"{table_dir}/rejects", REJECT_SCHEMA)
 
 
 __all__ = ["upsert_sale_batch", "run_sale_load_stream", "loaded_sales", "quarantined_sales", "F"]
