@@ -111,3 +111,53 @@ def test_exit_dictionary_round_trip(spark, small, tmp_path):
     assert "出入口名稱" in text and "\\u" not in text and '"lat":null' in text
     back = spark.read.json(out).count()
     assert back == spark.read.parquet(f"{small}/metro_exits.parquet").count()
+
+
+def test_exit_grid_search_equals_broadcast_search(spark, small, monkeypatch):
+    exits = spark.read.parquet(f"{small}/metro_exits.parquet")
+    req = spark.read.parquet(f"{small}/valuation_requests.parquet").select("request_id", "latitude", "longitude")
+    a = {r["request_id"]: (r["exit_name"], r["distance_m"]) for r in G.nearest_exit(req, exits).collect()}
+    monkeypatch.setattr(G, "BROADCAST_DIMENSION_LIMIT", 0)
+    b = {r["request_id"]: (r["exit_name"], r["distance_m"]) for r in G.nearest_exit(req, exits).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][0] == b[k][0]
+        assert (a[k][1] is None and b[k][1] is None) or abs(a[k][1] - b[k][1]) < 1e-6
+
+
+def test_exit_grid_search_far_points_and_antimeridian(spark, monkeypatch):
+    # Made-up exits and points: far apart, at high latitude and on both sides of longitude 180.
+    exits = spark.createDataFrame([("東站", 25.0, 121.5), ("極站", 70.0, 20.0), ("西站", 10.0, 179.99),
+                                   ("換日站", 10.0, -179.995)], "exit_name string, latitude double, longitude double")
+    pts = spark.createDataFrame([(1, 25.001, 121.5), (2, 69.0, 25.0), (3, 10.0, -179.999), (4, 10.0, 179.999),
+                                 (5, -40.0, -70.0), (6, float("nan"), 1.0)], "id int, latitude double, longitude double")
+    a = {r["id"]: (r["exit_name"], r["distance_m"]) for r in G.nearest_exit(pts, exits).collect()}
+    monkeypatch.setattr(G, "BROADCAST_DIMENSION_LIMIT", 0)
+    b = {r["id"]: (r["exit_name"], r["distance_m"]) for r in G.nearest_exit(pts, exits).collect()}
+    assert a[3][0] == "換日站" and a[4][0] == "換日站"
+    for k in a:
+        assert a[k][0] == b[k][0]
+        assert (a[k][1] is None and b[k][1] is None) or abs(a[k][1] - b[k][1]) < 1e-6
+
+
+def test_polygon_grid_lookup_equals_broadcast_lookup(spark, small, monkeypatch):
+    polys = P.district_polygons(spark, small)
+    pts = spark.read.parquet(f"{small}/sale_records.parquet").select("record_id", "latitude", "longitude")
+    a = {r["record_id"]: r["located_district"] for r in G.locate_district(pts, polys).collect()}
+    monkeypatch.setattr(G, "BROADCAST_DIMENSION_LIMIT", 0)
+    b = {r["record_id"]: r["located_district"] for r in G.locate_district(pts, polys, cell=0.02).collect()}
+    assert a == b and len(set(a.values())) > 2
+
+
+def test_polygon_grid_lookup_edges_and_gaps(spark, monkeypatch):
+    monkeypatch.setattr(G, "BROADCAST_DIMENSION_LIMIT", 0)
+    l_ring = [{"lon": 2.0, "lat": 0.0}, {"lon": 4.0, "lat": 0.0}, {"lon": 4.0, "lat": 1.0}, {"lon": 3.0, "lat": 1.0},
+              {"lon": 3.0, "lat": 2.0}, {"lon": 2.0, "lat": 2.0}, {"lon": 2.0, "lat": 0.0}]
+    shapes = spark.createDataFrame(
+        [_square(1, "甲區", 0.0, 0.0, 1.0, 1.0), _square(2, "乙區", 1.0, 0.0, 2.0, 1.0), (3, "丙區", "Polygon", [l_ring])],
+        "ordinal int, tname string, geometry_type string, rings array<array<struct<lon:double,lat:double>>>")
+    polys = G.district_polygons(shapes)
+    pts = spark.createDataFrame([(1, 0.5, 0.5), (2, 0.5, 1.0), (3, 1.5, 2.5), (4, 1.5, 3.5), (5, 0.0, 0.0),
+                                 (6, None, 1.0), (7, 10.5, 10.5)], "id int, latitude double, longitude double")
+    got = {r["id"]: r["located_district"] for r in G.locate_district(pts, polys, cell=0.3).collect()}
+    assert got == {1: "甲區", 2: "未知區域", 3: "丙區", 4: "未知區域", 5: "未知區域", 6: None, 7: "未知區域"}

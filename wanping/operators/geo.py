@@ -3,8 +3,10 @@
 The dimensions here (about a hundred stations, a few hundred exits, a dozen
 polygons) travel to every task after a size check, so the fact rows are
 never shuffled: polygons as one broadcast array row, stations and exits
-with a vectorised nearest-neighbour Pandas UDF. A station dimension above
-the limit goes through a grid equi-join instead.
+with a vectorised nearest-neighbour Pandas UDF. A dimension above the limit
+goes through grid-cell equi-joins instead: nearest searches coarsen the grid
+until each point's answer is provably final, and polygon lookup joins each
+point to the polygons listed for its cell.
 """
 
 from __future__ import annotations
@@ -127,46 +129,97 @@ def _nearest_udf(spark, dim: list, metric: str):
     return nearest
 
 
-def _nearest_station_by_grid(points: DataFrame, stations: DataFrame, lat: str, lon: str,
-                             cell: float = 0.01, max_cell: float = 1024.0) -> DataFrame:
-    """Exact nearest station through grid-cell equi-joins, coarsening the grid.
+def _grid_settled(d: Column, plat: Column, cell: float, metric: str) -> Column:
+    """True where no dimension row outside the point's 3 x 3 cell block can be
+    nearer than `d`.
 
-    Each station is copied to the 3 x 3 cells around its own; a point joins
-    the copies in its cell. A station outside that block is at least one
-    cell width away, so a best distance below the width is final. Points not
-    settled retry on a grid four times as coarse; every point settles once the
-    cell is wider than the whole coordinate range.
+    Such a row differs from the point by more than one cell in latitude or in
+    longitude. In degrees that puts it at least `cell` away. In metres a
+    latitude gap of `cell` is at least R * cell (in radians) apart, and a
+    longitude gap of `cell` with latitudes within one cell of the point is at
+    least 2R asin(sqrt(cos(lat) cos(|lat| + cell)) sin(cell / 2)) apart; the
+    smaller of the two bounds holds while cell <= 45 degrees. From 360 degrees
+    up the block holds every row, so every point settles.
+    """
+    if metric == "degrees":
+        return d < F.lit(cell)
+    if cell >= 360.0:
+        return F.lit(True)
+    if cell > 45.0:
+        return F.lit(False)
+    c = math.radians(cell)
+    far_lat = F.least(F.abs(plat) + F.lit(cell), F.lit(90.0))
+    across = F.lit(2 * K.EARTH_RADIUS_M) * F.asin(
+        F.sqrt(F.greatest(F.cos(F.radians(plat)) * F.cos(F.radians(far_lat)), F.lit(0.0))) * F.lit(math.sin(c / 2)))
+    # A hair of slack keeps rounding in the distance from settling a point early.
+    return d < F.least(F.lit(K.EARTH_RADIUS_M * c), across) * F.lit(1.0 - 1e-9)
+
+
+def _nearest_by_grid(points: DataFrame, dim: DataFrame, lat: str, lon: str, metric: str,
+                     cell: float = 0.01, max_cell: float = 1024.0) -> DataFrame:
+    """Exact nearest dimension row through grid-cell equi-joins, coarsening the grid.
+
+    `dim` holds `_name`, `_slat`, `_slon`. Each row is copied to the 3 x 3
+    cells around its own; a point joins the copies in its cell and keeps the
+    least (distance, name, lat, lon). A point is settled once no row outside
+    its block can beat that distance (see _grid_settled); the rest retry on a
+    grid four times as coarse. For metres the dimension is also copied 360
+    degrees east and west, so rows across the antimeridian are neighbours too.
+    Adds `_best` (struct of d and name); NULL for points with a missing or
+    non-finite coordinate. Dimension rows with a non-finite coordinate are
+    never nearest here.
     """
     from wanping.session import checkpoint_root
 
     checkpoint_root(points.sparkSession)
+    dim = dim.where(is_finite(F.col("_slat")) & is_finite(F.col("_slon")))
+    if metric == "haversine":
+        dim = dim.select("_name", "_slat", "_slon",
+                         F.explode(F.array(F.lit(0.0), F.lit(360.0), F.lit(-360.0))).alias("_wrap"))
+    else:
+        dim = dim.select("_name", "_slat", "_slon", F.lit(0.0).alias("_wrap"))
     pts = points.withColumn("_pid", F.monotonically_increasing_id()).checkpoint(eager=True)
     ok = is_finite(F.col(lat)) & is_finite(F.col(lon))
     todo = pts.where(ok).select("_pid", F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
     found = None
     offs = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    shifts = F.flatten(F.transform(offs, lambda a: F.transform(offs, lambda b: F.struct(a.alias("di"), b.alias("dj")))))
+    if metric == "degrees":
+        d = F.sqrt((F.col("_slat") - F.col("_plat")) ** 2 + (F.col("_slon") - F.col("_plon")) ** 2)
+    else:
+        d = haversine_m(F.col("_plat"), F.col("_plon"), F.col("_slat"), F.col("_slon"))
     while cell <= max_cell:
-        shifts = F.flatten(F.transform(offs, lambda a: F.transform(offs, lambda b: F.struct(a.alias("di"), b.alias("dj")))))
-        copies = stations.select(
-            F.col("station").alias("_name"), F.col("latitude").alias("_slat"), F.col("longitude").alias("_slon"),
-            F.floor(F.col("latitude") / cell).alias("_sci"), F.floor(F.col("longitude") / cell).alias("_scj"),
+        copies = dim.select(
+            "_name", "_slat", "_slon",
+            F.floor(F.col("_slat") / cell).alias("_sci"),
+            F.floor((F.col("_slon") + F.col("_wrap")) / cell).alias("_scj"),
             F.explode(shifts).alias("_sh"),
         ).select("_name", "_slat", "_slon", (F.col("_sci") + F.col("_sh.di")).alias("_ci"),
                  (F.col("_scj") + F.col("_sh.dj")).alias("_cj"))
         cells = todo.withColumn("_ci", F.floor(F.col("_plat") / cell)).withColumn("_cj", F.floor(F.col("_plon") / cell))
         cand = cells.join(copies, ["_ci", "_cj"])
-        d = F.sqrt((F.col("_slat") - F.col("_plat")) ** 2 + (F.col("_slon") - F.col("_plon")) ** 2)
-        best = cand.groupBy("_pid").agg(F.min(F.struct(d.alias("d"), F.col("_name").alias("name"))).alias("_best"))
+        best = cand.groupBy("_pid", "_plat").agg(
+            F.min(F.struct(d.alias("d"), F.col("_name").alias("name"), F.col("_slat").alias("lat"),
+                           F.col("_slon").alias("lon"))).alias("_best"))
         # Reliable checkpoints keep each retry's plan from growing with the last.
-        done = best.where(F.col("_best.d") < F.lit(cell)).checkpoint(eager=True)
+        done = (best.where(_grid_settled(F.col("_best.d"), F.col("_plat"), cell, metric))
+                .select("_pid", F.struct(F.col("_best.d").alias("d"), F.col("_best.name").alias("name")).alias("_best"))
+                .checkpoint(eager=True))
         found = done if found is None else found.unionByName(done)
         todo = todo.join(done.select("_pid"), "_pid", "left_anti").checkpoint(eager=True)
         if todo.isEmpty():
             break
         cell *= 4
-    result = pts.join(found, "_pid", "left")
+    return pts.join(found, "_pid", "left").drop("_pid")
+
+
+def _nearest_station_by_grid(points: DataFrame, stations: DataFrame, lat: str, lon: str) -> DataFrame:
+    """nearest_station for a station dimension too large to broadcast."""
+    dim = stations.select(F.col("station").alias("_name"), F.col("latitude").alias("_slat"),
+                          F.col("longitude").alias("_slon"))
+    result = _nearest_by_grid(points, dim, lat, lon, "degrees")
     return result.withColumn("station", F.col("_best.name")).withColumn(
-        "station_m", F.col("_best.d") * F.lit(K.METRES_PER_DEGREE)).drop("_best", "_pid")
+        "station_m", F.col("_best.d") * F.lit(K.METRES_PER_DEGREE)).drop("_best")
 
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -187,7 +240,7 @@ def nearest_exit(points: DataFrame, exits: DataFrame, lat: str = "latitude", lon
     """
     usable = exits.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     if _checked_size(usable) > BROADCAST_DIMENSION_LIMIT:
-        raise ValueError("exit dimension too large to broadcast; partition it by grid cell first")
+        return _nearest_exit_by_grid(points, usable, lat, lon)
     dim = _sorted_dimension(usable.select("exit_name", "latitude", "longitude").collect())
     ok = is_finite(F.col(lat)) & is_finite(F.col(lon))
     if not dim:
@@ -198,6 +251,15 @@ def nearest_exit(points: DataFrame, exits: DataFrame, lat: str = "latitude", lon
     return out.select(*points.columns, F.col("_best.name").alias("exit_name"), F.col("_best.d").alias("distance_m"))
 
 
+def _nearest_exit_by_grid(points: DataFrame, exits: DataFrame, lat: str, lon: str) -> DataFrame:
+    """nearest_exit for an exit dimension too large to broadcast."""
+    dim = exits.select(F.col("exit_name").alias("_name"), F.col("latitude").alias("_slat"),
+                       F.col("longitude").alias("_slon"))
+    result = _nearest_by_grid(points, dim, lat, lon, "haversine")
+    return result.select(*points.columns, F.col("_best.name").alias("exit_name"),
+                         F.col("_best.d").alias("distance_m"))
+
+
 def district_polygons(shapes: DataFrame) -> DataFrame:
     """Named polygons in file order with their bounding boxes."""
     pts = F.flatten(F.col("rings"))
@@ -226,27 +288,49 @@ exists(p.rings, r -> exists(sequence(1, size(r) - 1), i ->
 """
 
 
+# Lowest-ordinal polygon of the array `_polys` that strictly contains (px, py).
+_INSIDE = f"""
+array_min(transform(filter(_polys, p ->
+    px >= p.min_lon AND px <= p.max_lon AND py >= p.min_lat AND py <= p.max_lat
+    AND ({_CROSSINGS}) % 2 = 1 AND NOT ({_ON_EDGE})),
+  p -> struct(p.ordinal AS ordinal, p.district AS district)))
+"""
+_POLYGON_FIELDS = ["ordinal", "district", "rings", "min_lon", "max_lon", "min_lat", "max_lat"]
+
+
 def locate_district(points: DataFrame, polygons: DataFrame, lat: str = "latitude", lon: str = "longitude",
-                    out: str = "located_district") -> DataFrame:
+                    out: str = "located_district", cell: float = 0.05) -> DataFrame:
     """Name of the lowest-ordinal polygon strictly containing each point.
 
     Points on an edge or vertex are inside no polygon. Outside every polygon
-    gives 未知區域; a missing or NaN coordinate gives NULL.
+    gives 未知區域; a missing or NaN coordinate gives NULL. Up to
+    BROADCAST_DIMENSION_LIMIT polygons travel to every task as one array row;
+    more are listed per grid cell of side `cell` degrees that their bounding
+    box covers, and each point joins the list of its own cell.
     """
-    if _checked_size(polygons) > BROADCAST_DIMENSION_LIMIT:
-        raise ValueError("polygon dimension too large to broadcast")
-    arr = polygons.agg(F.collect_list(F.struct("ordinal", "district", "rings", "min_lon", "max_lon",
-                                               "min_lat", "max_lat")).alias("_polys"))
-    with_arr = attach_scalars(points, arr).withColumn("px", F.col(lon)).withColumn("py", F.col(lat))
-    inside = F.expr(f"""
-      array_min(transform(filter(_polys, p ->
-          px >= p.min_lon AND px <= p.max_lon AND py >= p.min_lat AND py <= p.max_lat
-          AND ({_CROSSINGS}) % 2 = 1 AND NOT ({_ON_EDGE})),
-        p -> struct(p.ordinal AS ordinal, p.district AS district)))
-    """)
+    with_xy = points.withColumn("px", F.col(lon)).withColumn("py", F.col(lat))
+    if _checked_size(polygons) <= BROADCAST_DIMENSION_LIMIT:
+        arr = polygons.agg(F.collect_list(F.struct(*_POLYGON_FIELDS)).alias("_polys"))
+        with_arr = attach_scalars(with_xy, arr)
+    else:
+        with_arr = _attach_cell_polygons(with_xy, polygons, cell)
+    ok = is_finite(F.col("px")) & is_finite(F.col("py"))
+    located = F.when(ok, F.coalesce(F.expr(_INSIDE)["district"], F.lit(K.UNKNOWN_DISTRICT)))
+    return with_arr.withColumn(out, located).drop("_polys", "px", "py", "_ci", "_cj")
+
+
+def _attach_cell_polygons(points: DataFrame, polygons: DataFrame, cell: float) -> DataFrame:
+    """Join each point (px, py) to the array of polygons whose bounding box
+    covers its grid cell (NULL where none does)."""
+    span = lambda lo, hi: F.sequence(F.floor(F.col(lo) / cell), F.floor(F.col(hi) / cell))
+    per_cell = (polygons.select(F.struct(*_POLYGON_FIELDS).alias("_p"), F.explode(span("min_lat", "max_lat")).alias("_ci"),
+                                span("min_lon", "max_lon").alias("_cjs"))
+                .select("_p", "_ci", F.explode("_cjs").alias("_cj"))
+                .groupBy("_ci", "_cj").agg(F.collect_list("_p").alias("_polys")))
     ok = is_finite(F.col("px")) & is_finite(F.col("py"))
-    located = F.when(ok, F.coalesce(inside["district"], F.lit(K.UNKNOWN_DISTRICT)))
-    return with_arr.withColumn(out, located).drop("_polys", "px", "py")
+    keyed = points.withColumn("_ci", F.when(ok, F.floor(F.col("py") / cell))).withColumn(
+        "_cj", F.when(ok, F.floor(F.col("px") / cell)))
+    return keyed.join(per_cell, ["_ci", "_cj"], "left")
 
 
 def polygon_centroids(polygons: DataFrame) -> DataFrame:
