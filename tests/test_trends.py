@@ -15,6 +15,7 @@ ORACLES = [
     ("available_months", P.AVAILABLE_MONTHS_SQL),
     ("sale_year_months", P.SALE_YEAR_MONTHS_SQL),
     ("trends_for_district", P.TRENDS_FOR_DISTRICT_SQL),
+    ("district_unit_price_trends", P.DISTRICT_UNIT_PRICE_TRENDS_SQL),
 ]
 
 
@@ -82,3 +83,15 @@ def test_series_lists_all_twelve_districts(spark, small):
     for r in rows:
         yms = [p["ym"] for p in r["series"]]
         assert yms == sorted(yms) and r["n_months"] == len(yms)
+
+
+def test_unit_price_trends_use_unit_price_and_skip_unusable_rows(spark):
+    schema = "record_id bigint, district string, transaction_ym string, total_price double, unit_price double"
+    df = spark.createDataFrame([
+        (1, "松山區", "11501", 2000.0, 80.0), (2, " 松山區", "11501", 900.0, 60.0),
+        (3, "松山區", "11502", 1000.0, 77.0), (4, "松山區", "11502", None, float("nan")),
+        (5, "松山區", "11502", 1.0, 0.0), (6, "松山區", "115xx", 1.0, 50.0), (7, "外縣市", "11502", 1.0, 50.0),
+    ], schema)
+    got = {r["ym"]: (r["avg_unit_price"], r["n_sales"], r["mom_pct"], r["growth_rank"])
+           for r in T.district_unit_price_trends(df).collect()}
+    assert got == {"2026-01": (70.0, 2, None, None), "2026-02": (77.0, 1, 10.0, 1)}

@@ -27,22 +27,23 @@ def sale_year_months(sales: DataFrame) -> DataFrame:
     )
 
 
-def trend_rows(sales: DataFrame, trim_district: bool = True) -> DataFrame:
-    """Sale rows usable for trends: (district, ym, total_price).
+def trend_rows(sales: DataFrame, trim_district: bool = True, value: str = "total_price") -> DataFrame:
+    """Sale rows usable for trends: (district, ym, `value`).
 
-    The month must parse, the price must be finite and positive, and the
-    district (trimmed unless `trim_district` is false) one of the 12 names.
+    The month must parse, the value (total price by default) must be finite
+    and positive, and the district (trimmed unless `trim_district` is false)
+    one of the 12 names.
     """
     district = strip_ws(F.col("district")) if trim_district else F.col("district")
     rows = sales.select(
         district.alias("district"),
         ym_from_number(year_month_number(F.col("transaction_ym"))).alias("ym"),
-        F.col("total_price"),
+        F.col(value),
     )
     return rows.where(
         F.col("ym").isNotNull()
-        & is_finite(F.col("total_price"))
-        & (F.col("total_price") > 0)
+        & is_finite(F.col(value))
+        & (F.col(value) > 0)
         & F.col("district").isin(*K.DISTRICTS)
     )
 
@@ -52,10 +53,10 @@ def trend_rows(sales: DataFrame, trim_district: bool = True) -> DataFrame:
 PRICE_SUM_TYPE = "decimal(38,10)"
 
 
-def price_sums(rows: DataFrame) -> DataFrame:
-    """Exact price sum and sale count per (district, ym)."""
+def price_sums(rows: DataFrame, value: str = "total_price") -> DataFrame:
+    """Exact sum of `value` and sale count per (district, ym)."""
     return rows.groupBy("district", "ym").agg(
-        F.sum(F.col("total_price").cast(PRICE_SUM_TYPE)).alias("price_sum"), F.count(F.lit(1)).alias("n_sales"))
+        F.sum(F.col(value).cast(PRICE_SUM_TYPE)).alias("price_sum"), F.count(F.lit(1)).alias("n_sales"))
 
 
 def mean_from_sums(sums: DataFrame) -> DataFrame:
@@ -68,29 +69,30 @@ def monthly_mean_price(sales: DataFrame, trim_district: bool = True) -> DataFram
     return mean_from_sums(price_sums(trend_rows(sales, trim_district)))
 
 
-def monthly_growth(monthly: DataFrame, round_first: bool = False) -> DataFrame:
+def monthly_growth(monthly: DataFrame, round_first: bool = False, keep: tuple = ()) -> DataFrame:
     """Month-over-month growth against the district's previous observed month.
 
     mom_pct is rounded half-even to 2 places, from unrounded means unless
     `round_first`, in which case the means are rounded to 1 place first.
-    avg_price is reported rounded to 1 place.
+    avg_price is reported rounded to 1 place. Columns named in `keep` pass
+    through.
     """
     rounded = round_half_even(F.col("avg_price"), 1)
     base = rounded if round_first else F.col("avg_price")
     w = Window.partitionBy("district").orderBy("ym")
-    with_base = monthly.select("district", "ym", base.alias("_base"), rounded.alias("avg_price"))
+    with_base = monthly.select("district", "ym", base.alias("_base"), rounded.alias("avg_price"), *keep)
     prev = F.lag("_base").over(w)
     mom = F.when(prev.isNotNull() & (prev != 0), round_half_even((F.col("_base") - prev) / prev * F.lit(100.0), 2))
-    return with_base.select("district", "ym", "avg_price", mom.alias("mom_pct"))
+    return with_base.select("district", "ym", "avg_price", *keep, mom.alias("mom_pct"))
 
 
-def rank_growth(growth: DataFrame) -> DataFrame:
+def rank_growth(growth: DataFrame, keep: tuple = ()) -> DataFrame:
     """growth_rank within each month: 1 for the highest growth, ties in zip order."""
     w = Window.partitionBy("ym").orderBy(
         F.col("mom_pct").isNull(), F.col("mom_pct").desc(), zip_position(F.col("district"))
     )
     rank = F.when(F.col("mom_pct").isNotNull(), F.row_number().over(w))
-    return growth.select("district", "ym", "avg_price", "mom_pct", rank.cast("int").alias("growth_rank"))
+    return growth.select("district", "ym", "avg_price", *keep, "mom_pct", rank.cast("int").alias("growth_rank"))
 
 
 def market_trends(sales: DataFrame) -> DataFrame:
@@ -98,6 +100,24 @@ def market_trends(sales: DataFrame) -> DataFrame:
     return rank_growth(monthly_growth(monthly_mean_price(sales)))
 
 
+def monthly_mean_unit_price(sales: DataFrame) -> DataFrame:
+    """Unrounded mean unit price (wan per ping) and sale count per (district, ym)."""
+    sums = price_sums(trend_rows(sales, value="unit_price"), value="unit_price")
+    return mean_from_sums(sums).withColumnRenamed("avg_price", "avg_unit_price")
+
+
+def district_unit_price_trends(sales: DataFrame) -> DataFrame:
+    """Monthly mean unit price per district, growth and growth rank.
+
+    The same rules as market_trends applied to unit price: a price per ping
+    compares districts and months without the mix of home sizes sold, which
+    moves the mean total price.
+    """
+    monthly = monthly_mean_unit_price(sales).withColumnRenamed("avg_unit_price", "avg_price")
+    ranked = rank_growth(monthly_growth(monthly, keep=("n_sales",)), keep=("n_sales",))
+    return ranked.withColumnRenamed("avg_price", "avg_unit_price")
+
+
 def growth_ranking(trends: DataFrame, month: str | None = None) -> DataFrame:
     """Districts ranked by growth in one month (default: the greatest ym)."""
     ranked = trends.where(F.col("mom_pct").isNotNull())

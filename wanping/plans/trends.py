@@ -47,6 +47,11 @@ def district_growth_series(spark: SparkSession, root: str) -> DataFrame:
     return T.district_growth_series(T.market_trends(_sales(spark, root)))
 
 
+def district_unit_price_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean unit price (wan per ping) per district, growth and rank."""
+    return T.district_unit_price_trends(_sales(spark, root))
+
+
 def available_months(spark: SparkSession, root: str) -> DataFrame:
     """Distinct months with valid sales, marking the latest."""
     return T.available_months(_sales(spark, root))
@@ -65,7 +70,7 @@ def trends_for_district(spark: SparkSession, root: str, district: str = "大安
 # Shared DuckDB steps: parse the month number and keep rows usable for trends.
 _TREND_BASE_SQL = r"""
 WITH parsed AS (
-  SELECT record_id, district, total_price,
+  SELECT record_id, district, {value} AS total_price,
          regexp_replace(transaction_ym, '^\s+|\s+$', '', 'g') AS t
   FROM sale_records
 ), numbered AS (
@@ -91,7 +96,13 @@ WITH parsed AS (
 
 _TRIMMED = r"regexp_replace(district, '^\s+|\s+$', '', 'g')"
 
-MONTHLY_MEAN_PRICE_SQL = _TREND_BASE_SQL.format(district=_TRIMMED) + """
+
+def _base(district: str, value: str = "total_price") -> str:
+    """The shared steps for a district expression and a value column."""
+    return _TREND_BASE_SQL.format(district=district, value=value)
+
+
+MONTHLY_MEAN_PRICE_SQL = _base(_TRIMMED) + """
 SELECT district, ym, mean_price AS avg_price, n_sales FROM monthly
 """
 
@@ -111,7 +122,7 @@ _GROWTH_SQL = """
 _ZIP_SQL = ("list_position(['中正區','大同區','中山區','松山區','大安區','萬華區',"
             "'信義區','士林區','北投區','內湖區','南港區','文山區'], district)")
 
-MARKET_TRENDS_SQL = _TREND_BASE_SQL.format(district=_TRIMMED) + _GROWTH_SQL.format(base="mean_price") + f"""
+MARKET_TRENDS_SQL = _base(_TRIMMED) + _GROWTH_SQL.format(base="mean_price") + f"""
 SELECT district, ym, avg_price, mom_pct,
        CASE WHEN mom_pct IS NOT NULL THEN CAST(row_number() OVER (
          PARTITION BY ym ORDER BY (mom_pct IS NULL), mom_pct DESC, {_ZIP_SQL}) AS INTEGER) END AS growth_rank
@@ -119,7 +130,7 @@ FROM g2
 """
 
 MONTHLY_GROWTH_ROUNDED_FIRST_SQL = (
-    _TREND_BASE_SQL.format(district="district")
+    _base("district")
     + _GROWTH_SQL.format(base="round_even(mean_price * 10, 0) / 10")
     + "SELECT district, ym, avg_price, mom_pct FROM g2"
 )
@@ -148,12 +159,12 @@ SELECT g.district, g.ym, t.mom_pct,
 FROM grid g LEFT JOIN trends t ON g.district = t.district AND g.ym = t.ym
 """
 
-AVAILABLE_MONTHS_SQL = _TREND_BASE_SQL.format(district=_TRIMMED) + """
+AVAILABLE_MONTHS_SQL = _base(_TRIMMED) + """
 , m AS (SELECT ym, count(*) AS n_sales FROM kept GROUP BY ym)
 SELECT ym, ym = (SELECT max(ym) FROM m) AS is_latest, n_sales FROM m
 """
 
-SALE_YEAR_MONTHS_SQL = _TREND_BASE_SQL.format(district=_TRIMMED) + """
+SALE_YEAR_MONTHS_SQL = _base(_TRIMMED) + """
 SELECT m.record_id, m.ym,
        CASE WHEN s.transaction_ym IS NULL THEN 'null_text'
             WHEN m.d IS NULL THEN 'not_numeric'
@@ -161,6 +172,14 @@ SELECT m.record_id, m.ym,
 FROM months m JOIN sale_records s USING (record_id)
 """
 
+DISTRICT_UNIT_PRICE_TRENDS_SQL = _base(_TRIMMED, "unit_price") + _GROWTH_SQL.format(base="mean_price") + f"""
+SELECT g2.district, g2.ym, g2.avg_price AS avg_unit_price, monthly.n_sales, g2.mom_pct,
+       CASE WHEN g2.mom_pct IS NOT NULL THEN CAST(row_number() OVER (
+         PARTITION BY g2.ym ORDER BY (g2.mom_pct IS NULL), g2.mom_pct DESC, {_ZIP_SQL.replace("district", "g2.district")}
+       ) AS INTEGER) END AS growth_rank
+FROM g2 JOIN monthly USING (district, ym)
+"""
+
 TRENDS_FOR_DISTRICT_SQL = _TRENDS_CTE + """
 SELECT * FROM trends WHERE district = '大安區'
 """
