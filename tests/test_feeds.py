@@ -1,7 +1,11 @@
 import json
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from conftest import DATA_DIR
+from wanping.plans import feeds as FP
 from wanping.sources import feed_a as A
 from wanping.sources import feed_b as B
 
@@ -63,3 +67,41 @@ def test_feed_a_honours_total_count(spark):
     assert sorted((r["response_id"], r["item_pos"]) for r in rows) == [(1, 1), (1, 2), (2, 1)]
     assert rows[0]["parking_count"] == 2 and rows[0]["type_codes"] == ["L"]
     assert A.unparsable_count(df).first()["unparsable"] == 1
+
+
+def test_page_item_counts_on_made_up_pages(spark):
+    got = {r["page_id"]: (r["embeds"], r["unparsable"], r["embedded_items"], r["card_items"])
+           for r in B.page_item_counts(_pages(spark)).collect()}
+    assert got == {1: (True, False, 1, 0), 2: (False, False, 0, 1), 3: (True, True, 0, 0)}
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_feed_health_equals_counts_of_parsed_rows(spark, sf):
+    root = os.path.join(DATA_DIR, sf)
+    health = {(r["feed"], r["district"], r["fetch_day"]): tuple(r)[3:]
+              for r in FP.feed_parse_health(spark, root).collect()}
+    resp = spark.read.parquet(f"{root}/feed_a_responses.parquet")
+    flat = A.flatten_feed_a(resp).groupBy("response_id").count()
+    per_resp = resp.join(flat, "response_id", "left").select(
+        "district", F.to_date("fetched_at").alias("day"), F.coalesce("count", F.lit(0)).alias("n"),
+        F.try_parse_json("body").isNull().alias("bad"),
+        F.from_json("body", A.RESPONSE_SCHEMA)["content"]["totalCnt"].alias("adv")).collect()
+    want = {}
+    for r in per_resp:
+        k = ("broker_a", r["district"], r["day"])
+        u, bad, empty, items, adv = want.get(k, (0, 0, 0, 0, None))
+        adv = r["adv"] if adv is None else adv + (r["adv"] or 0)
+        want[k] = (u + 1, bad + r["bad"], empty + (r["n"] == 0), items + r["n"], adv)
+    pages = spark.read.parquet(f"{root}/feed_b_pages.parquet")
+    emb = B.embedded_listings(pages).groupBy("page_id").count().withColumnRenamed("count", "e")
+    no_emb = pages.join(emb, "page_id", "left_anti")
+    cards = B.card_listings(no_emb).groupBy("page_id").count().withColumnRenamed("count", "c")
+    bad = B.with_slots(pages).select("page_id", (F.col("_payload").isNotNull() & F.col("_slots").isNull()).alias("bad"))
+    per_page = (pages.select("page_id", "district").join(emb, "page_id", "left").join(cards, "page_id", "left")
+                .join(bad, "page_id").collect())
+    for r in per_page:
+        k = ("broker_b", r["district"], None)
+        n = (r["e"] or 0) + (r["c"] or 0)
+        u, b, empty, items, _ = want.get(k, (0, 0, 0, 0, None))
+        want[k] = (u + 1, b + r["bad"], empty + (n == 0), items + n, None)
+    assert health == want

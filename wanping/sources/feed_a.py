@@ -42,3 +42,17 @@ def flatten_feed_a(responses: DataFrame) -> DataFrame:
         o["totalLayout"].alias("total_layout"), o["addLayout"].alias("add_layout"),
         o["totalfloor"].alias("total_floor"), o["floor"].alias("floor"), o["houselandtype"].alias("type_codes"),
     )
+
+
+def response_item_counts(responses: DataFrame) -> DataFrame:
+    """Per response, without exploding: whether it parses, the objects it
+    delivers, the count it advertises, and the items flatten_feed_a keeps."""
+    doc = parsed_responses(responses)
+    objs = F.col("_doc.content.object")
+    cnt = F.col("_doc.content.totalCnt")
+    kept = F.when((cnt > 0) & objs.isNotNull(), F.least(cnt, F.size(objs))).otherwise(0)
+    return doc.select(
+        "response_id", "district", "fetched_at",
+        F.try_parse_json(F.col("body")).isNull().alias("unparsable"),
+        F.coalesce(F.size(objs), F.lit(0)).alias("delivered"), cnt.alias("advertised"), kept.alias("items"),
+    )
