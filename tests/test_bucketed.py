@@ -42,3 +42,18 @@ def test_null_keys_match_null_safely(spark, tmp_path):
     again = [(1, None, 3.0)]
     Bk.upsert(spark, table, _df(spark, again), _df(spark, again), ["k", "tag"], SCHEMA, 4)
     assert rows_of(Bk.read_bucketed(spark, table, SCHEMA).collect()) == rows_of([(1, None, 3.0), (1, "x", 2.0)])
+
+
+def test_reads_follow_the_newest_committed_snapshot(spark, tmp_path):
+    table = str(tmp_path / "t")
+    rows = [(i, "a", float(i)) for i in range(10)]
+    Bk.upsert(spark, table, _df(spark, rows), _df(spark, rows), ["k"], SCHEMA, 4)
+    for i in range(3):
+        change = [(i, "b", 100.0 + i)]
+        Bk.upsert(spark, table, _df(spark, change), _df(spark, change), ["k"], SCHEMA, 4)
+    # A version whose write failed before its snapshot was committed is ignored.
+    os.makedirs(f"{table}/v-{99:012d}-deadbeef/data")
+    want = [(i, "b", 100.0 + i) for i in range(3)] + rows[3:]
+    assert rows_of(Bk.read_bucketed(spark, table, SCHEMA).collect()) == rows_of(want)
+    versions = sorted(n for n in os.listdir(table) if n.startswith("v-"))
+    assert [int(n.split("-")[1]) for n in versions] == [1, 2, 3, 4, 99]

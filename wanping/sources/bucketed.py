@@ -1,13 +1,16 @@
 """Key-bucketed tables that take upserts by rewriting only the touched buckets.
 
 Rows are spread over a fixed number of buckets by a hash of their key. Each
-upsert is one new version folder holding a manifest of the buckets it
-replaces and, under `data/bucket=<k>`, the complete new contents of each of
-them; buckets it does not touch keep the files of an older version. The data
-is written by one Spark job, partitioned by bucket, and its `_SUCCESS` marker
-commits the version, so a failed write is never read and a replayed batch
-only writes the same bucket contents again. A table's current state is, for
-every bucket, the newest committed version that names it in its manifest.
+upsert is one new version folder: under `data/bucket=<k>` the complete new
+contents of the buckets it touches, written by one Spark job partitioned by
+bucket, and a snapshot that maps every non-empty bucket of the table to the
+folder holding its current rows (its own for touched buckets, an older
+version's for the rest). The snapshot is written last and published by an
+atomic rename, which commits the version; a failed upsert leaves a version
+without a snapshot, which is never read. Versions are numbered in sequence,
+and a table's state is the snapshot of its highest committed version, so a
+read opens one small file however many versions exist, and a replayed batch
+only writes the same bucket contents again.
 
 So a micro-batch costs the size of the buckets its keys fall in, not the
 size of the whole table: with many buckets and small batches, most of the
@@ -16,7 +19,6 @@ table is never read or written again.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wanping.sources.tables import file_system
 
-MANIFEST = "touched_buckets.txt"
+SNAPSHOT = "snapshot.tsv"
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
@@ -32,54 +34,57 @@ def bucket_of(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _versions_newest_first(spark: SparkSession, table_dir: str) -> list[str]:
+def _newest_version(spark: SparkSession, table_dir: str) -> tuple[int, str | None]:
+    """(sequence number, folder) of the highest committed version; (0, None) if none."""
     fs, root = file_system(spark, table_dir)
     if not fs.exists(root):
-        return []
-    names = []
+        return 0, None
+    best = (0, None)
     for status in fs.listStatus(root):
-        p = status.getPath()
-        if status.isDirectory() and p.getName().startswith("v-") and fs.exists(p.suffix("/data/_SUCCESS")):
-            names.append(p.getName())
-    return [f"{table_dir.rstrip('/')}/{n}" for n in sorted(names, reverse=True)]
-
-
-def _read_manifest(spark: SparkSession, version: str) -> list[int]:
-    fs, path = file_system(spark, f"{version}/{MANIFEST}")
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("v-")):
+            continue
+        seq = int(name.split("-")[1])
+        if seq > best[0] and fs.exists(status.getPath().suffix(f"/{SNAPSHOT}")):
+            best = (seq, f"{table_dir.rstrip('/')}/{name}")
+    return best
+
+
+def _read_snapshot(spark: SparkSession, version: str | None) -> dict[int, str]:
+    if version is None:
+        return {}
+    fs, path = file_system(spark, f"{version}/{SNAPSHOT}")
     stream = fs.open(path)
     try:
-        data = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-    return [int(x) for x in data.split()]
-
-
-def _write_manifest(spark: SparkSession, version: str, buckets: list[int]) -> None:
-    fs, path = file_system(spark, f"{version}/{MANIFEST}")
-    out = fs.create(path, False)
+    out = {}
+    for line in text.splitlines():
+        if line.strip():
+            b, folder = line.split("\t", 1)
+            out[int(b)] = folder
+    return out
+
+
+def _write_snapshot(spark: SparkSession, version: str, snapshot: dict[int, str]) -> None:
+    """Write the snapshot under a temporary name, then rename it into place."""
+    jvm = spark.sparkContext._jvm
+    fs, tmp = file_system(spark, f"{version}/_{SNAPSHOT}.tmp")
+    out = fs.create(tmp, True)
     try:
-        out.write(bytearray(" ".join(str(b) for b in sorted(buckets)).encode()))
+        out.write(bytearray("".join(f"{b}\t{snapshot[b]}\n" for b in sorted(snapshot)).encode()))
     finally:
         out.close()
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{version}/{SNAPSHOT}")):
+        raise IOError(f"could not commit {version}")
 
 
 def current_files(spark: SparkSession, table_dir: str, buckets: list[int] | None = None) -> list[str]:
     """Folders holding the current rows of the given buckets (default: all)."""
-    wanted = None if buckets is None else set(buckets)
-    settled: set = set()
-    paths = []
-    for version in _versions_newest_first(spark, table_dir):
-        fs, data = file_system(spark, f"{version}/data")
-        present = {s.getPath().getName() for s in fs.listStatus(data) if s.isDirectory()}
-        for b in _read_manifest(spark, version):
-            if b in settled or (wanted is not None and b not in wanted):
-                continue
-            settled.add(b)
-            if f"bucket={b}" in present:
-                paths.append(f"{version}/data/bucket={b}")
-        if wanted is not None and settled >= wanted:
-            break
-    return paths
+    snapshot = _read_snapshot(spark, _newest_version(spark, table_dir)[1])
+    wanted = snapshot.keys() if buckets is None else set(buckets) & snapshot.keys()
+    return [snapshot[b] for b in sorted(wanted)]
 
 
 def read_bucketed(spark: SparkSession, table_dir: str, schema: str, buckets: list[int] | None = None) -> DataFrame:
@@ -96,22 +101,33 @@ def upsert(spark: SparkSession, table_dir: str, rows: DataFrame, remove_keys: Da
 
     `remove_keys` must hold every key of `rows` (it may hold more: keys that
     leave the table). Only the buckets of those keys are read and rewritten.
-    Keys compare NULL-safely. Returns the new version folder, or None when
-    there is nothing to do.
+    Keys compare NULL-safely. One writer per table at a time (as a stream's
+    batches are). Returns the new version folder, or None when there is
+    nothing to do.
     """
     removed = remove_keys.select(*keys).distinct().withColumn("bucket", bucket_of(keys, buckets))
+    # At most `buckets` numbers reach the driver.
     touched = sorted(r[0] for r in removed.select("bucket").distinct().collect())
     if not touched:
         return None
+    seq, newest = _newest_version(spark, table_dir)
+    snapshot = _read_snapshot(spark, newest)
     columns = spark.createDataFrame([], schema).columns
-    current = read_bucketed(spark, table_dir, schema, touched)
+    old = [snapshot[b] for b in touched if b in snapshot]
+    current = spark.read.schema(schema).parquet(*old) if old else spark.createDataFrame([], schema)
     cond = None
     for k in keys:
         c = current[k].eqNullSafe(removed[k])
         cond = c if cond is None else cond & c
     kept = current.join(removed, cond, "left_anti").select(*columns)
     new = kept.unionByName(rows.select(*columns)).withColumn("bucket", bucket_of(keys, buckets))
-    version = f"{table_dir.rstrip('/')}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    _write_manifest(spark, version, touched)
+    version = f"{table_dir.rstrip('/')}/v-{seq + 1:012d}-{uuid.uuid4().hex[:8]}"
     new.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{version}/data")
+    fs, data = file_system(spark, f"{version}/data")
+    written = {int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(data)
+               if s.isDirectory() and s.getPath().getName().startswith("bucket=")}
+    for b in touched:
+        snapshot.pop(b, None)
+    snapshot.update({b: f"{version}/data/bucket={b}" for b in written})
+    _write_snapshot(spark, version, snapshot)
     return version
