@@ -105,3 +105,51 @@ def test_feed_health_equals_counts_of_parsed_rows(spark, sf):
         u, b, empty, items, _ = want.get(k, (0, 0, 0, 0, None))
         want[k] = (u + 1, b + r["bad"], empty + (n == 0), items + n, None)
     assert health == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_single_pass_page_rows_equal_items_then_cards(spark, sf):
+    pages = spark.read.parquet(os.path.join(DATA_DIR, sf, "feed_b_pages.parquet"))
+    items = B.embedded_listings(pages)
+    text = B.compact_listing_text(items).join(items.select("page_id", "item_pos", "page_no", "price"),
+                                              ["page_id", "item_pos"])
+    cols = FP.RAW_COLUMNS
+    embedded = text.select("page_id", "page_no", F.col("item_pos").alias("pos"), "district",
+                           *[F.col("price").alias(c) if c == "price_wan" else F.col(c) for c in cols])
+    no_items = pages.join(items.select("page_id").distinct(), "page_id", "left_anti")
+    cards = B.card_listings(no_items).select(
+        "page_id", "page_no", F.col("card_pos").alias("pos"), "district",
+        *[F.concat(B.number_text(F.col("area")), F.lit("坪")).alias(c) if c == "area_text" else F.col(c) for c in cols])
+    want = sorted(map(repr, embedded.unionByName(cards).collect()))
+    got = FP.page_raw_rows(pages)
+    assert got.columns == ["page_id", "page_no", "pos", "district", *cols]
+    assert sorted(map(repr, got.collect())) == want and want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_page_run_keeps_first_sightings_and_every_blank_serial(spark, sf):
+    from wanping.operators import listings as L
+
+    root = os.path.join(DATA_DIR, sf)
+    raw = FP.page_raw_rows(spark.read.parquet(f"{root}/feed_b_pages.parquet"))
+    serial = F.trim(F.col("listing_ref"))
+    blank = serial.isNull() | (serial == "")
+    rest = [c for c in raw.columns if c not in ("page_no", "pos", "page_id", "district")]
+    firsts = raw.where(~blank).groupBy("district", serial.alias("_s")).agg(
+        F.min(F.struct("page_no", "pos", "page_id", *rest)).alias("_k")).select("district", "_k.*")
+    seen = firsts.unionByName(raw.where(blank))
+    typed = L.feed_b_typed(seen.withColumn("parking_text", F.lit(None).cast("string"))
+                           .withColumn("listing_id", F.col("page_id") * F.lit(1 << 20) + F.col("pos")))
+    want = L.feed_b_apply_rules(typed).select("page_id", *L.FEED_B_COLUMNS)
+    got = FP.clean_feed_b_from_pages(spark, root)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_first_sightings_keep_blank_serials_and_lowest_position(spark):
+    rows = [(1, 2, 1, "大安區", " X1 ", "late"), (2, 1, 5, "大安區", "X1", "first"), (2, 1, 6, "大安區", None, "b1"),
+            (2, 1, 7, "大安區", "  ", "b2"), (3, 1, 1, "信義區", "X1", "other district"), (3, 1, 2, "信義區", None, "b3"),
+            (3, 1, 2, "信義區", "Y9", "same pos, other page")]
+    raw = spark.createDataFrame(rows, "page_id bigint, page_no int, pos int, district string, listing_ref string, "
+                                      "title string")
+    got = sorted(r["title"] for r in FP.page_first_sightings(raw).collect())
+    assert got == sorted(["first", "b1", "b2", "other district", "b3", "same pos, other page"])
