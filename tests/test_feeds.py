@@ -153,3 +153,13 @@ def test_first_sightings_keep_blank_serials_and_lowest_position(spark):
                                       "title string")
     got = sorted(r["title"] for r in FP.page_first_sightings(raw).collect())
     assert got == sorted(["first", "b1", "b2", "other district", "b3", "same pos, other page"])
+
+
+def test_card_query_equals_cards_of_pages_without_items(spark):
+    root = os.path.join(DATA_DIR, "sf0.01")
+    pages = spark.read.parquet(f"{root}/feed_b_pages.parquet")
+    no_items = pages.join(B.embedded_listings(pages).select("page_id").distinct(), "page_id", "left_anti")
+    want = B.card_listings(no_items).drop("page_no")
+    got = FP.parse_feed_b_cards(spark, root)
+    assert got.columns == want.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())) and want.count() > 0
