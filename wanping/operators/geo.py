@@ -165,8 +165,11 @@ def _nearest_by_grid(points: DataFrame, dim: DataFrame, lat: str, lon: str, metr
     its block can beat that distance (see _grid_settled); the rest retry on a
     grid four times as coarse. For metres the dimension is also copied 360
     degrees east and west, so rows across the antimeridian are neighbours too.
-    Adds `_best` (struct of d and name); NULL for points with a missing or
-    non-finite coordinate. Dimension rows with a non-finite coordinate are
+    The search runs once per distinct finite (lat, lon), and the answers join
+    back on the coordinates, so the fact rows need no id and are never
+    copied; repeated coordinates (many sales in one building) are searched
+    once. Adds `_best` (struct of d and name); NULL for points with a missing
+    or non-finite coordinate. Dimension rows with a non-finite coordinate are
     never nearest here.
     """
     from wanping.session import checkpoint_root
@@ -178,9 +181,8 @@ def _nearest_by_grid(points: DataFrame, dim: DataFrame, lat: str, lon: str, metr
                          F.explode(F.array(F.lit(0.0), F.lit(360.0), F.lit(-360.0))).alias("_wrap"))
     else:
         dim = dim.select("_name", "_slat", "_slon", F.lit(0.0).alias("_wrap"))
-    pts = points.withColumn("_pid", F.monotonically_increasing_id()).checkpoint(eager=True)
     ok = is_finite(F.col(lat)) & is_finite(F.col(lon))
-    todo = pts.where(ok).select("_pid", F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
+    todo = points.where(ok).select(F.col(lat).alias("_plat"), F.col(lon).alias("_plon")).distinct()
     found = None
     offs = F.array(F.lit(-1), F.lit(0), F.lit(1))
     shifts = F.flatten(F.transform(offs, lambda a: F.transform(offs, lambda b: F.struct(a.alias("di"), b.alias("dj")))))
@@ -198,19 +200,21 @@ def _nearest_by_grid(points: DataFrame, dim: DataFrame, lat: str, lon: str, metr
                  (F.col("_scj") + F.col("_sh.dj")).alias("_cj"))
         cells = todo.withColumn("_ci", F.floor(F.col("_plat") / cell)).withColumn("_cj", F.floor(F.col("_plon") / cell))
         cand = cells.join(copies, ["_ci", "_cj"])
-        best = cand.groupBy("_pid", "_plat").agg(
+        best = cand.groupBy("_plat", "_plon").agg(
             F.min(F.struct(d.alias("d"), F.col("_name").alias("name"), F.col("_slat").alias("lat"),
                            F.col("_slon").alias("lon"))).alias("_best"))
         # Reliable checkpoints keep each retry's plan from growing with the last.
         done = (best.where(_grid_settled(F.col("_best.d"), F.col("_plat"), cell, metric))
-                .select("_pid", F.struct(F.col("_best.d").alias("d"), F.col("_best.name").alias("name")).alias("_best"))
+                .select("_plat", "_plon",
+                        F.struct(F.col("_best.d").alias("d"), F.col("_best.name").alias("name")).alias("_best"))
                 .checkpoint(eager=True))
         found = done if found is None else found.unionByName(done)
-        todo = todo.join(done.select("_pid"), "_pid", "left_anti").checkpoint(eager=True)
+        todo = todo.join(done.select("_plat", "_plon"), ["_plat", "_plon"], "left_anti").checkpoint(eager=True)
         if todo.isEmpty():
             break
         cell *= 4
-    return pts.join(found, "_pid", "left").drop("_pid")
+    on = (F.col(lat) == F.col("_plat")) & (F.col(lon) == F.col("_plon")) & ok
+    return points.join(found, on, "left").drop("_plat", "_plon")
 
 
 def _nearest_station_by_grid(points: DataFrame, stations: DataFrame, lat: str, lon: str) -> DataFrame:
