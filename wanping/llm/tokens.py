@@ -22,7 +22,6 @@ import ahocorasick
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from wanping.catalog import table_path
 from wanping.session import ship_package
@@ -211,6 +210,7 @@ def encode_documents(docs: DataFrame, model: bytes, with_ids: bool = True) -> Da
     counts as an empty one, which is the end id alone. Other columns are left out.
     """
     ship_package(docs.sparkSession)
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * with_ids
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +228,7 @@ def encode_documents(docs: DataFrame, model: bytes, with_ids: bool = True) -> Da
             columns = [batch.column(0), pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.string()), pa.array(rows[2], pa.string())]
             if with_ids:
                 columns.append(pa.array(tokens, pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays(columns, T._parse_datatype_string(schema).names)
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"]).mapInArrow(run, schema)
 
