@@ -54,17 +54,17 @@ def scaled(flags: np.ndarray) -> np.ndarray:
     return x / np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
 
 
-def train(flags: np.ndarray, languages: np.ndarray, landmarks: int = 40, ridge: float = 1e-3) -> LanguageModel:
-    """Fit from presence vectors; the first `landmarks` texts of each language are landmarks."""
+def train(bits: np.ndarray, languages: np.ndarray, landmarks: int = 40, ridge: float = 1e-3) -> LanguageModel:
+    """Fit from presence vectors packed to bits; the first `landmarks` texts of each language are landmarks."""
     names = sorted(set(languages.tolist()))
     if not names:
         return LanguageModel([], np.zeros((BINS, 0), np.float32))
-    x = scaled(flags)
-    marks = x[np.concatenate([np.flatnonzero(languages == name)[:landmarks] for name in names])]
+    marks = scaled(np.unpackbits(bits[np.concatenate([np.flatnonzero(languages == name)[:landmarks] for name in names])], axis=1))
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     sound = values > 1e-6 * values[-1]
     root = vectors[:, sound] / np.sqrt(values[sound])
-    z = (x @ marks.T) @ root
+    kernel = [scaled(np.unpackbits(bits[i:i + 256], axis=1)) @ marks.T for i in range(0, len(bits), 256)]
+    z = np.concatenate(kernel) @ root
     own = np.array([languages == name for name in names]).T
     weight = 1 / (own @ own.sum(0))  # every language counts alike
     target = np.where(own, 1.0, -1.0)
@@ -96,7 +96,7 @@ def train_model(docs: DataFrame, allowed: Column, limit: int = 4000) -> Language
     known = docs.filter(allowed & F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(limit // 10).collect()}
     if not counts:
-        return train(np.zeros((0, BINS), bool), np.zeros(0, object))
+        return train(np.zeros((0, BINS // 8), np.uint8), np.zeros(0, object))
     each = limit / len(counts)
     share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, each / n))])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
@@ -112,8 +112,8 @@ def train_model(docs: DataFrame, allowed: Column, limit: int = 4000) -> Language
 
     sample = known.filter(draw < F.element_at(share, F.col("lang"))).select("doc_id", "text", "lang")
     rows = sorted(sample.mapInArrow(bits, "doc_id long, bits binary, lang string").collect(), key=lambda r: (r[0], r[2], r[1]))
-    flags = np.array([np.unpackbits(np.frombuffer(r[1], np.uint8)) for r in rows], bool).reshape(-1, BINS)
-    return train(flags, np.array([r[2] for r in rows], object))
+    bits_of = np.frombuffer(b"".join(r[1] for r in rows), np.uint8).reshape(-1, BINS // 8)
+    return train(bits_of, np.array([r[2] for r in rows], object))
 
 
 def language(text: Column, model: LanguageModel) -> Column:
