@@ -75,6 +75,11 @@ class _Powers:
         return cls.up, cls.down
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least `n` powers of the hash base, and of its inverse."""
+    return _Powers.to(n)
+
+
 @dataclass
 class Words:
     """The words of a block of texts."""
@@ -104,7 +109,7 @@ def words(data: np.ndarray, starts: np.ndarray, lower: bool = True) -> Words:
     after[:-1] = inside[1:]
     after[edges - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    up, down = _Powers.to(n + 1)
+    up, down = powers(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[begins]) * down[begins])
