@@ -4,7 +4,9 @@ A text is the set of its five-word runs. Two small collections of minhashes
 are computed for it, and every pair of one value from each forms a table key:
 100 keys take 40 minhashes where separate bands would take 400. Texts that
 share a key are compared with the smallest document of that key, on their full
-sets; what is then still apart is compared with all it shares a key with.
+sets. Of what is then still apart within a group of candidates, every pair is
+held against a bound on its overlap first, taken from 1024-bit sketches, so
+that only pairs which may be linked are joined and confirmed.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from wanping.llm.text_arrays import blocks, mix, text_bytes, words
 from wanping.session import checkpoint_root, fresh_path, ship_package
 
 RUN = 5
+SKETCH = 16  # 64-bit words
+BLOCKS = 8  # that each group's comparisons are dealt over
 VALUES = 10  # in each of the two collections
 HASHES = 2  # minhashes in each value
 
@@ -84,18 +88,27 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """doc_id and the whole shingle set, as bytes, of the documents in `ids`."""
+    """doc_id, the whole shingle set as bytes, its size and its sketch, for the documents in `ids`.
+
+    A sketch has a bit for each value of a shingle's lowest bits, set if an odd
+    number of shingles has it. Two sketches differ in no more bits than the sets
+    differ in shingles.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = text_bytes(batch.column(1))
             for a, b in blocks(starts):
                 sets = shingle_sets(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a])
+                odd = [np.bincount((s % np.uint64(SKETCH * 64)).astype(np.int64), minlength=SKETCH * 64) & 1 for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "shingles"])
+                    [batch.column(0).slice(a, b - a), pa.array([s.tobytes() for s in sets], pa.binary()),
+                     pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([np.packbits(o).view(np.int64) for o in odd], pa.list_(pa.int64()))],
+                    ["doc_id", "shingles", "size", "sketch"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ids, "doc_id", "left_semi")
-    return texts.mapInArrow(run, "doc_id long, shingles binary")
+    return texts.mapInArrow(run, "doc_id long, shingles binary, size long, sketch array<long>")
 
 
 def alike(percent: int):
@@ -140,12 +153,11 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     pairs = [(i, j) for i in range(VALUES) for j in range(VALUES, 2 * VALUES)]
     keys = nodes.select("node", F.explode(F.array(*[F.xxhash64(F.lit(k), F.col("hashes")[i], F.col("hashes")[j]) for k, (i, j) in enumerate(pairs)])).alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last")
-    path = fresh_path(spark, "shared-keys")
-    keys.join(shared.select("key", "leader"), "key").write.parquet(path)
-    members = spark.read.parquet(path)
-
-    first = members.filter("node > leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
-    ids = members.select(F.col("node").alias("doc_id")).distinct()
+    first = (
+        keys.join(shared.select("key", "leader"), "key").filter("node > leader")
+        .select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
+    )
+    ids = first.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     path = fresh_path(spark, "shingles")
     full_sets(docs, ids).write.parquet(path)
     sets = spark.read.parquet(path)
@@ -158,16 +170,21 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = confirmed(first).checkpoint()
     found = components(links)
 
-    # Keys whose members are still in several components: compare those of different ones.
-    placed = members.join(found, members["node"] == found["node"], "left").select(
-        members["key"], members["node"], F.coalesce("component", members["node"]).alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    open_rows = placed.join(mixed.select("key"), "key").checkpoint()
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    rest = (
-        x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    )
+    # Groups of candidates that are still in several components: compare across these.
+    grouped = components(first).withColumnRenamed("component", "group").join(found, "node", "left").select(
+        "node", "group", F.coalesce("component", "node").alias("component"))
+    apart = grouped.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    open_rows = grouped.join(apart.select("group"), "group").join(
+        sets.select(F.col("doc_id").alias("node"), "size", "sketch"), "node").checkpoint()
+    x = open_rows.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(BLOCKS))).alias("x")
+    y = open_rows.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(BLOCKS - 1).cast("long")))).alias("y")
+    differ = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH)), F.lit(0))
+    both = F.col("x.size") + F.col("y.size")
+    rest = x.join(
+        y, (F.col("x.group") == F.col("y.group")) & (F.col("x.block") == F.col("y.block"))
+        & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
+        & ((100 + percent) * (both - differ) >= 2 * percent * both)
+    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     more = confirmed(rest).checkpoint()
     if not more.isEmpty():
         found = components(links.unionByName(more))
