@@ -202,7 +202,7 @@ def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
     return near_copies(spark.read.parquet(table_path(root, "documents")))
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+def drop_near_copies(docs: DataFrame) -> DataFrame:
     """`docs` with one document of each component, all columns kept."""
     dropped = near_copies(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
     return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
