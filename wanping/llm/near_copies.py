@@ -170,8 +170,9 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = confirmed(first).checkpoint()
     found = components(links)
 
-    # Groups of candidates that are still in several components: compare across these.
-    grouped = components(first).withColumnRenamed("component", "group").join(found, "node", "left").select(
+    # Texts that share a key share its leader. Compare those that are still in different components.
+    near = first.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("group")).distinct()
+    grouped = near.join(found, "node", "left").select(
         "node", "group", F.coalesce("component", "node").alias("component"))
     apart = grouped.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     open_rows = grouped.join(apart.select("group"), "group").join(
@@ -184,10 +185,10 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
         y, (F.col("x.group") == F.col("y.group")) & (F.col("x.block") == F.col("y.block"))
         & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
         & ((100 + percent) * (both - differ) >= 2 * percent * both)
-    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     more = confirmed(rest).checkpoint()
     if not more.isEmpty():
-        found = components(links.unionByName(more))
+        found = _joined(found, more)
 
     groups = nodes.select(*same, "node").join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     return (
@@ -197,6 +198,18 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
 
+def _joined(found: DataFrame, more: DataFrame) -> DataFrame:
+    """Components after more links: only components that these touch are looked at again."""
+    of = found.select("node", "component")
+    ends = more.join(of.withColumnsRenamed({"node": "a", "component": "of_a"}), "a", "left").join(
+        of.withColumnsRenamed({"node": "b", "component": "of_b"}), "b", "left")
+    merged = components(ends.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))).withColumnsRenamed(
+        {"node": "was", "component": "now"})
+    moved = found.join(merged, found["component"] == merged["was"], "left").select("node", F.coalesce("now", "component").alias("component"))
+    single = merged.join(found, merged["was"] == found["node"], "left_anti").select(F.col("was").alias("node"), F.col("now").alias("component"))
+    return moved.unionByName(single)
+
+
 def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return near_copies(spark.read.parquet(table_path(root, "documents")))
