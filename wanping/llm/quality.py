@@ -152,7 +152,7 @@ def robust_estimates(rows: DataFrame, steps: int = 4) -> DataFrame:
     return now.drop("start").join(scale, "group").checkpoint()
 
 
-def quality_verdicts(docs: DataFrame, farthest: float = 60.0, least: int = 100) -> DataFrame:
+def quality_verdicts(docs: DataFrame, farthest: float = 150.0, least: int = 100) -> DataFrame:
     """A verdict on every row of `docs`.
 
     A document fails the base rules with fewer than 10 words, or with over 20 %
