@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from wanping import constants as K
 from wanping.functions.text import bind, first_number, int_before, parse_number, strip_ws
 
-# Floors beyond this magnitude are treated as malformed text.
-MAX_FLOOR = 1000
-
 
 def age_years(age_text: Column) -> Column:
     """`12.5年` or `12.5` to 12.5; anything non-numeric gives NULL."""
@@ -79,11 +76,16 @@ def floor_set_a(floor_text: Column) -> Column:
 
         def of(e):
             a, b, one = e["a"], e["b"], e["one"]
-            fits = (F.abs(a) <= MAX_FLOOR) & (F.abs(b) <= MAX_FLOOR)
-            seq = F.filter(F.sequence(F.least(a, b), F.greatest(a, b)), lambda f: f != 0)
+
+            def span(low, high):
+                return F.struct(low.alias("low"), high.alias("high"))
+
+            # The parts of a range below and above floor 0, which does not exist.
+            low, high = F.least(a, b), F.greatest(a, b)
+            sides = F.array(span(low, F.least(high, F.lit(-1))), span(F.greatest(low, F.lit(1)), high))
             return (
-                F.when(g.rlike(single) & (F.abs(one) <= MAX_FLOOR), F.array(one))
-                .when(g.rlike(ranged) & fits, seq)
+                F.when(g.rlike(single) & one.isNotNull(), F.array(span(one, one)))
+                .when(g.rlike(ranged) & a.isNotNull() & b.isNotNull(), F.filter(sides, lambda x: x["low"] <= x["high"]))
             )
 
         return bind(ends, of)
@@ -95,12 +97,22 @@ def floor_set_a(floor_text: Column) -> Column:
     def summarise(groups):
         bad = F.exists(groups, lambda v: v.isNull())
 
-        def of(floors):
-            found = F.struct(F.array_min(floors).alias("start_floor"), F.array_max(floors).alias("max_floor"),
-                             F.size(floors).cast("int").alias("floor_span"))
-            return F.when(bad, nulls).when(F.size(floors) == 0, zero).otherwise(found)
+        def of(spans):
+            # In order of their low ends, each span adds the floors above all earlier ones.
+            begin = F.struct(F.lit(-1 << 40).alias("top"), F.lit(0).cast("long").alias("n"))
+
+            def add(state, x):
+                new = x["high"] - F.greatest(x["low"].cast("long") - 1, state["top"])
+                return F.struct(F.greatest(state["top"], x["high"].cast("long")).alias("top"),
+                                (state["n"] + F.greatest(new, F.lit(0).cast("long"))).alias("n"))
+
+            total = F.aggregate(spans, begin, add, lambda state: state["n"])
+            found = F.struct(F.array_min(F.transform(spans, lambda x: x["low"])).alias("start_floor"),
+                             F.array_max(F.transform(spans, lambda x: x["high"])).alias("max_floor"),
+                             total.cast("int").alias("floor_span"))
+            return F.when(bad, nulls).when(F.size(spans) == 0, zero).otherwise(found)
 
-        return bind(F.array_distinct(F.flatten(groups)), of)
+        return bind(F.sort_array(F.flatten(groups)), of)
 
     return F.when(floor_text.isNull(), zero).otherwise(bind(F.transform(parts, expand), summarise))
 

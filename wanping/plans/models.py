@@ -10,6 +10,9 @@ jobs reuse them instead of retraining.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Callable
 from dataclasses import asdict
 
 import numpy as np
@@ -28,13 +31,13 @@ from wanping.operators import requests as Rq
 from wanping.operators import sales as S
 from wanping.operators.common import attach_scalars
 from wanping.session import checkpoint_root, work_path
-from wanping.sources.files import path_exists
+from wanping.sources.tables import current_version, replace_table
 
 DATASETS = ("sale", "listing")
 
-# Training parameters of the reference models: 1000 rounds at rate 0.05,
+# Parameters of a full training run: 1000 rounds at rate 0.05,
 # about 31 leaves per tree.
-REFERENCE_PARAMS = {"rounds": 1000, "learning_rate": 0.05, "depth": 5, "max_leaves": 31, "min_child": 20}
+FULL_PARAMS = {"rounds": 1000, "learning_rate": 0.05, "depth": 5, "max_leaves": 31, "min_child": 20}
 
 # Parameters the registered jobs train with. Each round costs depth + 1
 # distributed passes, so these use fewer, shallower trees at a higher rate.
@@ -125,12 +128,16 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
     return both.withColumn("unit_price", F.col("total_price") / F.col("building_area"))
 
 
+def _stored(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table committed under `path`, made first if there is none; an interrupted write doesn't count."""
+    found = current_version(spark, path) or replace_table(make(), path)
+    return spark.read.parquet(found)
+
+
 def stored_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """category_dictionaries written once per input fingerprint and read back."""
     path = work_path(spark, "dictionary", _input_key(spark, root))
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        category_dictionaries(spark, root).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return _stored(spark, path, lambda: _dictionaries(spark, root))
 
 
 def _input_key(spark: SparkSession, root: str, extra: dict | None = None) -> str:
@@ -146,9 +153,7 @@ def build_training_table(spark: SparkSession, root: str) -> DataFrame:
     cleaning and trimming plan.
     """
     path = work_path(spark, "training", _input_key(spark, root))
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        compute_training_table(spark, root).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return _stored(spark, path, lambda: compute_training_table(spark, root))
 
 
 def compute_training_table(spark: SparkSession, root: str) -> DataFrame:
@@ -198,11 +203,14 @@ def trained_models(spark: SparkSession, root: str, params: dict | None = None) -
     params = dict(params or SERVING_PARAMS)
     key = _input_key(spark, root, params)
     path = work_path(spark, "models", key)
-    if path_exists(spark, f"{path}/meta/_SUCCESS"):
-        return Md.load_ensemble(spark, path)
-    ens, _ = fit_models(spark, build_training_table(spark, root), params)
-    Md.save_ensemble(spark, ens, path)
-    return Md.load_ensemble(spark, path)
+    stored = current_version(spark, path)
+    if stored is None:
+        ens, _ = fit_models(spark, build_training_table(spark, root), params)
+        folder = f"{path}/model-{uuid.uuid4().hex[:12]}"
+        Md.save_ensemble(spark, ens, folder)
+        # Naming the folder commits it: an interrupted save is never read and blocks no retry.
+        stored = replace_table(spark.createDataFrame([(folder,)], "folder string"), path)
+    return Md.load_ensemble(spark, spark.read.parquet(stored).first()[0])
 
 
 def scored_training_rows(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
@@ -262,22 +270,41 @@ def top_feature_importance(spark: SparkSession, root: str, params: dict | None =
         "dataset", "rank", "feature", "splits")
 
 
-def category_dictionaries(spark: SparkSession, root: str) -> DataFrame:
-    """District and station code dictionaries used as model categories."""
+def _dictionaries(spark: SparkSession, root: str) -> DataFrame:
     sales = read_table(spark, root, "sale_records")
     listings = L.consolidate(read_listings(spark, root))
     stations = G.station_centres(read_table(spark, root, "metro_exits"))
     return category_dictionaries_from(_sale_rows(sales), listings, stations)
 
 
-def export_dictionaries(spark: SparkSession, root: str, path: str | None = None) -> dict:
-    """Write each dictionary as a JSON name-to-code object; return the paths."""
-    out = path or work_path(spark, "dictionaries")
-    d = category_dictionaries(spark, root)
-    objs = d.groupBy("kind").agg(F.to_json(F.map_from_entries(F.sort_array(F.collect_list(
-        F.struct("name", "code"))))).alias("json"))
-    objs.write.mode("errorifexists").partitionBy("kind").text(out)
-    return {"path": out}
+def category_dictionaries(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """District and station code dictionaries used as model categories.
+
+    Each is also exported as a JSON name-to-code object, as the new current
+    version of the table under `path`.
+    """
+    path = path or work_path(spark, "dictionaries", hashlib.sha256(root.encode()).hexdigest()[:16])
+    rows = _dictionaries(spark, root).persist()
+    entries = F.sort_array(F.collect_list(F.struct("name", "code")))
+    objects = rows.groupBy("kind").agg(F.to_json(F.map_from_entries(entries)).alias("json"))
+    replace_table(objects, path, partition_by=["kind"], fmt="text")
+    return rows
+
+
+def load_category_dictionaries(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The stored dictionaries as rows of kind, code and name; exported first if none are stored.
+
+    Objects with codes as keys and names as values are read alike.
+    """
+    path = path or work_path(spark, "dictionaries", hashlib.sha256(root.encode()).hexdigest()[:16])
+    if current_version(spark, path) is None:
+        category_dictionaries(spark, root, path)
+    stored = spark.read.option("wholetext", True).text(current_version(spark, path))
+    entries = stored.select("kind", F.explode(F.from_json(F.col("value"), "map<string,string>")).alias("key", "value"))
+    by_code = F.min(F.col("key").try_cast("int").isNotNull()).over(Window.partitionBy("kind"))
+    return entries.withColumn("by_code", by_code).select(
+        "kind", F.when(F.col("by_code"), F.col("key")).otherwise(F.col("value")).cast("int").alias("code"),
+        F.when(F.col("by_code"), F.col("value")).otherwise(F.col("key")).alias("name"))
 
 
 def select_boosting_rounds(spark: SparkSession, root: str, max_rounds: int = 40, patience: int = 10,

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from wanping.operators import sales as S
 from wanping.sources.bucketed import read_bucketed, upsert
@@ -30,7 +31,12 @@ SALE_BUCKETS = 256
 
 
 def upsert_sale_batch(spark: SparkSession, batch: DataFrame, table_dir: str, buckets: int = SALE_BUCKETS) -> None:
-    """Apply one batch of sale registrations to the sale table and quarantine."""
+    """Apply one batch of sale registrations to the sale table and quarantine.
+
+    A record delivered twice in the batch counts once, by its latest report.
+    """
+    latest = Window.partitionBy("record_id").orderBy(F.desc("reported_at"), F.xxhash64(*sorted(batch.columns)))
+    batch = batch.withColumn("_n", F.row_number().over(latest)).where("_n = 1").drop("_n")
     passed, rejects = S.split_sale_load(batch)
     passed = passed.persist()
     rejects = rejects.persist()
@@ -56,4 +62,4 @@ def quarantined_sales(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_bucketed(spark, f"{table_dir}/rejects", REJECT_SCHEMA)
 
 
-__all__ = ["upsert_sale_batch", "run_sale_load_stream", "loaded_sales", "quarantined_sales", "F"]
+__all__ = ["upsert_sale_batch", "run_sale_load_stream", "loaded_sales", "quarantined_sales"]
