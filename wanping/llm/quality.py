@@ -27,8 +27,15 @@ NORMAL_MEDIAN = 4.3515
 LEAST_VARIANCE = 0.05
 
 
+def _replaced(text: Column, characters: str, by: str) -> Column:
+    """One pass for each character, which costs far less than a lookup for each letter of the text."""
+    for character in characters:
+        text = F.replace(text, F.lit(character), F.lit(by))
+    return text
+
+
 def _without(text: Column, characters: str) -> Column:
-    return F.length(F.translate(text, characters, ""))
+    return F.length(_replaced(text, characters, ""))
 
 
 def window_hashes(words: Column) -> Column:
@@ -58,8 +65,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     A null text counts as an empty one.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    words = F.filter(F.split(F.translate(text, SPACES, " " * len(SPACES)), " "), lambda w: w != "")
-    lines = F.filter(F.split(text, "\n"), lambda line: _without(line, SPACES) > 0)
+    words = F.filter(F.split(_replaced(text, SPACES[1:], " "), " "), lambda w: w != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
     counted = docs.select("doc_id", "lang", "source", text.alias("_text"), words.alias("_words"), lines.alias("_lines"))
     counted = counted.withColumn("_windows", window_hashes(F.col("_words")))
     counted = counted.withColumn("_ordered", F.when(
