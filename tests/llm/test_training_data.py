@@ -120,6 +120,18 @@ def test_near_copies_match_brute_force(docs, texts, nothing):
     assert near_copies.near_copies(nothing).count() == 0
 
 
+def test_one_row_of_repeated_rows_is_kept(spark):
+    rng = random.Random(12)
+    a, b, c, d = (sentence(rng, 80) for _ in range(4))
+    rows = [(1, a), (1, a), (1, b), (2, b), (None, b), (None, c), (None, c), (3, d), (3, d + " end"), (None, None), (4, ""), (4, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = Counter(r["text"] for r in near_copies.drop_near_copies(table).collect())
+    assert kept.pop(d, 0) + kept.pop(d + " end", 0) == 1
+    assert kept == {a: 1, b: 1, c: 1, None: 1, "": 2}
+    found = near_copies.near_copies(table).collect()
+    assert Counter(r["component_id"] for r in found if r["kept"]) == {1: 2, None: 2, 3: 1, 4: 2}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(100, i) for i in range(101, 130)] + [(5, 5), (None, 3)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

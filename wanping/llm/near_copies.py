@@ -55,8 +55,15 @@ def shingle_sets(data: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     return sets
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, two sums that tell sets apart, and the two collections of minhash values."""
+def numbered(docs: DataFrame) -> DataFrame:
+    """`docs`, written once with a number for each row in `_row`: a doc_id may be missing or stand in several rows."""
+    path = fresh_path(docs.sparkSession, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path, compression="zstd")
+    return docs.sparkSession.read.parquet(path)
+
+
+def signatures(rows: DataFrame) -> DataFrame:
+    """_row, doc_id, n_shingles, two sums that tell sets apart, and the two collections of minhash values."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,15 +87,15 @@ def signatures(docs: DataFrame) -> DataFrame:
                 flat = pa.array(values.view(np.int64).ravel())
                 lists = pa.FixedSizeListArray.from_arrays(flat, 2 * VALUES).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums), lists],
-                    ["doc_id", "n_shingles", "sum_a", "sum_b", "hashes"])
+                    [batch.column(0).slice(a, b - a), batch.column(2).slice(a, b - a), pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums), lists],
+                    ["_row", "doc_id", "n_shingles", "sum_a", "sum_b", "hashes"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, sum_a long, sum_b long, hashes array<long>")
+    return rows.select("_row", "text", F.col("doc_id").cast("long").alias("doc_id")).mapInArrow(
+        run, "_row long, doc_id long, n_shingles long, sum_a long, sum_b long, hashes array<long>")
 
 
-def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """doc_id, the whole shingle set as bytes, its size and its sketch, for the documents in `ids`.
+def full_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """_row, the whole shingle set as bytes, its size and its sketch, for the rows in `wanted`.
 
     A sketch has a bit for each value of a shingle's lowest bits, set if an odd
     number of shingles has it. Two sketches differ in no more bits than the sets
@@ -105,10 +112,10 @@ def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
                     [batch.column(0).slice(a, b - a), pa.array([s.tobytes() for s in sets], pa.binary()),
                      pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([np.packbits(o).view(np.int64) for o in odd], pa.list_(pa.int64()))],
-                    ["doc_id", "shingles", "size", "sketch"])
+                    ["_row", "shingles", "size", "sketch"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ids, "doc_id", "left_semi")
-    return texts.mapInArrow(run, "doc_id long, shingles binary, size long, sketch array<long>")
+    texts = rows.select("_row", "text").join(wanted, "_row", "left_semi")
+    return texts.mapInArrow(run, "_row long, shingles binary, size long, sketch array<long>")
 
 
 def alike(percent: int):
@@ -132,23 +139,28 @@ def alike(percent: int):
 def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Component of linked documents for every row of `docs`.
 
-    Two documents are linked if their shingle sets share at least `percent` per
-    cent of their union. Returns doc_id, n_shingles, component_id (the smallest
-    doc_id reachable) and kept (whether that is the document itself). Texts
-    without a word, null ones included, are linked with nothing. Rows without a
-    doc_id are kept and have no component; rows that share one count as linked.
-    Two texts at exactly 75 per cent meet in a key with a probability of 0.9995,
-    and more likely the closer they are.
+    Two rows are linked if their shingle sets share at least `percent` per cent
+    of their union, whatever their doc_id. Returns doc_id, n_shingles,
+    component_id (the smallest doc_id reachable, null if there is none) and kept
+    (true for one row of each component, which has that doc_id). Texts without a
+    word, null ones included, are linked with nothing. Two texts at exactly 75
+    per cent meet in a key with a probability of 0.9995, and more likely the
+    closer they are.
     """
-    spark = docs.sparkSession
+    return _row_components(numbered(docs.select("doc_id", "text")), percent).drop("_row")
+
+
+def _row_components(rows: DataFrame, percent: int = 75) -> DataFrame:
+    """What `near_copies` returns, with the `_row` of each numbered row."""
+    spark = rows.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
     path = fresh_path(spark, "signatures")
-    signatures(docs).write.parquet(path)
+    signatures(rows).write.parquet(path)
     signed = spark.read.parquet(path)
     same = ["n_shingles", "sum_a", "sum_b"]
     # Equal sets are one node from here on, however many copies there are.
-    nodes = signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min_by("hashes", "doc_id").alias("hashes"), F.min("doc_id").alias("node"))
+    nodes = signed.filter("n_shingles > 0").groupBy(*same).agg(F.min_by("hashes", "_row").alias("hashes"), F.min("_row").alias("node"))
 
     pairs = [(i, j) for i in range(VALUES) for j in range(VALUES, 2 * VALUES)]
     keys = nodes.select("node", F.explode(F.array(*[F.xxhash64(F.lit(k), F.col("hashes")[i], F.col("hashes")[j]) for k, (i, j) in enumerate(pairs)])).alias("key"))
@@ -157,14 +169,14 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
         keys.join(shared.select("key", "leader"), "key").filter("node > leader")
         .select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
     )
-    ids = first.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = first.select(F.explode(F.array("a", "b")).alias("_row")).distinct()
     path = fresh_path(spark, "shingles")
-    full_sets(docs, ids).write.parquet(path)
+    full_sets(rows, wanted).write.parquet(path)
     sets = spark.read.parquet(path)
 
     def confirmed(candidates: DataFrame) -> DataFrame:
-        left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
-        right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
+        left = sets.select(F.col("_row").alias("a"), F.col("shingles").alias("left"))
+        right = sets.select(F.col("_row").alias("b"), F.col("shingles").alias("right"))
         return candidates.join(right, "b").join(left, "a").filter(alike(percent)("left", "right")).select("a", "b")
 
     links = confirmed(first).checkpoint()
@@ -176,7 +188,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
         "node", "group", F.coalesce("component", "node").alias("component"))
     apart = grouped.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     open_rows = grouped.join(apart.select("group"), "group").join(
-        sets.select(F.col("doc_id").alias("node"), "size", "sketch"), "node").checkpoint()
+        sets.select(F.col("_row").alias("node"), "size", "sketch"), "node").checkpoint()
     x = open_rows.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(BLOCKS))).alias("x")
     y = open_rows.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(BLOCKS - 1).cast("long")))).alias("y")
     differ = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH)), F.lit(0))
@@ -190,11 +202,18 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     if not more.isEmpty():
         found = _joined(found, more)
 
-    groups = nodes.select(*same, "node").join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
+    # The first row of a component is the one with the smallest doc_id; rows without one come last.
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")
+    members = signed.filter("n_shingles > 0").groupBy(*same).agg(F.min("_row").alias("node"), F.min(order).alias("first")).join(
+        found, "node", "left").select(*same, "first", F.coalesce("component", "node").alias("component"))
+    firsts = members.groupBy("component").agg(F.min("first").alias("first"))
+    groups = members.drop("first").join(firsts, "component").select(
+        *same, F.col("first.doc_id").alias("component_id"), F.col("first._row").alias("kept_row"))
+    alone = F.col("n_shingles") == 0
     return (
         signed.join(groups, same, "left")
-        .withColumn("component_id", F.coalesce("component", "doc_id"))
-        .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+        .select("_row", "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+                (alone | (F.col("_row") == F.col("kept_row"))).alias("kept"))
     )
 
 
@@ -216,6 +235,7 @@ def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """`docs` with one document of each component, all columns kept."""
-    dropped = near_copies(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """`docs` with one row of each component, all columns kept."""
+    rows = numbered(docs)
+    dropped = _row_components(rows).filter(~F.col("kept")).select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
