@@ -32,7 +32,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """With the documents drawn for a flatter mix of sources, languages and topics."""
+    """With the documents drawn for a flatter mix of sources, languages and topics, some of them several times."""
     return mixing.sample_mixture(docs)
 
 

@@ -190,6 +190,20 @@ def test_mixture_meets_its_targets(docs, nothing):
     assert mixing.mixture(nothing).count() == 0
 
 
+def test_drawn_tokens_have_the_target_shares(spark):
+    rng = random.Random(7)
+    rows = [(i, sentence(rng, rng.randint(20, 40)), "en", "rare" if i % 20 == 0 else "common") for i in range(6000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    shares = {"source": {"rare": 0.2, "common": 0.8}}
+    rows = mixing.mixture(table, shares).toPandas()
+    assert rows["weight"].max() > 3
+    drawn = (rows["copies"] * rows["n_tokens"]).groupby(rows["source"]).sum()
+    assert drawn["rare"] / drawn.sum() == pytest.approx(0.2, abs=0.01)
+    assert drawn.sum() == pytest.approx(rows["n_tokens"].sum(), rel=0.02)
+    sampled = Counter(r["doc_id"] for r in mixing.sample_mixture(table, shares).collect())
+    assert sampled == {r.doc_id: r.copies for r in rows.itertuples() if r.copies}
+
+
 def test_quality_statistics_and_outliers(spark, nothing):
     rng = random.Random(3)
     texts = [". ".join(sentence(rng, rng.randint(5, 12)) for _ in range(rng.randint(2, 9))) for _ in range(150)]

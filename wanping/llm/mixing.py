@@ -1,8 +1,9 @@
 """Mixing a corpus to target shares of source, language and topic by iterative proportional fitting.
 
 Tokens are summed for each cell of the three traits. The cells' weights are
-scaled to the target of one trait after the other until all hold at once, and
-documents are then drawn by the weight of their cell. Everything after the one
+scaled to the target of one trait after the other until all hold at once.
+Documents are then drawn by the weight of their cell, several times where it is
+above 1, so that the drawn tokens have the target shares. Everything after the one
 scan of the texts works on the cells.
 """
 
@@ -64,27 +65,33 @@ def raked(cells: DataFrame, shares: dict[str, dict[str, float]] | None = None, f
     return cells.select(*TRAITS, (F.col("weighed") / F.col("tokens")).alias("weight"))
 
 
+def _drawn(docs: DataFrame, shares: dict[str, dict[str, float]] | None, flatten: float, seed: int) -> DataFrame:
+    """`docs` with a struct `_draw` of all that `mixture` returns besides doc_id."""
+    rows = docs.withColumn("_draw", F.struct(
+        F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"),
+        topic(F.coalesce("text", F.lit(""))).alias("topic"),
+        F.coalesce(F.regexp_count("text", F.lit("[^ \\t-\\r]+")), F.lit(0)).cast("long").alias("n_tokens")))
+    cells = rows.select("_draw.*").groupBy(*TRAITS).agg(F.sum("n_tokens").alias("tokens"))
+    weighed = raked(cells, shares, flatten).select(F.struct(*TRAITS).alias("_cell"), F.col("weight").alias("_weight"))
+    part = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
+    weight = F.when(F.col("_draw.n_tokens") > 0, F.col("_weight")).otherwise(1.0)
+    copies = (F.floor(weight) + (part < weight - F.floor(weight)).cast("int")).cast("int")
+    return rows.join(weighed, F.struct(*[F.col(f"_draw.{t}").alias(t) for t in TRAITS]) == F.col("_cell"), "left").withColumn(
+        "_draw", F.struct("_draw.*", weight.alias("weight"), F.least(weight, F.lit(1.0)).alias("probability"),
+                          (copies > 0).alias("sampled"), copies.alias("copies"))).drop("_cell", "_weight")
+
+
 def mixture(docs: DataFrame, shares: dict[str, dict[str, float]] | None = None, flatten: float = 0.7, seed: int = 17) -> DataFrame:
     """Weight and draw of every row of `docs`.
 
     Returns doc_id, source, lang, topic, n_tokens, weight (what each token of the
-    cell should count), probability (the weight, 1 at most) and sampled. A draw
-    depends on doc_id and `seed` alone. Null traits are values of their own,
-    written as ''. Documents without a word have weight 1 and are kept.
+    cell should count), probability (of being drawn at all: the weight, 1 at
+    most), sampled and copies (how often the row is drawn: the weight, rounded up
+    or down at random so that its mean is the weight). A draw depends on doc_id
+    and `seed` alone. Null traits are values of their own, written as ''.
+    Documents without a word have weight 1 and are kept.
     """
-    rows = docs.select(
-        "doc_id", F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"),
-        topic(F.coalesce("text", F.lit(""))).alias("topic"),
-        F.coalesce(F.regexp_count("text", F.lit("[^ \\t-\\r]+")), F.lit(0)).cast("long").alias("n_tokens"))
-    cells = rows.groupBy(*TRAITS).agg(F.sum("n_tokens").alias("tokens"))
-    weighed = raked(cells, shares, flatten)
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
-    return (
-        rows.join(weighed, list(TRAITS), "left")
-        .select("doc_id", *TRAITS, "n_tokens", F.when(F.col("n_tokens") > 0, F.col("weight")).otherwise(1.0).alias("weight"))
-        .withColumn("probability", F.least("weight", F.lit(1.0)))
-        .withColumn("sampled", F.coalesce(draw < F.col("probability"), F.lit(True)))
-    )
+    return _drawn(docs, shares, flatten, seed).select("doc_id", "_draw.*")
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +99,7 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     return mixture(spark.read.parquet(table_path(root, "documents")))
 
 
-def sample_mixture(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` that the mixture draws, all columns kept."""
-    dropped = mixture(docs).filter(~F.col("sampled")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+def sample_mixture(docs: DataFrame, shares: dict[str, dict[str, float]] | None = None, flatten: float = 0.7, seed: int = 17) -> DataFrame:
+    """The rows of `docs` as often as the mixture draws them, all columns kept."""
+    drawn = _drawn(docs, shares, flatten, seed)
+    return drawn.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_draw.copies")))).select(*docs.columns)
