@@ -1,6 +1,7 @@
 """Each operator against a brute-force answer on small rows. All texts are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -293,6 +294,30 @@ def test_domain_scores_tell_the_target(spark, nothing):
     assert domain_scores.cross_entropy_differences(nothing, table).count() == 0
 
 
+def test_domain_scores_match_exact_counts(spark, docs, texts):
+    own = [byte_words(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
+    target = set(range(0, len(texts), 3))
+    means = []
+    for chosen in (target, range(len(texts))):
+        single = Counter(w for i in chosen for w in own[i])
+        pairs = Counter(p for i in chosen for p in zip(own[i], own[i][1:]))
+        spread = single.total() + 0.5 * len({w for t in own for w in t})
+        means.append([])
+        for t in own:
+            total = 0.0
+            for before, w in zip([None, *t], t):
+                seen = single[before] if before is not None else 0
+                trust = seen / (seen + 5)
+                total -= math.log(trust * min(pairs[before, w] / max(seen, 1), 1) + (1 - trust) * (single[w] + 0.5) / spread)
+            means[-1].append(total / len(t) if t else None)
+    found = domain_scores.cross_entropy_differences(docs, docs.filter("doc_id % 3 = 0")).collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(len(texts)))
+    for r in found:
+        i = r["doc_id"]
+        assert r["n_words"] == len(own[i])
+        assert (r["target_loss"], r["corpus_loss"]) == (pytest.approx(means[0][i]), pytest.approx(means[1][i]))
+
+
 def test_pipeline_runs_on_given_tables(spark, small):
     import corpus_pipeline
 

@@ -3,7 +3,9 @@
 Two word-pair models with one vocabulary are counted over all documents: one
 of the target documents, one of everything. A document's score is the mean
 difference of its words' losses (cross-entropy in nats) under the two; the
-lower, the closer to the target.
+lower, the closer to the target. Every word and pair has a count of its own,
+under a 64-bit hash. A word's loss depends on the pair it ends alone, so it is
+worked out once for each pair and then joined to the documents that have it.
 """
 
 from __future__ import annotations
@@ -12,80 +14,77 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanping.catalog import table_path
-from wanping.llm.text_arrays import blocks, sum_by_text, text_bytes, words
-from wanping.session import ship_package
+from wanping.llm.text_arrays import blocks, text_bytes, words
+from wanping.session import fresh_path, ship_package
 
-WORD_BITS, PAIR_BITS = 20, 22
-RANGES = 64
+HELD = 1 << 21  # counts that a task holds before it passes them on
 
 
-def _slots(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its slot, the slot of the pair it ends, whether a word precedes it, and each text's first word."""
+def _pairs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word the pair it ends, the word before it (0: none) and itself; and each text's first word."""
     found = words(data, starts)
     h = found.hashes
     before = np.concatenate([np.zeros(min(len(h), 1), np.uint64), h[:-1]])
-    after_word = np.ones(len(h), bool)
-    after_word[found.first[:-1][np.diff(found.first) > 0]] = False
+    before[found.first[:-1][np.diff(found.first) > 0]] = 0
     pair = (before * np.uint64(0xD6E8FEB86659FD93) + h) * np.uint64(0x9FB21C651E98DF25)
-    return (h >> np.uint64(64 - WORD_BITS)).astype(np.int64), (pair >> np.uint64(64 - PAIR_BITS)).astype(np.int64), after_word, found.first
+    return pair, before, h, found.first
 
 
-def count_words(docs: DataFrame) -> np.ndarray:
-    """Counts of all words and word pairs of all documents, for everything and for the rows marked `target`.
+def _summed(parts: list[np.ndarray]) -> np.ndarray:
+    """Rows of pair, before, word, n and n_target, one for each pair."""
+    rows = np.concatenate(parts, axis=1)
+    rows = rows[:, np.argsort(rows[0])]
+    first = np.flatnonzero(np.append(True, rows[0, 1:] != rows[0, :-1])[:rows.shape[1]])
+    return np.vstack([rows[:3, first], np.add.reduceat(rows[3:], first, axis=1)]) if len(first) else rows
 
-    Each task adds up its texts in tables of a fixed size and passes them on in
-    ranges, which are summed over all tasks. Returns two rows, one for each
-    model, of the words' and then the pairs' slots.
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """pair, before, word, n and n_target: how often each pair stands in all rows and in those marked `target`.
+
+    Each task adds up its own texts first. A text's first word ends a pair with
+    no word before it, so a word's count is the sum over the pairs it ends.
     """
-    size = (1 << WORD_BITS) + (1 << PAIR_BITS)
-    step = size // RANGES
+    names = ["pair", "before", "word", "n", "n_target"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((2, size), np.int32)
+        held: list[np.ndarray] = []
         for batch in batches:
             data, starts = text_bytes(batch.column(0))
-            marked = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            marked = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
             for a, b in blocks(starts):
-                word, pair, after_word, first = _slots(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a])
+                *own, first = _pairs(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a])
                 target = np.repeat(marked[a:b], np.diff(first))
-                for table, own in ((tables[0], slice(None)), (tables[1], target)):
-                    np.add.at(table, word[own], 1)
-                    np.add.at(table, (1 << WORD_BITS) + pair[own][after_word[own]], 1)
-        for model in range(2):
-            for part in range(RANGES):
-                own = tables[model, part * step:(part + 1) * step]
-                if own.any():
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([model * RANGES + part]), pa.array([own.tobytes()], pa.binary())], ["part", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = np.frombuffer(counts.as_buffer(), np.int32)
-                sums[part] = sums[part] + own if part in sums else own.astype(np.int64)
-        for part, own in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([own.tobytes()], pa.binary())], ["part", "counts"])
+                held.append(_summed([np.vstack([*(x.view(np.int64) for x in own), np.ones(len(target), np.int64), target])]))
+                if sum(x.shape[1] for x in held) > HELD:
+                    held = [_summed(held)]
+                    if held[0].shape[1] > HELD // 2:
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held.pop()], names)
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _summed(held)], names)
 
-    parts = docs.select("text", "target").mapInArrow(count, "part long, counts binary").repartition(RANGES, "part").mapInArrow(
-        add, "part long, counts binary")
-    total = np.zeros((2 * RANGES, step), np.float32)
-    for row in parts.toLocalIterator():
-        total[row[0]] = np.frombuffer(row[1], np.int64)
-    return total.reshape(2, size)
+    parts = docs.select("text", "target").mapInArrow(count, ", ".join(f"{x} long" for x in names))
+    return parts.groupBy("pair").agg(
+        F.first("before").alias("before"), F.first("word").alias("word"), F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
 
 
-def losses(counts: np.ndarray, word: np.ndarray, pair: np.ndarray, before: np.ndarray, after_word: np.ndarray) -> np.ndarray:
-    """The loss of each word under one model: pairs weighed with single words, and these with an even spread."""
-    single = (counts[word] + 0.5) / (counts[:1 << WORD_BITS].sum() + 0.5 * (1 << WORD_BITS))
-    seen = np.where(after_word, counts[before], 0)
-    trust = seen / (seen + 5.0)
-    joint = np.where(after_word, counts[(1 << WORD_BITS) + pair], 0)
-    return -np.log(trust * np.minimum(joint / np.maximum(seen, 1), 1) + (1 - trust) * single)
+def pair_losses(pairs: DataFrame) -> DataFrame:
+    """pair, corpus_loss and target_loss: pairs weighed with single words, and these with an even spread."""
+    singles = pairs.groupBy("word").agg(F.sum("n").alias("w_n"), F.sum("n_target").alias("w_n_target"))
+    totals = singles.agg(F.count("*").alias("different"), F.sum("w_n").alias("all_n"), F.sum("w_n_target").alias("all_n_target"))
+    ahead = singles.select(F.col("word").alias("before"), F.col("w_n").alias("b_n"), F.col("w_n_target").alias("b_n_target"))
+
+    def loss(n: str) -> Column:
+        single = (F.col(f"w_{n}") + 0.5) / (F.col(f"all_{n}") + 0.5 * F.col("different"))
+        seen = F.coalesce(f"b_{n}", F.lit(0))
+        trust = seen / (seen + 5.0)
+        return -F.log(trust * F.least(F.col(n) / F.greatest(seen, F.lit(1)), F.lit(1.0)) + (1 - trust) * single)
+
+    return pairs.join(singles, "word").join(ahead, "before", "left").crossJoin(F.broadcast(totals)).select(
+        "pair", loss("n").alias("corpus_loss"), loss("n_target").alias("target_loss"))
 
 
 def cross_entropy_differences(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -95,26 +94,37 @@ def cross_entropy_differences(docs: DataFrame, target_ids: DataFrame) -> DataFra
     doc_id, n_words, target_loss, corpus_loss (means for a word) and score,
     their difference. Texts without a word, null ones included, have null losses.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     wanted = target_ids.select(F.col("doc_id").alias("_target")).distinct()
     marked = docs.join(wanted, docs["doc_id"] == wanted["_target"], "left").select("text", F.col("_target").isNotNull().alias("target"))
-    counts = docs.sparkSession.sparkContext.broadcast(count_words(marked))
+    path = fresh_path(spark, "word-pairs")
+    count_pairs(marked).write.parquet(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, starts = text_bytes(batch.column(1))
+            data, starts = text_bytes(batch.column(2))
             for a, b in blocks(starts):
-                word, pair, after_word, first = _slots(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a])
-                before = np.concatenate([word[:1], word[:-1]])
-                n = np.diff(first)
-                means = [sum_by_text(losses(c, word, pair, before, after_word), first) / np.maximum(n, 1) for c in counts.value]
-                none = n == 0
+                pair, _, _, first = _pairs(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a])
+                text = np.repeat(np.arange(a, b), np.diff(first))
+                order = np.lexsort((pair, text))
+                pair, text = pair[order], text[order]
+                new = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (text[1:] != text[:-1]))[:len(pair)])
+                n = np.diff(np.append(new, len(pair)))
+                # A text without a word has one row that counts nothing, under keys that spread.
+                none = a + np.flatnonzero(np.diff(first) == 0)
+                at = pa.array(np.concatenate([text[new], none]))
+                keys = np.concatenate([pair[new], none.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(n), pa.array(means[1], mask=none), pa.array(means[0], mask=none),
-                     pa.array(means[1] - means[0], mask=none)], ["doc_id", "n_words", "target_loss", "corpus_loss", "score"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_words long, target_loss double, corpus_loss double, score double")
+                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(keys.view(np.int64)),
+                     pa.array(np.concatenate([n, np.zeros(len(none), np.int64)]))], ["_row", "doc_id", "pair", "n"])
+
+    own = docs.select(F.monotonically_increasing_id().alias("_row"), F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        run, "_row long, doc_id long, pair long, n long")
+    sums = own.join(pair_losses(spark.read.parquet(path)), "pair", "left").groupBy("_row", "doc_id").agg(
+        F.sum("n").alias("n_words"), *[F.sum(F.col("n") * F.col(x)).alias(x) for x in ("target_loss", "corpus_loss")])
+    means = [F.when(F.col("n_words") > 0, F.col(x) / F.col("n_words")).alias(x) for x in ("target_loss", "corpus_loss")]
+    return sums.select("doc_id", "n_words", *means).withColumn("score", F.col("target_loss") - F.col("corpus_loss"))
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
