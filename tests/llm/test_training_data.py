@@ -182,6 +182,17 @@ def test_resharding_levels_sizes(spark, docs, texts, nothing, tmp_path):
     assert resharding.reshard(nothing, F.lit(0), 4).count() == 0
 
 
+def test_resharding_writes_repeated_rows_once(spark):
+    rows = [(i % 2 or None, "same text") for i in range(40)] + [(i, f"text {i}") for i in range(50, 60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = resharding.apply_reshard(table, F.lit(0), 3).toPandas()
+    assert found["size"].sum() == sum(len(t) + 8 for _, t in rows)
+    assert Counter(found["text_crc32"]) == Counter(zlib.crc32(t.encode()) for _, t in rows)
+    assert found["shard"].nunique() == 3
+    for _, shard in found.groupby("shard"):
+        assert sorted(shard["slot"]) == list(range(len(shard)))
+
+
 def test_mixture_meets_its_targets(docs, nothing):
     rows = mixing.mixture(docs, {"source": {"s0": 0.5, "s1": 0.3, "": 0.2}}).toPandas()
     weighed = (rows["weight"] * rows["n_tokens"]).groupby(rows["source"]).sum()

@@ -107,6 +107,12 @@ def _level(rows: DataFrame, rank: Column, shards: int) -> DataFrame:
         "_rank_of", "before", "_old", "_cuts")
 
 
+def _measures() -> list[Column]:
+    """Size and checksum of a row's text."""
+    return [(F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+            F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long").alias("text_crc32")]
+
+
 def reshard(docs: DataFrame, old_shard: Column, shards: int = 24) -> DataFrame:
     """A new shard for every row of `docs`, with sizes near equal and the fewest bytes moved.
 
@@ -119,9 +125,7 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 24) -> DataFrame:
     """
     spark = docs.sparkSession
     narrow = docs.select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
-        F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long").alias("text_crc32"),
-        old_shard.cast("int").alias("old_shard")).withColumn("shard", F.col("old_shard"))
+        "doc_id", *_measures(), old_shard.cast("int").alias("old_shard")).withColumn("shard", F.col("old_shard"))
 
     def kept(df: DataFrame) -> DataFrame:
         path = fresh_path(spark, "shards")
@@ -141,17 +145,48 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 24) -> DataFrame:
 def rewrite_shards(docs: DataFrame, plan: DataFrame, folder: str) -> list[int]:
     """Write the shards that gained or lost rows under `folder`, as shard=N; returns their numbers.
 
-    Shards that keep all their rows are not read or written.
+    Each row is written once, with its slot and old_shard, also where rows have
+    equal doc_id and text: these take the places that the plan has for them in
+    turn. Rows of shards that stay as they are aren't written. `plan` is read
+    several times and must be stored or cached.
     """
     moved = plan.filter("shard <> old_shard")
     changed = sorted({r[0] for r in moved.select(F.explode(F.array("shard", "old_shard"))).distinct().collect()})
-    wanted = plan.filter(F.col("shard").isin(changed)).select(F.col("doc_id").alias("_id"), F.col("text_crc32").alias("_crc"), "shard").distinct()
-    crc = F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0))
-    (docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_id"]) & (crc == wanted["_crc"])).drop("_id", "_crc")
-     .repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(16))).write.partitionBy("shard").parquet(folder))
+    key = ["_id", "_none", "_crc"]
+
+    def keyed(rows: DataFrame, crc: Column) -> DataFrame:
+        return rows.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "_none": F.col("doc_id").isNull(), "_crc": crc})
+
+    places = keyed(plan.filter(F.col("shard").isin(changed)), F.col("text_crc32")).groupBy(*key).agg(
+        F.sort_array(F.collect_list(F.struct("shard", "slot", "old_shard"))).alias("_places"))
+    turn = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    rows = keyed(docs, F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long")).join(places, key)
+    placed = rows.withColumn("_place", F.get("_places", turn - 1)).filter("_place is not null")
+    (placed.select(*docs.columns, "_place.*").repartition("shard", F.pmod("slot", F.lit(16)))
+     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder, compression="zstd"))
     return changed
 
 
+def apply_reshard(docs: DataFrame, old_shard: Column, shards: int = 24) -> DataFrame:
+    """Plan new shards for `docs`, write those that change, and describe the layout that results.
+
+    Returns the columns of `reshard`; size, text_crc32 and slot of rows in
+    rewritten shards are read from the files written.
+    """
+    spark = docs.sparkSession
+    path = fresh_path(spark, "plan")
+    reshard(docs, old_shard, shards).write.parquet(path)
+    plan = spark.read.parquet(path)
+    folder = fresh_path(spark, "layout")
+    changed = rewrite_shards(docs, plan, folder)
+    if not changed:
+        return plan
+    written = spark.read.parquet(folder).select(
+        "doc_id", *_measures(), F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"), "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+    return plan.filter(~F.col("shard").isin(changed)).unionByName(written)
+
+
 def reshard_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents in 24 even shards, from a layout that keeps each source in one of 16."""
-    return reshard(spark.read.parquet(table_path(root, "documents")), F.pmod(F.xxhash64("source"), F.lit(16)))
+    """All documents moved to 24 even shards, from a layout that keeps each source in one of 16."""
+    return apply_reshard(spark.read.parquet(table_path(root, "documents")), F.pmod(F.xxhash64("source"), F.lit(16)))
