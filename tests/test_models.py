@@ -6,6 +6,7 @@ from wanping import constants as K
 from wanping.operators import boosting as B
 from wanping.operators import models as M
 from wanping.plans import serving as SV
+from wanping.session import fresh_path
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +66,20 @@ def test_store_round_trip_and_udf_agree(spark, synthetic, tmp_path):
     assert np.allclose(np.stack(scored["p"].to_numpy())[:, 0], back.predict(X)[:, 0])
 
 
+def test_more_than_256_categories_stay_apart(spark):
+    df = spark.range(6000).select("id", (F.col("id") % 300).alias("cat")).withColumn(
+        "label", F.when(F.col("cat").isin(270, 280, 290), 2.0).otherwise(1.0))
+    binning = B.fit_binning(df, ["cat"], [True])
+    blocks = B.blocks_from_dataframe(df.withColumn("_tr0", F.lit(1)), ["cat"], "label", ["_tr0"], [], binning, 2)
+    spec = B.TrainSpec(alphas=[0.5], rounds=10, learning_rate=0.5, depth=1, max_leaves=2)
+    ens, _ = B.train_ensemble(spark, blocks, spec, binning, np.array([1.5]))
+    path = fresh_path(spark, "categories")
+    M.save_ensemble(spark, ens, path)
+    for model in (ens, M.load_ensemble(spark, path)):
+        low, high = model.predict(np.array([[271.0], [280.0]]))[:, 0]
+        assert low < 1.1 and high > 1.9
+
+
 def test_early_stopping_reports_best_rounds(spark, synthetic):
     names, cats = ["area", "age", "cat"], [False, False, True]
     binning = B.fit_binning(synthetic, names, cats)
@@ -80,7 +95,7 @@ def _constant_ensemble(values):
     m = len(values)
     return B.Ensemble(list(K.FEATURES), [f in K.CATEGORICAL_FEATURES for f in K.FEATURES], 1,
                       np.log1p(np.asarray(values, dtype=float)), np.zeros((m, 0, 1), dtype=np.int32),
-                      np.zeros((m, 0, 1)), np.zeros((m, 0, 1, B.MAX_CATEGORIES), dtype=bool), np.zeros((m, 0, 2)))
+                      np.zeros((m, 0, 1)), np.zeros((m, 0, 1, 1), dtype=bool), np.zeros((m, 0, 2)))
 
 
 def test_bargain_blend_golden(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wanping import constants as K
-from wanping.operators.boosting import MAX_CATEGORIES, Ensemble
+from wanping.operators.boosting import Ensemble
 
 
 def features_array(cols=K.FEATURES) -> Column:
@@ -62,7 +62,7 @@ def save_ensemble(spark: SparkSession, ens: Ensemble, path: str) -> None:
     """Node and leaf tables as Parquet plus a metadata row; small by design."""
     M, R, I = ens.feature.shape
     m_idx, r_idx, n_idx = np.meshgrid(np.arange(M), np.arange(R), np.arange(I), indexing="ij")
-    cats = [np.nonzero(row)[0].tolist() for row in ens.cat_left.reshape(-1, MAX_CATEGORIES)]
+    cats = [np.nonzero(row)[0].tolist() for row in ens.cat_left.reshape(-1, ens.cat_left.shape[-1])]
     nodes = pd.DataFrame({
         "model": m_idx.ravel().astype("int32"), "round": r_idx.ravel().astype("int32"),
         "node": n_idx.ravel().astype("int32"), "feature": ens.feature.ravel().astype("int32"),
@@ -87,9 +87,10 @@ def load_ensemble(spark: SparkSession, path: str) -> Ensemble:
     I, L = 2 ** D - 1, 2 ** D
     feature = np.full((M, R, I), -1, dtype=np.int32)
     threshold = np.zeros((M, R, I))
-    cat_left = np.zeros((M, R, I, MAX_CATEGORIES), dtype=bool)
     leaf = np.zeros((M, R, L))
     nodes = spark.read.parquet(f"{path}/nodes").toPandas()
+    categories = 1 + max((int(max(codes)) for codes in nodes["left_codes"] if codes is not None and len(codes)), default=0)
+    cat_left = np.zeros((M, R, I, categories), dtype=bool)
     feature[nodes["model"], nodes["round"], nodes["node"]] = nodes["feature"]
     threshold[nodes["model"], nodes["round"], nodes["node"]] = nodes["threshold"]
     for m, r, n, codes in zip(nodes["model"], nodes["round"], nodes["node"], nodes["left_codes"]):
