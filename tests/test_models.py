@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from wanping import constants as K
 from wanping.operators import boosting as B
 from wanping.operators import models as M
+from wanping.plans import models as PM
 from wanping.plans import serving as SV
 from wanping.session import fresh_path
 
@@ -80,6 +81,20 @@ def test_more_than_256_categories_stay_apart(spark):
         assert low < 1.1 and high > 1.9
 
 
+def test_models_are_trained_in_full_by_default(spark, small, monkeypatch):
+    asked = []
+
+    def train(spark, blocks, spec, binning, init):
+        asked.append((spec.rounds, spec.learning_rate, spec.max_leaves, spec.patience))
+        raise InterruptedError
+
+    monkeypatch.setattr(B, "train_ensemble", train)
+    for query in (PM.train_quantile_models, PM.select_boosting_rounds):
+        with pytest.raises(InterruptedError):
+            query(spark, small)
+    assert asked == [(1000, 0.05, 31, None), (500, 0.05, 31, 50)]
+
+
 def test_early_stopping_reports_best_rounds(spark, synthetic):
     names, cats = ["area", "age", "cat"], [False, False, True]
     binning = B.fit_binning(synthetic, names, cats)

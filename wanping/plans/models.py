@@ -35,14 +35,10 @@ from wanping.sources.tables import current_version, replace_table
 
 DATASETS = ("sale", "listing")
 
-# Parameters of a full training run: 1000 rounds at rate 0.05,
-# about 31 leaves per tree.
+# What models are trained with unless a caller asks for less: 1000 rounds at
+# rate 0.05, about 31 leaves per tree. Each round costs depth + 1 distributed passes.
 FULL_PARAMS = {"rounds": 1000, "learning_rate": 0.05, "depth": 5, "max_leaves": 31, "min_child": 20}
 
-# Parameters the registered jobs train with. Each round costs depth + 1
-# distributed passes, so these use fewer, shallower trees at a higher rate.
-SERVING_PARAMS = {"rounds": 40, "learning_rate": 0.25, "depth": 4, "max_leaves": 16, "min_child": 20}
-
 
 def _sale_rows(sales: DataFrame) -> DataFrame:
     """Rows passing the sale-table rules, with the training-only columns."""
@@ -200,7 +196,7 @@ def fit_models(spark: SparkSession, table: DataFrame, params: dict) -> tuple[Bt.
 
 def trained_models(spark: SparkSession, root: str, params: dict | None = None) -> Bt.Ensemble:
     """The six models for the inputs under `root`, from the store or trained now."""
-    params = dict(params or SERVING_PARAMS)
+    params = dict(params or FULL_PARAMS)
     key = _input_key(spark, root, params)
     path = work_path(spark, "models", key)
     stored = current_version(spark, path)
@@ -307,8 +303,8 @@ def load_category_dictionaries(spark: SparkSession, root: str, path: str | None
         F.when(F.col("by_code"), F.col("value")).otherwise(F.col("key")).alias("name"))
 
 
-def select_boosting_rounds(spark: SparkSession, root: str, max_rounds: int = 40, patience: int = 10,
-                           learning_rate: float = 0.25, max_leaves: int = 31, depth: int = 5) -> DataFrame:
+def select_boosting_rounds(spark: SparkSession, root: str, max_rounds: int = 500, patience: int = 50,
+                           learning_rate: float = 0.05, max_leaves: int = 31, depth: int = 5) -> DataFrame:
     """Choose the number of rounds by five expanding time-ordered folds of the sale P50 model."""
     table = build_training_table(spark, root).where(F.col("dataset") == "sale")
     positioned = S.global_positions(table, ["transaction_month", "row_id"])
