@@ -1,3 +1,5 @@
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -23,103 +25,137 @@ def synthetic(spark):
     return spark.createDataFrame(rows, "id long, area double, age double, cat int, label double")
 
 
-def _fit(spark, df, alphas, rounds=25):
-    names, cats = ["area", "age", "cat"], [False, False, True]
-    binning = B.fit_binning(df, names, cats)
-    t = df
-    for i in range(len(alphas)):
-        t = t.withColumn(f"_tr{i}", F.lit(1))
-    init = np.quantile(np.array([r[0] for r in df.select("label").collect()]), alphas)
-    blocks = B.blocks_from_dataframe(t, names, "label", [f"_tr{i}" for i in range(len(alphas))], [], binning, 4)
-    spec = B.TrainSpec(alphas=list(alphas), rounds=rounds, learning_rate=0.3, depth=3, max_leaves=8, min_child=20,
-                       checkpoint_every=5)
-    ens, log = B.train_ensemble(spark, blocks, spec, binning, init)
-    return B.to_raw_thresholds(ens, binning), log
+NAMES, CATEGORICAL = ["area", "age", "cat"], [False, False, True]
+
 
+def _fit(spark, df, alphas, rounds=25, block_rows=B.BLOCK_ROWS):
+    binning = B.fit_binning(df, NAMES, CATEGORICAL)
+    blocks = B.row_blocks(df.withColumn("used", F.lit(True)), binning, "label", "id", ["used"] * len(alphas), [], block_rows)
+    return B.train(spark, blocks, binning, alphas, B.Settings(rounds, 0.3, depth=3, max_leaves=8))
 
-def test_quantile_models_beat_constants_and_cover(spark, synthetic):
+
+@pytest.mark.parametrize("block_rows", [B.BLOCK_ROWS, 700])
+def test_quantile_models_beat_constants_and_cover(spark, synthetic, block_rows):
     alphas = [0.1, 0.5, 0.9]
-    ens, log = _fit(spark, synthetic, alphas)
-    assert log["rounds"] == 25
+    models = _fit(spark, synthetic, alphas, block_rows=block_rows)
     pdf = synthetic.toPandas()
-    X = pdf[["area", "age", "cat"]].to_numpy()
     y = pdf["label"].to_numpy()
-    pred = ens.predict(X)
-    for k, a in enumerate(alphas):
-        res = y - pred[:, k]
+    for a, model in zip(alphas, models):
+        assert len(model.trees) == 25
+        res = y - model.predict(pdf[NAMES].to_numpy())
         loss = np.mean(np.where(res >= 0, a * res, (a - 1) * res))
-        c = np.quantile(y, a)
-        base = np.mean(np.where(y - c >= 0, a * (y - c), (a - 1) * (y - c)))
-        assert loss < base
-        assert abs(np.mean(y <= pred[:, k]) - a) < 0.05
-
-
-def test_store_round_trip_and_udf_agree(spark, synthetic, tmp_path):
-    ens, _ = _fit(spark, synthetic, [0.5], rounds=8)
-    path = str(tmp_path / "model")
-    M.save_ensemble(spark, ens, path)
-    back = M.load_ensemble(spark, path)
+        off = y - np.quantile(y, a)
+        assert loss < np.mean(np.where(off >= 0, a * off, (a - 1) * off))
+        assert abs(np.mean(res <= 0) - a) < 0.05
+
+
+def test_a_tree_splits_like_a_search_over_all_splits():
+    rng = np.random.default_rng(3)
+    X = np.column_stack([rng.integers(0, 6, 400), rng.integers(0, 5, 400)]).astype(float)
+    below = ((X[:, 0] <= 2) ^ (rng.random(400) < 0.2)).astype(np.int64)
+    binning = B.Binning(["n", "c"], [False, True], [[0.0, 1.0, 2.0, 3.0, 4.0], []], [0, 5])
+    bins = binning.bins(X)
+    masks, splits, leaf = B.grow_tree(bins, below, 0.5, binning, B.Settings(depth=1, max_leaves=2))
+    g = below - 0.5
+
+    def gain(left):
+        return g[left].sum() ** 2 / left.sum() + g[~left].sum() ** 2 / (~left).sum()
+
+    sides = [X[:, 0] <= k for k in range(5)] + [np.isin(X[:, 1], c) for r in range(1, 5)
+                                                for c in itertools.combinations(range(5), r)]
+    best = max((s for s in sides if min(s.sum(), (~s).sum()) >= 20), key=gain)
+    assert gain(leaf == 0) == pytest.approx(gain(best)) and splits == [0]
+    assert np.array_equal(B.Tree(masks, np.zeros(2), splits).leaves(bins), leaf)
+
+
+def test_group_quantiles_equal_numpy():
+    rng = np.random.default_rng(5)
+    group, values = rng.choice([0, 2, 3], 200), rng.normal(0, 3, 200)
+    found, sizes = B.group_quantiles(group, values, 0.3, 5)
+    for k in range(5):
+        own = values[group == k]
+        assert sizes[k] == len(own)
+        assert found[k] == pytest.approx(np.quantile(own, 0.3) if len(own) else 0.0)
+
+
+def test_store_round_trip_and_udf_agree(spark, synthetic):
+    model = _fit(spark, synthetic, [0.5], rounds=8)[0]
+    path = fresh_path(spark, "model")
+    M.save_model(spark, model, path)
+    back = M.load_model(spark, path)
     pdf = synthetic.toPandas()
-    X = pdf[["area", "age", "cat"]].to_numpy()
-    assert np.array_equal(ens.predict(X), back.predict(X))
-    udf = M.predictor(back)(F.array("area", F.col("age"), F.col("cat").cast("double")))
+    X = pdf[NAMES].to_numpy()
+    assert np.array_equal(model.predict(X), back.predict(X))
+    udf = M.predictor([back])(F.array("area", F.col("age"), F.col("cat").cast("double")))
     scored = synthetic.select("id", udf.alias("p")).toPandas().sort_values("id")
-    assert np.allclose(np.stack(scored["p"].to_numpy())[:, 0], back.predict(X)[:, 0])
+    assert np.allclose(np.stack(scored["p"].to_numpy())[:, 0], back.predict(X))
 
 
 def test_more_than_256_categories_stay_apart(spark):
     df = spark.range(6000).select("id", (F.col("id") % 300).alias("cat")).withColumn(
-        "label", F.when(F.col("cat").isin(270, 280, 290), 2.0).otherwise(1.0))
+        "label", F.when(F.col("cat").isin(270, 280, 290), 2.0).otherwise(1.0)).withColumn("used", F.lit(True))
     binning = B.fit_binning(df, ["cat"], [True])
-    blocks = B.blocks_from_dataframe(df.withColumn("_tr0", F.lit(1)), ["cat"], "label", ["_tr0"], [], binning, 2)
-    spec = B.TrainSpec(alphas=[0.5], rounds=10, learning_rate=0.5, depth=1, max_leaves=2)
-    ens, _ = B.train_ensemble(spark, blocks, spec, binning, np.array([1.5]))
+    blocks = B.row_blocks(df, binning, "label", "id", ["used"], [])
+    trained = B.train(spark, blocks, binning, [0.5], B.Settings(10, 0.5, depth=1, max_leaves=2))[0]
     path = fresh_path(spark, "categories")
-    M.save_ensemble(spark, ens, path)
-    for model in (ens, M.load_ensemble(spark, path)):
-        low, high = model.predict(np.array([[271.0], [280.0]]))[:, 0]
-        assert low < 1.1 and high > 1.9
+    M.save_model(spark, trained, path)
+    for model in (trained, M.load_model(spark, path)):
+        low, high, unseen = model.predict(np.array([[271.0], [280.0], [5000.0]]))
+        assert low < 1.1 and high > 1.9 and unseen in (low, high)
 
 
 def test_models_are_trained_in_full_by_default(spark, small, monkeypatch):
     asked = []
 
-    def train(spark, blocks, spec, binning, init):
-        asked.append((spec.rounds, spec.learning_rate, spec.max_leaves, spec.patience))
+    def train(spark, blocks, binning, alphas, settings):
+        asked.append((settings.rounds, settings.learning_rate, settings.max_leaves, settings.patience))
         raise InterruptedError
 
-    monkeypatch.setattr(B, "train_ensemble", train)
+    monkeypatch.setattr(B, "train", train)
     for query in (PM.train_quantile_models, PM.select_boosting_rounds):
         with pytest.raises(InterruptedError):
             query(spark, small)
-    assert asked == [(1000, 0.05, 31, None), (500, 0.05, 31, 50)]
+    assert set(asked) == {(1000, 0.05, 31, None), (500, 0.05, 31, 50)}
+
+
+def test_early_stopping_finds_the_round_of_lowest_validation_loss(spark, synthetic):
+    binning = B.fit_binning(synthetic, NAMES, CATEGORICAL)
+    t = synthetic.withColumn("older", F.col("id") < 2000).withColumn("newer", F.col("id") >= 2000)
+    blocks = B.row_blocks(t, binning, "label", "id", ["older"], ["newer"], 900)
+    pdf = synthetic.where("id >= 2000").toPandas()
+    for rounds, patience in ((30, 3), (12, 50)):
+        model = B.train(spark, blocks, binning, [0.5], B.Settings(rounds, 0.5, 3, 8, patience=patience))[0]
+        losses = model.log["losses"]
+        for n in (1, len(losses)):
+            model_then = B.Model(binning, model.start, model.trees[:n])
+            assert losses[n - 1] == pytest.approx(np.abs(pdf["label"] - model_then.predict(pdf[NAMES].to_numpy())).mean() / 2)
+        best = model.log["best_round"]
+        assert losses[best - 1] == min(losses)
+        assert len(losses) in (rounds, best + patience)
 
 
-def test_early_stopping_reports_best_rounds(spark, synthetic):
-    names, cats = ["area", "age", "cat"], [False, False, True]
-    binning = B.fit_binning(synthetic, names, cats)
-    t = synthetic.withColumn("_tr0", (F.col("id") < 2000).cast("int")).withColumn(
-        "_va0", (F.col("id") >= 2000).cast("int"))
-    blocks = B.blocks_from_dataframe(t, names, "label", ["_tr0"], ["_va0"], binning, 4)
-    spec = B.TrainSpec(alphas=[0.5], rounds=30, learning_rate=0.5, depth=3, max_leaves=8, patience=3)
-    _, log = B.train_ensemble(spark, blocks, spec, binning, np.array([4.5]))
-    assert 0 < log["best_round"][0] <= log["rounds"] <= 30
+def test_backtest_weighs_districts(spark, small):
+    rows = PM.backtest_valuations(spark, small, params=PM.FULL_PARAMS | {"rounds": 20}).collect()
+    total = next(r for r in rows if r["district"] is None)
+    parts = [r for r in rows if r["district"] is not None]
+    assert len(parts) > 1 and total["n_rows"] == sum(r["n_rows"] for r in parts)
+    assert {r["train_rows"] for r in rows} == {total["train_rows"]} and total["train_rows"] > total["n_rows"]
+    for name in ("mape", "coverage"):
+        assert total[name] == pytest.approx(sum(r[name] * r["n_rows"] for r in parts) / total["n_rows"])
 
 
-def _constant_ensemble(values):
-    m = len(values)
-    return B.Ensemble(list(K.FEATURES), [f in K.CATEGORICAL_FEATURES for f in K.FEATURES], 1,
-                      np.log1p(np.asarray(values, dtype=float)), np.zeros((m, 0, 1), dtype=np.int32),
-                      np.zeros((m, 0, 1)), np.zeros((m, 0, 1, 1), dtype=bool), np.zeros((m, 0, 2)))
+def _constant_models(values):
+    binning = B.Binning(list(K.FEATURES), [False] * len(K.FEATURES), [[]] * len(K.FEATURES), [0] * len(K.FEATURES))
+    return [B.Model(binning, float(np.log1p(v)), []) for v in values]
 
 
 def test_bargain_blend_golden(spark):
     cases = [(1800.0, "穩定", 10.0), (2100.0, "中偏熱", 0.0)]
     for sale_p50, heat, bargain in cases:
-        ens = _constant_ensemble([sale_p50 * 0.9, sale_p50, sale_p50 * 1.1, 1800.0, 2000.0, 2400.0])
+        models = _constant_models([sale_p50 * 0.9, sale_p50, sale_p50 * 1.1, 1800.0, 2000.0, 2400.0])
         checked = spark.createDataFrame([(1, True)], "request_id long, valid boolean")
         feats = spark.createDataFrame([(1, 1.0, [0.0] * 19)], "request_id long, building_area double, features array<double>")
-        r = SV.value_requests(checked, feats, ens).first()
+        r = SV.value_requests(checked, feats, models).first()
         assert abs(r["ask"] - 2000.0) < 1e-6 and r["heat"] == heat and r["bargain_pct"] == bargain
 
 

@@ -7,12 +7,14 @@ import json
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wanping import constants as K
-from wanping.operators.boosting import Ensemble
+from wanping.operators.boosting import Binning, Model, Tree
+from wanping.session import ship_package
 
 
 def features_array(cols=K.FEATURES) -> Column:
@@ -33,73 +35,46 @@ def type_flag_columns(house_type: Column) -> list[Column]:
     return [F.coalesce((house_type == F.lit(w)).cast("int"), F.lit(0)).alias(c) for c, w in K.HOUSE_TYPES]
 
 
-def predictor(ens: Ensemble, models=None):
-    """A vectorised Pandas UDF: features array -> array of raw predictions.
+def predictor(models: list[Model]):
+    """A vectorised Pandas UDF: features array -> array with the prediction of each model.
 
-    The ensemble is shipped once per task with the function; its size is
-    fixed by rounds, depth and model count, not by the data.
+    The models are shipped with the function; their size follows their rounds and bins, not the rows.
     """
-    chosen = list(range(len(ens.init))) if models is None else list(models)
     spark = SparkSession.getActiveSession()
     if spark is not None:
-        from wanping.session import ship_package
-
         ship_package(spark)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def predict(features: pd.Series) -> pd.Series:
         if len(features) == 0:
             return pd.Series([], dtype=object)
-        X = np.stack([np.asarray(f, dtype=np.float64) if f is not None else np.full(len(ens.names), np.nan)
+        X = np.stack([np.asarray(f, dtype=np.float64) if f is not None else np.full(len(K.FEATURES), np.nan)
                       for f in features])
-        out = ens.predict(X, chosen)
-        return pd.Series(list(out))
+        return pd.Series(list(np.column_stack([m.predict(X) for m in models])))
 
     return predict
 
 
-def save_ensemble(spark: SparkSession, ens: Ensemble, path: str) -> None:
-    """Node and leaf tables as Parquet plus a metadata row; small by design."""
-    M, R, I = ens.feature.shape
-    m_idx, r_idx, n_idx = np.meshgrid(np.arange(M), np.arange(R), np.arange(I), indexing="ij")
-    cats = [np.nonzero(row)[0].tolist() for row in ens.cat_left.reshape(-1, ens.cat_left.shape[-1])]
-    nodes = pd.DataFrame({
-        "model": m_idx.ravel().astype("int32"), "round": r_idx.ravel().astype("int32"),
-        "node": n_idx.ravel().astype("int32"), "feature": ens.feature.ravel().astype("int32"),
-        "threshold": ens.threshold.ravel().astype("float64"), "left_codes": cats,
-    })
-    L = ens.leaf.shape[2]
-    lm, lr, ln = np.meshgrid(np.arange(M), np.arange(R), np.arange(L), indexing="ij")
-    leaves = pd.DataFrame({"model": lm.ravel().astype("int32"), "round": lr.ravel().astype("int32"),
-                           "leaf": ln.ravel().astype("int32"), "value": ens.leaf.ravel().astype("float64")})
-    meta = {"names": ens.names, "categorical": ens.categorical, "depth": ens.depth, "init": ens.init.tolist(),
-            "models": M, "rounds": R, "meta": ens.meta}
-    spark.createDataFrame(nodes, "model int, round int, node int, feature int, threshold double, left_codes array<bigint>"
-                          ).coalesce(1).write.mode("errorifexists").parquet(f"{path}/nodes")
-    spark.createDataFrame(leaves).coalesce(1).write.mode("errorifexists").parquet(f"{path}/leaves")
-    spark.createDataFrame([(json.dumps(meta, ensure_ascii=False),)], "meta string").coalesce(1).write.mode(
-        "errorifexists").text(f"{path}/meta")
-
-
-def load_ensemble(spark: SparkSession, path: str) -> Ensemble:
+def save_model(spark: SparkSession, model: Model, path: str) -> None:
+    """A Parquet table with one row per tree, and the bins and start value as JSON beside it."""
+    trees = pa.table({
+        "round": pa.array(range(len(model.trees)), pa.int32()),
+        "masks": pa.array([t.masks.view(np.int32) for t in model.trees], pa.list_(pa.int32())),
+        "leaf_values": pa.array([t.values for t in model.trees], pa.list_(pa.float64())),
+        "splits": pa.array([t.splits for t in model.trees], pa.list_(pa.int32()))})
+    spark.createDataFrame(trees).coalesce(1).write.parquet(f"{path}/trees")
+    bins = model.binning
+    meta = {"names": bins.names, "categorical": bins.categorical, "edges": bins.edges, "categories": bins.categories,
+            "start": model.start}
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(f"{path}/meta")
+
+
+def load_model(spark: SparkSession, path: str) -> Model:
     meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-    M, R, D = meta["models"], meta["rounds"], meta["depth"]
-    I, L = 2 ** D - 1, 2 ** D
-    feature = np.full((M, R, I), -1, dtype=np.int32)
-    threshold = np.zeros((M, R, I))
-    leaf = np.zeros((M, R, L))
-    nodes = spark.read.parquet(f"{path}/nodes").toPandas()
-    categories = 1 + max((int(max(codes)) for codes in nodes["left_codes"] if codes is not None and len(codes)), default=0)
-    cat_left = np.zeros((M, R, I, categories), dtype=bool)
-    feature[nodes["model"], nodes["round"], nodes["node"]] = nodes["feature"]
-    threshold[nodes["model"], nodes["round"], nodes["node"]] = nodes["threshold"]
-    for m, r, n, codes in zip(nodes["model"], nodes["round"], nodes["node"], nodes["left_codes"]):
-        if codes is not None and len(codes):
-            cat_left[m, r, n, np.asarray(codes, dtype=np.int64)] = True
-    lv = spark.read.parquet(f"{path}/leaves").toPandas()
-    leaf[lv["model"], lv["round"], lv["leaf"]] = lv["value"]
-    return Ensemble(meta["names"], meta["categorical"], D, np.asarray(meta["init"]), feature, threshold, cat_left,
-                    leaf, meta.get("meta", {}))
+    rows = spark.read.parquet(f"{path}/trees").orderBy("round").toArrow().to_pylist()
+    trees = [Tree(np.array(r["masks"], dtype=np.int32).view(np.uint32), np.array(r["leaf_values"]), r["splits"]) for r in rows]
+    start = meta.pop("start")
+    return Model(Binning(**meta), start, trees)
 
 
 def input_fingerprint(spark: SparkSession, paths, params: dict) -> str:

@@ -2,10 +2,10 @@
 
 Training reads the sale table and the consolidated listings, builds the 19
 features with Spark (station by broadcast nearest-neighbour, month indexes,
-codes by broadcast dictionary joins, exact percentile trims), then fits all
-six quantile models in the same distributed passes. Models are stored under
-the session's checkpoint folder keyed by an input fingerprint, so serving
-jobs reuse them instead of retraining.
+codes by broadcast dictionary joins, exact percentile trims), then fits the
+quantile models that a job needs. Each model is stored by itself under the
+session's checkpoint folder, keyed by an input fingerprint, so later jobs reuse
+it instead of retraining.
 """
 
 from __future__ import annotations
@@ -13,15 +13,16 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable
-from dataclasses import asdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from wanping import constants as K
 from wanping.catalog import read_listings, read_table, table_path
-from wanping.functions.months import sale_month_index, timestamp_month_index
+from wanping.functions.months import sale_month_index, timestamp_month_index, year_month_number, ym_from_number
 from wanping.functions.numbers import is_finite
 from wanping.operators import boosting as Bt
 from wanping.operators import geo as G
@@ -34,9 +35,9 @@ from wanping.session import checkpoint_root, work_path
 from wanping.sources.tables import current_version, replace_table
 
 DATASETS = ("sale", "listing")
+ALL_MODELS = [(dataset, alpha) for dataset in DATASETS for alpha in K.QUANTILES]
 
-# What models are trained with unless a caller asks for less: 1000 rounds at
-# rate 0.05, about 31 leaves per tree. Each round costs depth + 1 distributed passes.
+# What models are trained with unless a caller asks for less.
 FULL_PARAMS = {"rounds": 1000, "learning_rate": 0.05, "depth": 5, "max_leaves": 31, "min_child": 20}
 
 
@@ -166,80 +167,74 @@ def compute_training_table(spark: SparkSession, root: str) -> DataFrame:
     return table.withColumn("label", F.log1p(F.col("unit_price")))
 
 
-def model_specs():
-    """(dataset, alpha) of each model, in store order."""
-    return [(ds, a) for ds in DATASETS for a in K.QUANTILES]
-
-
-def fit_models(spark: SparkSession, table: DataFrame, params: dict) -> tuple[Bt.Ensemble, dict]:
-    """Fit the six quantile models over a training table."""
-    specs = model_specs()
-    train_cols = []
-    t = table
-    for i, (ds, _) in enumerate(specs):
-        t = t.withColumn(f"_tr{i}", (F.col("dataset") == ds).cast("int"))
-        train_cols.append(f"_tr{i}")
-    binning = Bt.fit_binning(t, K.FEATURES, [f in K.CATEGORICAL_FEATURES for f in K.FEATURES])
-    init = []
-    for ds, a in specs:
-        vals = t.where(F.col("dataset") == ds).select("label")
-        init.append(S.exact_percentiles(vals, "label", [a])[0])
-    parts = max(int(spark.sparkContext.defaultParallelism), 1)
-    blocks = Bt.blocks_from_dataframe(t, K.FEATURES, "label", train_cols, [], binning, parts)
-    spec = Bt.TrainSpec(alphas=[a for _, a in specs], rounds=params["rounds"], learning_rate=params["learning_rate"],
-                        depth=params["depth"], max_leaves=params["max_leaves"], min_child=params["min_child"])
-    ens, log = Bt.train_ensemble(spark, blocks, spec, binning, np.asarray(init))
-    ens = Bt.to_raw_thresholds(ens, binning)
-    ens.meta = {"models": [list(x) for x in specs], "params": params}
-    return ens, log
-
-
-def trained_models(spark: SparkSession, root: str, params: dict | None = None) -> Bt.Ensemble:
-    """The six models for the inputs under `root`, from the store or trained now."""
-    params = dict(params or FULL_PARAMS)
+def fit_model(spark: SparkSession, rows: DataFrame, alpha: float, params: dict) -> Bt.Model:
+    """The alpha-quantile model of one dataset's training rows."""
+    binning = Bt.fit_binning(rows, K.FEATURES, [f in K.CATEGORICAL_FEATURES for f in K.FEATURES])
+    blocks = Bt.row_blocks(rows.withColumn("_all", F.lit(True)), binning, "label", "row_id", ["_all"], [])
+    return Bt.train(spark, blocks, binning, [alpha], Bt.Settings(**params))[0]
+
+
+def at_once(spark: SparkSession, run: Callable, items: list) -> None:
+    """Call `run` for every item from threads of its own, so that the Spark jobs of all overlap."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        list(pool.map(inheritable_thread_target(spark)(run), items))
+
+
+def trained_models(spark: SparkSession, root: str, wanted: list[tuple[str, float]], params: dict | None = None
+                   ) -> list[Bt.Model]:
+    """The models for (dataset, alpha) pairs, from the store; those missing are trained first, all at once."""
+    params = params or FULL_PARAMS
     key = _input_key(spark, root, params)
-    path = work_path(spark, "models", key)
-    stored = current_version(spark, path)
-    if stored is None:
-        ens, _ = fit_models(spark, build_training_table(spark, root), params)
-        folder = f"{path}/model-{uuid.uuid4().hex[:12]}"
-        Md.save_ensemble(spark, ens, folder)
-        # Naming the folder commits it: an interrupted save is never read and blocks no retry.
-        stored = replace_table(spark.createDataFrame([(folder,)], "folder string"), path)
-    return Md.load_ensemble(spark, spark.read.parquet(stored).first()[0])
-
-
-def scored_training_rows(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
-    """Training rows with the raw predictions of their dataset's three models."""
-    ens = trained_models(spark, root, params)
+    paths = {w: work_path(spark, "models", key, f"{w[0]}-{w[1]}") for w in wanted}
+    missing = [w for w in paths if current_version(spark, paths[w]) is None]
+
+    def fit(one: tuple[str, float]) -> None:
+        rows = build_training_table(spark, root).where(F.col("dataset") == one[0])
+        store_model(spark, fit_model(spark, rows, one[1], params), paths[one])
+
+    if missing:
+        build_training_table(spark, root)
+        at_once(spark, fit, missing)
+    return [stored_model(spark, paths[w]) for w in wanted]
+
+
+def store_model(spark: SparkSession, model: Bt.Model, path: str) -> None:
+    """Save a model and name its folder in the table under `path`; only this commits it, so a lost save is never read."""
+    folder = f"{path}/model-{uuid.uuid4().hex[:12]}"
+    Md.save_model(spark, model, folder)
+    replace_table(spark.createDataFrame([(folder,)], "folder string"), path)
+
+
+def stored_model(spark: SparkSession, path: str) -> Bt.Model:
+    return Md.load_model(spark, spark.read.parquet(current_version(spark, path)).first()[0])
+
+
+def scored_training_rows(spark: SparkSession, root: str, params: dict | None = None, alphas: tuple = K.QUANTILES
+                         ) -> DataFrame:
+    """Training rows with `_p`, the raw predictions of their own dataset's models."""
+    models = trained_models(spark, root, [(ds, a) for ds in DATASETS for a in alphas], params)
     table = build_training_table(spark, root)
-    preds = Md.predictor(ens)(Md.features_array())
-    # Sale models are 0..2 and listing models 3..5.
-    own = F.when(F.col("dataset") == "sale", F.slice(preds, 1, 3)).otherwise(F.slice(preds, 4, 3))
-    return table.withColumn("_p", own)
+    parts = [table.where(F.col("dataset") == ds).withColumn("_p", Md.predictor(own)(Md.features_array()))
+             for ds, own in zip(DATASETS, (models[:len(alphas)], models[len(alphas):]))]
+    return parts[0].unionByName(parts[1])
 
 
 def train_quantile_models(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
     """Fit report per (dataset, alpha): rows, rounds, pinball loss, coverage."""
-    ens = trained_models(spark, root, params)
-    scored = scored_training_rows(spark, root, params)
-    rows = []
-    for k, a in enumerate(K.QUANTILES):
-        p = F.col("_p")[k]
-        res = F.col("label") - p
-        loss = F.when(res >= 0, a * res).otherwise((a - 1) * res)
-        rows.append(scored.groupBy("dataset").agg(
-            F.lit(a).alias("alpha"), F.count(F.lit(1)).alias("n_rows"), F.avg(loss).alias("pinball_loss"),
-            F.avg((F.col("label") <= p).cast("double")).alias("coverage")))
-    out = rows[0].unionByName(rows[1]).unionByName(rows[2])
-    return out.select("dataset", "alpha", "n_rows", F.lit(ens.rounds).cast("int").alias("rounds"), "pinball_loss",
-                      "coverage")
+    rounds = (params or FULL_PARAMS)["rounds"]
+    each = F.posexplode(F.array(*[F.lit(a) for a in K.QUANTILES])).alias("_k", "alpha")
+    scored = scored_training_rows(spark, root, params).select("dataset", "label", "_p", each)
+    off = F.col("label") - F.col("_p")[F.col("_k")]
+    return scored.groupBy("dataset", "alpha").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.lit(rounds).alias("rounds"),
+        F.avg(F.greatest(F.col("alpha") * off, (F.col("alpha") - 1) * off)).alias("pinball_loss"),
+        F.avg((off <= 0).cast("double")).alias("coverage"))
 
 
 def training_mape(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
     """P50 unit-price MAPE of each dataset on its own training rows."""
-    scored = scored_training_rows(spark, root, params)
-    err = F.abs(F.col("unit_price") - F.expm1(F.col("_p")[1])) / F.abs(F.col("unit_price"))
+    scored = scored_training_rows(spark, root, params, (0.5,))
+    err = F.abs(F.col("unit_price") - F.expm1(F.col("_p")[0])) / F.abs(F.col("unit_price"))
     return scored.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_rows"), F.avg(err).alias("mape"))
 
 
@@ -253,19 +248,41 @@ def score_training_rows(spark: SparkSession, root: str, params: dict | None = No
 
 def top_feature_importance(spark: SparkSession, root: str, params: dict | None = None, k: int = 6) -> DataFrame:
     """The k features used in most splits of each dataset's P50 model."""
-    ens = trained_models(spark, root, params)
-    rows = []
-    for i, (ds, a) in enumerate(model_specs()):
-        if a != 0.5:
-            continue
-        counts = ens.split_counts(i)
-        rows += [(ds, name, int(c)) for name, c in zip(ens.names, counts)]
+    models = trained_models(spark, root, [(ds, 0.5) for ds in DATASETS], params)
+    rows = [(ds, name, int(c)) for ds, m in zip(DATASETS, models) for name, c in zip(K.FEATURES, m.split_counts())]
     df = spark.createDataFrame(rows, "dataset string, feature string, splits bigint")
     w = Window.partitionBy("dataset").orderBy(F.col("splits").desc(), F.col("feature"))
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
         "dataset", "rank", "feature", "splits")
 
 
+def backtest_valuations(spark: SparkSession, root: str, months: int = 12, params: dict | None = None) -> DataFrame:
+    """How well models of older sales price those of the latest months: one row a district, and one (NULL) for all.
+
+    Trained on sales before the latest `months` observed sale months. The models are stored apart from those that serve.
+    """
+    params = params or FULL_PARAMS
+    ym = ym_from_number(year_month_number(F.col("transaction_ym")))
+    months_of = read_table(spark, root, "sale_records").select(F.col("record_id").alias("row_id"), ym.alias("ym")).where(
+        F.substring("ym", 6, 2).try_cast("int").between(1, 12))
+    rows = build_training_table(spark, root).where(F.col("dataset") == "sale").join(months_of, "row_id")
+    latest = [r[0] for r in rows.select("ym").distinct().orderBy(F.desc("ym")).limit(months).collect()]
+    older = rows.where(F.col("ym") < F.lit(min(latest, default=None)))
+    paths = [work_path(spark, "models", _input_key(spark, root, params), f"before-last-{months}-{a}") for a in K.QUANTILES]
+
+    def fit(k: int) -> None:
+        store_model(spark, fit_model(spark, older, K.QUANTILES[k], params), paths[k])
+
+    at_once(spark, fit, [k for k, path in enumerate(paths) if current_version(spark, path) is None])
+    scored = rows.where(F.col("ym").isin(latest)).withColumn(
+        "_p", F.transform(Md.predictor([stored_model(spark, p) for p in paths])(Md.features_array()), F.expm1))
+    actual, p = F.col("unit_price"), F.col("_p")
+    return scored.rollup("district").agg(
+        F.lit(older.count()).alias("train_rows"), F.count(F.lit(1)).alias("n_rows"),
+        F.avg(F.abs(actual - p[1]) / actual).alias("mape"),
+        F.avg(actual.between(p[0], p[2]).cast("double")).alias("coverage"))
+
+
 def _dictionaries(spark: SparkSession, root: str) -> DataFrame:
     sales = read_table(spark, root, "sale_records")
     listings = L.consolidate(read_listings(spark, root))
@@ -318,18 +335,11 @@ def select_boosting_rounds(spark: SparkSession, root: str, max_rounds: int = 500
         tr_cols.append(f"_tr{i}")
         va_cols.append(f"_va{i}")
     binning = Bt.fit_binning(positioned, K.FEATURES, [f in K.CATEGORICAL_FEATURES for f in K.FEATURES])
-    init = []
-    for i in range(5):
-        vals = positioned.where(F.col(f"_tr{i}") == 1).select("label")
-        init.append(S.exact_percentiles(vals, "label", [0.5])[0])
-    parts = max(int(spark.sparkContext.defaultParallelism), 1)
-    blocks = Bt.blocks_from_dataframe(positioned, K.FEATURES, "label", tr_cols, va_cols, binning, parts)
-    spec = Bt.TrainSpec(alphas=[0.5] * 5, rounds=max_rounds, learning_rate=learning_rate, depth=depth,
-                        max_leaves=max_leaves, patience=patience)
-    _, log = Bt.train_ensemble(spark, blocks, spec, binning, np.asarray(init))
-    best_round = log["best_round"]
-    best_loss = log["best_loss"]
-    chosen = int(np.median(best_round))
-    rows = [(i, int(starts[i]), int(t), int(best_round[i]), float(best_loss[i]), chosen) for i in range(5)]
+    blocks = Bt.row_blocks(positioned, binning, "label", "row_id", tr_cols, va_cols)
+    settings = Bt.Settings(max_rounds, learning_rate, depth, max_leaves, patience=patience)
+    logs = [m.log for m in Bt.train(spark, blocks, binning, [0.5] * 5, settings)]
+    best = [log["best_round"] for log in logs]
+    chosen = int(np.median(best)) if None not in best else None
+    rows = [(i, starts[i], t, best[i], min(logs[i]["losses"], default=None), chosen) for i in range(5)]
     return spark.createDataFrame(rows, "fold int, train_rows bigint, valid_rows bigint, best_round int, "
                                        "valid_loss double, chosen_rounds int")
