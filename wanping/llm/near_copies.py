@@ -28,6 +28,7 @@ SKETCH = 16  # 64-bit words
 BLOCKS = 8  # that each group's comparisons are dealt over
 VALUES = 10  # in each of the two collections
 HASHES = 2  # minhashes in each value
+NODES_TOGETHER = 5000  # that one task makes keys for: half a million of them
 
 _random = np.random.default_rng(41)
 _FACTORS = _random.integers(0, 1 << 63, RUN, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -161,6 +162,7 @@ def _row_components(rows: DataFrame, percent: int = 75) -> DataFrame:
     same = ["n_shingles", "sum_a", "sum_b"]
     # Equal sets are one node from here on, however many copies there are.
     nodes = signed.filter("n_shingles > 0").groupBy(*same).agg(F.min_by("hashes", "_row").alias("hashes"), F.min("_row").alias("node"))
+    nodes = nodes.select("node", "hashes").repartition(max(1, -(-signed.count() // NODES_TOGETHER))).checkpoint()
 
     pairs = [(i, j) for i in range(VALUES) for j in range(VALUES, 2 * VALUES)]
     keys = nodes.select("node", F.explode(F.array(*[F.xxhash64(F.lit(k), F.col("hashes")[i], F.col("hashes")[j]) for k, (i, j) in enumerate(pairs)])).alias("key"))
