@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 TABLES = (
     "sale_records", "broker_listings", "feed_a_responses", "feed_b_pages",
     "metro_exits", "district_shapes", "valuation_requests", "budget_requests",
+    "feed_a_pages", "feed_b_api_responses", "feed_b_saved_pages",
 )
 
 
@@ -21,7 +22,7 @@ def table_path(root: str, name: str) -> str:
 
 # Tables whose rows carry raw text (HTML pages, JSON responses, free-text
 # listing fields) that the jobs parse at some CPU cost per row.
-PARSED_TABLES = ("broker_listings", "feed_a_responses", "feed_b_pages")
+PARSED_TABLES = ("broker_listings", "feed_a_responses", "feed_b_pages", "feed_a_pages", "feed_b_api_responses", "feed_b_saved_pages")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

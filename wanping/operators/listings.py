@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wanping import constants as K
 from wanping.functions import listing_text as L
-from wanping.functions.numbers import is_finite
+from wanping.functions.numbers import is_finite, truncate_int
 from wanping.functions.text import contains_any, strip_ws
 
 FEED_A_COLUMNS = (
@@ -180,6 +180,43 @@ def feed_b_cleaning_audit(listings: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "rule_pos int, rule string, rows_in bigint, rows_removed bigint, rows_left bigint")
 
 
+def join_spread(left: DataFrame, right: DataFrame, left_key: str, right_key: str, row_id: str, most: int = 1000, parts: int = 64
+                ) -> DataFrame:
+    """Every pair of rows with equal keys, where a key common on both sides is dealt over `parts` tasks.
+
+    Common keys hold more than one in `most` rows of `left`, so there are fewer than `most` of them. Their rows are
+    dealt by the hash of `row_id`, and their rows in `right` are copied to each part.
+    """
+    counts = left.groupBy(left_key).agg(F.count(F.lit(1)).alias("n"))
+    limit = max(left.count() // most, 10_000)
+    common = [r[0] for r in counts.where((F.col("n") > limit) & F.col(left_key).isNotNull()).select(left_key).collect()]
+    part = F.when(F.col(left_key).isin(common), F.pmod(F.xxhash64(row_id), F.lit(parts))).otherwise(0)
+    copies = F.when(F.col(right_key).isin(common), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    dealt = right.withColumn("_copy", F.explode(copies))
+    return left.withColumn("_part", part.cast("int")).join(
+        dealt, (F.col(left_key) == F.col(right_key)) & (F.col("_part") == F.col("_copy"))).drop("_part", "_copy")
+
+
+def merge_by_title(pages: DataFrame, items: DataFrame) -> DataFrame:
+    """Typed broker B page rows paired with every API item of their title.
+
+    The item gives position, age, price and parking. Pairs that are no home, lack any value or fail the broker's age and
+    room rules are dropped; repeated page rows stay.
+    """
+    pages = pages.drop("latitude", "longitude", "house_age", "total_price", "parking_space")
+    items = items.select(
+        "obj_name", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), F.col("age").alias("house_age"),
+        truncate_int(F.coalesce("sale_price", F.lit(0.0)), "bigint").alias("total_price"),
+        F.coalesce(F.col("parking").isin(*K.PARKING_WORDS), F.lit(False)).cast("int").alias("parking_space"))
+    pairs = join_spread(pages, items, "title", "obj_name", "listing_id")
+    needed = [c for c in pairs.columns if c not in (*CARRIED, "listing_ref", "page_id")]
+    doubles = [c for c, kind in pairs.dtypes if kind == "double"]
+    whole = F.forall(F.array(*[F.col(c).isNotNull() for c in needed]), lambda x: x)
+    finite = F.forall(F.array(*[is_finite(F.col(c)) for c in doubles]), lambda x: x)
+    home = ~contains_any(F.col("title"), K.TITLE_EXCLUDE_WORDS)
+    return pairs.where(home & whole & finite & (F.col("house_age") > -1) & (F.col("rooms") <= 10))
+
+
 def broker_c_typed(rows: DataFrame) -> DataFrame:
     """Broker C rows in the consolidated layout: prices from TWD to wan."""
     layout = L.layout_counts_plain(F.col("layout_text"))
