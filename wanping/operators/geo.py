@@ -156,7 +156,7 @@ def _grid_settled(d: Column, plat: Column, cell: float, metric: str) -> Column:
 
 
 def _nearest_by_grid(points: DataFrame, dim: DataFrame, lat: str, lon: str, metric: str,
-                     cell: float = 0.01, max_cell: float = 1024.0) -> DataFrame:
+                     cell: float = 0.01) -> DataFrame:
     """Exact nearest dimension row through grid-cell equi-joins, coarsening the grid.
 
     `dim` holds `_name`, `_slat`, `_slon`. Each row is copied to the 3 x 3
@@ -190,7 +190,9 @@ def _nearest_by_grid(points: DataFrame, dim: DataFrame, lat: str, lon: str, metr
         d = F.sqrt((F.col("_slat") - F.col("_plat")) ** 2 + (F.col("_slon") - F.col("_plon")) ** 2)
     else:
         d = haversine_m(F.col("_plat"), F.col("_plon"), F.col("_slat"), F.col("_slon"))
-    while cell <= max_cell:
+    if dim.isEmpty():
+        todo = todo.limit(0)
+    while True:
         copies = dim.select(
             "_name", "_slat", "_slon",
             F.floor(F.col("_slat") / cell).alias("_sci"),
@@ -203,8 +205,11 @@ def _nearest_by_grid(points: DataFrame, dim: DataFrame, lat: str, lon: str, metr
         best = cand.groupBy("_plat", "_plon").agg(
             F.min(F.struct(d.alias("d"), F.col("_name").alias("name"), F.col("_slat").alias("lat"),
                            F.col("_slon").alias("lon"))).alias("_best"))
+        # Cells wider than the globe leave nothing outside. In plain degrees, any distance is met by some coarser grid.
+        whole = metric == "haversine" and cell > 720
+        settled = F.lit(True) if whole else _grid_settled(F.col("_best.d"), F.col("_plat"), cell, metric)
         # Reliable checkpoints keep each retry's plan from growing with the last.
-        done = (best.where(_grid_settled(F.col("_best.d"), F.col("_plat"), cell, metric))
+        done = (best.where(settled)
                 .select("_plat", "_plon",
                         F.struct(F.col("_best.d").alias("d"), F.col("_best.name").alias("name")).alias("_best"))
                 .checkpoint(eager=True))
