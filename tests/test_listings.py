@@ -101,7 +101,7 @@ def test_export_csv_has_header_and_no_bom(spark, small, tmp_path):
     with open(files[0], "rb") as fh:
         head = fh.read(3)
     assert head != b"\xef\xbb\xbf"
-    assert any("district=__HIVE_DEFAULT_PARTITION__" in f for f in files)
+    assert any("folder=__HIVE_DEFAULT_PARTITION__" in f for f in files)
 
 
 def test_one_hot_flags_sum_to_at_most_one(spark, small):

@@ -31,15 +31,19 @@ def test_dedup_stream_equals_batch(spark, small, tmp_path):
     assert rows_of(got.collect()) == rows_of(want.collect())
 
 
-def test_replayed_sale_batch_changes_nothing(spark, small, tmp_path):
+def test_newest_report_of_a_sale_counts(spark, small, tmp_path):
     from wanping.operators import sales as S
     sales = spark.read.parquet(f"{small}/sale_records.parquet")
-    first, second = sales.where(F.col("record_id") % 2 == 0), sales.where(F.col("record_id") % 2 == 1)
-    table = str(tmp_path / "t")
-    sale_load.upsert_sale_batch(spark, first, table)
-    sale_load.upsert_sale_batch(spark, second, table)
-    sale_load.upsert_sale_batch(spark, second, table)
-    loaded = sale_load.loaded_sales(spark, table)
-    passed, rejects = S.split_sale_load(sales)
-    assert rows_of(loaded.collect()) == rows_of(passed.collect())
+    # Every tenth sale is reported again a day later: half of these lose their price, the others get one.
+    again = sales.where("record_id % 10 = 0").withColumns({
+        "reported_at": F.col("reported_at") + F.expr("interval 1 day"),
+        "total_price": F.when(F.col("record_id") % 20 > 0, F.lit(5.0)), "unit_price": F.lit(1.0)})
+    rows, table = f"{tmp_path}/in", f"{tmp_path}/table"
+    for part in (again, sales, sales.where("record_id % 3 = 0")):
+        part.write.mode("append").parquet(rows)
+        stream = spark.readStream.schema(sales.schema).parquet(rows)
+        for _ in range(2):
+            sale_load.run_sale_load_stream(spark, stream, table, f"{tmp_path}/ckpt")
+    passed, rejects = S.split_sale_load(sales.where("record_id % 10 > 0").unionByName(again))
+    assert rows_of(sale_load.loaded_sales(spark, table).collect()) == rows_of(passed.collect())
     assert rows_of(sale_load.quarantined_sales(spark, table).collect()) == rows_of(rejects.collect())

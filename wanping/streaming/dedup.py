@@ -1,13 +1,8 @@
-"""First sighting of broker B serials maintained from a stream of crawl rows.
-
-Non-blank serials keep a streaming min-aggregate per (district, trimmed
-serial) ordered by (page_no, pos, scraped_at): a later row with a lower
-crawl position replaces the kept one. The aggregate runs in update mode, so
-each micro-batch emits only the serials whose first sighting changed, and
-those are upserted into a table bucketed by (district, serial): a batch
-rewrites the buckets it touches, not the whole table. Blank serials are all
-kept and go to an append-only output. The final tables equal the batch
-first-sighting job.
+"""First sightings of broker B serials while crawl rows arrive.
+
+Arriving rows are appended by Spark's file sink, which commits each micro-batch
+once. Reading picks the first row of each serial in crawl order, so an earlier
+page that arrives late still wins, as in the batch job.
 """
 
 from __future__ import annotations
@@ -15,45 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wanping.functions.text import strip_ws
-from wanping.sources.bucketed import read_bucketed, upsert
-from wanping.sources.tables import replace_table
-from wanping.streaming.common import batch_writer, prepare, read_batches, run_until_drained
+from wanping.operators import listings as L
+from wanping.streaming.common import prepare, run_until_drained
 
-OUT_COLUMNS = ["district", "listing_ref", "page_no", "pos", "title", "price_wan", "scraped_at"]
-_SCHEMA = ("district string, listing_ref string, page_no int, pos int, title string, price_wan double, "
-           "scraped_at timestamp_ntz")
-_FIRSTS_SCHEMA = "_serial string, " + _SCHEMA
-_KEYS = ["district", "_serial"]
-# Buckets of the first-sighting table; a batch rewrites only those it touches.
-FIRST_SEEN_BUCKETS = 256
+COLUMNS = ["source", "district", "listing_ref", "page_no", "pos", "title", "price_wan", "scraped_at"]
 
 
 def run_dedup_stream(spark: SparkSession, rows_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+    """Append the broker's rows that have arrived; later runs with the same folders go on from there."""
     prepare(spark)
-    b = rows_stream.where(F.col("source") == "broker_b").withColumn("_serial", strip_ws(F.col("listing_ref")))
-    blank = F.col("_serial").isNull() | (F.col("_serial") == "")
-    firsts = b.where(~blank).groupBy("district", "_serial").agg(
-        F.min(F.struct("page_no", "pos", "scraped_at", "listing_ref", "title", "price_wan")).alias("_k"))
-    firsts = firsts.select("district", "_serial",
-                           *[F.col(f"_k.{c}").alias(c) for c in OUT_COLUMNS if c != "district"])
-
-    def apply_changes(changed: DataFrame, batch_id: int) -> None:
-        # The changed groups are written once, so the stateful batch is not
-        # computed again for the keys and the rows of the upsert.
-        staged = replace_table(changed, f"{out_dir}/changes/batch={batch_id:012d}")
-        rows = spark.read.schema(_FIRSTS_SCHEMA).parquet(staged)
-        upsert(spark, f"{out_dir}/firsts", rows, rows, _KEYS, _FIRSTS_SCHEMA, FIRST_SEEN_BUCKETS)
-
-    w1 = (firsts.writeStream.outputMode("update").foreachBatch(apply_changes)
-          .option("checkpointLocation", f"{checkpoint_dir}/firsts"))
-    run_until_drained(w1)
-    w2 = (b.where(blank).select(*OUT_COLUMNS).writeStream.foreachBatch(batch_writer(f"{out_dir}/blank"))
-          .option("checkpointLocation", f"{checkpoint_dir}/blank"))
-    run_until_drained(w2)
+    rows = rows_stream.where(F.col("source") == "broker_b").select(*COLUMNS)
+    run_until_drained(rows.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint_dir))
 
 
 def first_seen_from_outputs(spark: SparkSession, out_dir: str) -> DataFrame:
-    firsts = read_bucketed(spark, f"{out_dir}/firsts", _FIRSTS_SCHEMA)
-    blanks = read_batches(spark, f"{out_dir}/blank", _SCHEMA)
-    return firsts.select(*OUT_COLUMNS).unionByName(blanks.select(*OUT_COLUMNS))
+    return L.first_seen(spark.read.parquet(out_dir))

@@ -1,65 +1,42 @@
-"""Incremental sale loading: upsert each arriving batch by record_id.
+"""Incremental sale loading: every arriving registration is checked and appended, and the newest report of a record counts.
 
-Each micro-batch is checked and decoded by the sale-table rules. Passing
-rows replace any rows with the same record_id in the sale table, failing
-rows do the same in the quarantine, and a record that moves between the two
-leaves the other. Both tables are bucketed by record_id, and a batch rewrites
-only the buckets its record ids fall in, as one new committed version; a
-re-delivered batch yields the same table and a restart resumes from the
-stream checkpoint's last committed batch.
+Spark's file sink commits each micro-batch once, so a restart neither loses nor
+doubles rows. A record reported again, corrected or spoilt, moves between the
+sale table and the quarantine by itself, since both are read from the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from wanping.operators import sales as S
-from wanping.sources.bucketed import read_bucketed, upsert
 from wanping.streaming.common import prepare, run_until_drained
 
-SALE_SCHEMA = ("record_id bigint, district string, transaction_date int, latitude double, longitude double, "
-               "building_area double, land_area double, total_price double, unit_price double, has_parking int, "
-               "rooms int, halls int, bathrooms int")
-REJECT_SCHEMA = "record_id bigint, failed_columns array<string>"
 
-
-# Buckets of the sale and quarantine tables. A batch rewrites the buckets its
-# record ids fall in, so more buckets mean less rewriting per small batch.
-SALE_BUCKETS = 256
-
-
-def upsert_sale_batch(spark: SparkSession, batch: DataFrame, table_dir: str, buckets: int = SALE_BUCKETS) -> None:
-    """Apply one batch of sale registrations to the sale table and quarantine.
-
-    A record delivered twice in the batch counts once, by its latest report.
-    """
-    latest = Window.partitionBy("record_id").orderBy(F.desc("reported_at"), F.xxhash64(*sorted(batch.columns)))
-    batch = batch.withColumn("_n", F.row_number().over(latest)).where("_n = 1").drop("_n")
-    passed, rejects = S.split_sale_load(batch)
-    passed = passed.persist()
-    rejects = rejects.persist()
-    ids = batch.select("record_id").distinct().persist()
-    upsert(spark, f"{table_dir}/sales", passed, ids, ["record_id"], SALE_SCHEMA, buckets)
-    upsert(spark, f"{table_dir}/rejects", rejects, ids, ["record_id"], REJECT_SCHEMA, buckets)
-    for df in (passed, rejects, ids):
-        df.unpersist()
+def checked_sales(sales: DataFrame) -> DataFrame:
+    """Sales in the table's layout, with the time of the report and the required columns that failed."""
+    return S.decoded_sales(sales, ["reported_at"]).withColumn("failed_columns", S.failed_columns())
 
 
 def run_sale_load_stream(spark: SparkSession, sales_stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
+    """Append what has arrived; later runs with the same folders go on from there."""
     prepare(spark)
-    writer = (sales_stream.writeStream.foreachBatch(lambda df, _: upsert_sale_batch(spark, df, table_dir))
-              .option("checkpointLocation", checkpoint_dir))
-    run_until_drained(writer)
+    run_until_drained(checked_sales(sales_stream).writeStream.format("parquet").option("path", table_dir)
+                      .option("checkpointLocation", checkpoint_dir))
 
 
-def loaded_sales(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_bucketed(spark, f"{table_dir}/sales", SALE_SCHEMA)
+def _newest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The last report of each record; of several at one time, always the same one."""
+    rows = spark.read.parquet(table_dir)
+    order = F.struct("reported_at", F.xxhash64(*rows.columns))
+    return rows.groupBy("record_id").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "record_id"]), order).alias("row")).select(
+        "record_id", "row.*")
 
 
-def quarantined_sales(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_bucketed(spark, f"{table_dir}/rejects", REJECT_SCHEMA)
+def loaded_sales(spark: SparkSession, table_dir: str) -> DataFrame:
+    return _newest(spark, table_dir).where(F.size("failed_columns") == 0).select(*S.SALE_COLUMNS)
 
 
-__all__ = ["upsert_sale_batch", "run_sale_load_stream", "loaded_sales", "quarantined_sales"]
+def quarantined_sales(spark: SparkSession, table_dir: str) -> DataFrame:
+    return _newest(spark, table_dir).where(F.size("failed_columns") > 0).select("record_id", "failed_columns")
