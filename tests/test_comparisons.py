@@ -5,12 +5,15 @@ import random
 import statistics
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from conftest import duck
 from wanping.operators.comparables import nearest_sales
 from wanping.operators.medians import grouped_medians
+from wanping.operators.price_index import equal_home_index
 from wanping.plans import comparisons as C
+from wanping.plans.trends import TREND_REVISIONS_SQL, trend_revisions
 
 
 def test_medians_with_one_large_group(spark):
@@ -79,3 +82,31 @@ def test_gap_has_both_sides_and_positive_medians(spark, medium):
         assert r["n_listings"] > 0 and r["n_sales"] > 0
         assert r["sale_to_ask"] == r["sale_unit_price"] / r["ask_unit_price"]
         assert r["heat"] == ("中偏熱" if r["sale_to_ask"] > 0.95 else "穩定")
+
+
+def test_index_equals_a_plain_regression(spark):
+    rng = np.random.default_rng(4)
+    n = 900
+    rows = [(f"2025-{rng.integers(1, 7):02d}", f"d{rng.integers(3)}", f"k{rng.integers(2)}", *rng.normal(3, 1, 3).tolist(), int(rng.integers(2)))
+            for _ in range(n)]
+    rows = [(*r[:3], 0.1 * int(r[0][-1]) + 0.3 * int(r[1][1]) + 0.5 * r[3] - 0.2 * r[4] + float(rng.normal(0, 0.1)), *r[3:]) for r in rows]
+    # A month whose only district is sold in no other month can't be compared.
+    rows += [("2024-01", "alone", "k0", 5.0, 3.0, 1.0, 1.0, 0), ("2024-02", "alone", "k0", 6.0, 3.0, 1.0, 1.0, 0)]
+    names = "ym string, district string, kind string, log_price double, log_area double, house_age double, floor_ratio double, has_parking int"
+    got = {r["ym"]: r for r in equal_home_index(spark, spark.createDataFrame(rows, names).repartition(5)).collect()}
+    levels = sorted({(i, r[i]) for r in rows for i in range(3)})
+    X = np.array([[float(r[i] == v) for i, v in levels] + list(r[4:]) for r in rows])
+    fit = np.linalg.lstsq(X, np.array([r[3] for r in rows]), rcond=None)[0]
+    for ym, r in got.items():
+        own = [x[3] for x in rows if x[0] == ym]
+        assert r["n_sales"] == len(own)
+        assert r["raw_index"] == pytest.approx(100 * np.exp(np.mean(own) - np.mean([x[3] for x in rows if x[0] == "2025-06"])))
+        want = None if ym < "2025" else 100 * np.exp(fit[levels.index((0, ym))] - fit[levels.index((0, "2025-06"))])
+        assert r["price_index"] == (want if want is None else pytest.approx(want))
+
+
+def test_revisions_equal_their_sql(spark, small):
+    got = sorted(map(tuple, trend_revisions(spark, small).collect()))
+    want = sorted(duck(small).execute(TREND_REVISIONS_SQL).fetchall())
+    assert len(got) == len(want) > 0
+    assert all(a == pytest.approx(b) for a, b in zip(got, want))

@@ -64,10 +64,10 @@ def category_codes(names: DataFrame, kind: str) -> DataFrame:
 
 
 def encode(df: DataFrame, name_col: Column, dictionary: DataFrame, kind: str, code_col: str, known_col: str) -> DataFrame:
-    """Look a name up in a dictionary (broadcast: its size is the domain size)."""
+    """Look a name up in a dictionary; Spark broadcasts it if its stored size allows."""
     d = dictionary.where(F.col("kind") == kind).select(F.col("name").alias("_name"), F.col("code").alias("_code"))
     keyed = df.withColumn("_lookup", name_col)
-    joined = keyed.join(F.broadcast(d), keyed["_lookup"] == d["_name"], "left")
+    joined = keyed.join(d, keyed["_lookup"] == d["_name"], "left")
     return joined.withColumn(code_col, F.coalesce(F.col("_code"), F.lit(0)).cast("int")).withColumn(
         known_col, F.col("_code").isNotNull()).drop("_lookup", "_name", "_code")
 

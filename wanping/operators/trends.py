@@ -27,8 +27,8 @@ def sale_year_months(sales: DataFrame) -> DataFrame:
     )
 
 
-def trend_rows(sales: DataFrame, trim_district: bool = True, value: str = "total_price") -> DataFrame:
-    """Sale rows usable for trends: (district, ym, `value`).
+def trend_rows(sales: DataFrame, trim_district: bool = True, value: str = "total_price", carry: tuple = ()) -> DataFrame:
+    """Sale rows usable for trends: (district, ym, `value`) and the columns in `carry`.
 
     The month must parse, the value (total price by default) must be finite
     and positive, and the district (trimmed unless `trim_district` is false)
@@ -38,7 +38,7 @@ def trend_rows(sales: DataFrame, trim_district: bool = True, value: str = "total
     rows = sales.select(
         district.alias("district"),
         ym_from_number(year_month_number(F.col("transaction_ym"))).alias("ym"),
-        F.col(value),
+        F.col(value), *carry,
     )
     return rows.where(
         F.col("ym").isNotNull()

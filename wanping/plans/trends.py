@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from wanping.catalog import read_table
 from wanping.operators import trends as T
@@ -68,6 +69,30 @@ def trends_for_district(spark: SparkSession, root: str, district: str = "大安
 
 
 # Shared DuckDB steps: parse the month number and keep rows usable for trends.
+def trend_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How far late registrations moved each month's mean price: one row per month in which such sales were reported.
+
+    Sales are summed per district, sale month and month of the report first, so the running sums cover few rows.
+    """
+    rows = T.trend_rows(read_table(spark, root, "sale_records"), carry=("reported_at",)).withColumn(
+        "reported_ym", F.date_format("reported_at", "yyyy-MM"))
+    month = F.substring("ym", 6, 2).try_cast("int")
+    sums = rows.where(month.between(1, 12)).groupBy("district", "ym", "reported_ym").agg(
+        F.count(F.lit(1)).alias("n_new"), F.sum(F.col("total_price").cast(T.PRICE_SUM_TYPE)).alias("new"))
+    whole = Window.partitionBy("district", "ym")
+    so_far = whole.orderBy("reported_ym").rowsBetween(Window.unboundedPreceding, 0)
+
+    def number(ym: str) -> Column:
+        return F.substring(ym, 1, 4).cast("int") * 12 + F.substring(ym, 6, 2).cast("int")
+
+    def mean(w) -> Column:
+        return F.sum("new").over(w).cast("double") / F.sum("n_new").over(w)
+
+    return sums.select("district", "ym", "reported_ym", (number("reported_ym") - number("ym")).alias("months_late"), "n_new",
+                       F.sum("n_new").over(so_far).alias("n_sales"), mean(so_far).alias("avg_price"),
+                       (mean(so_far) / mean(whole)).alias("to_final"))
+
+
 _TREND_BASE_SQL = r"""
 WITH parsed AS (
   SELECT record_id, district, {value} AS total_price,
@@ -183,3 +208,19 @@ FROM g2 JOIN monthly USING (district, ym)
 TRENDS_FOR_DISTRICT_SQL = _TRENDS_CTE + """
 SELECT * FROM trends WHERE district = '大安區'
 """
+
+TREND_REVISIONS_SQL = _base(_TRIMMED) + """,
+dated AS (SELECT record_id, strftime(reported_at, '%Y-%m') AS reported_ym FROM sale_records),
+sales AS (
+  SELECT """ + _TRIMMED + """ AS district, ym, total_price, reported_ym FROM months JOIN dated USING (record_id)
+  WHERE TRY_CAST(ym[6:7] AS INTEGER) BETWEEN 1 AND 12 AND isfinite(total_price) AND total_price > 0
+    AND """ + _TRIMMED + """ IN (SELECT tname FROM district_shapes WHERE tname <> '')),
+steps AS (SELECT district, ym, reported_ym, count(*) AS n_new FROM sales GROUP BY ALL)
+SELECT n.district, n.ym, n.reported_ym,
+       CAST(n.reported_ym[1:4] AS INTEGER) * 12 + CAST(n.reported_ym[6:7] AS INTEGER)
+         - CAST(n.ym[1:4] AS INTEGER) * 12 - CAST(n.ym[6:7] AS INTEGER) AS months_late,
+       n.n_new, count(*) FILTER (s.reported_ym <= n.reported_ym) AS n_sales,
+       avg(s.total_price) FILTER (s.reported_ym <= n.reported_ym) AS avg_price,
+       avg(s.total_price) FILTER (s.reported_ym <= n.reported_ym) / avg(s.total_price) AS to_final
+FROM steps n JOIN sales s USING (district, ym) GROUP BY ALL
+"""
