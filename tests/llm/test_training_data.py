@@ -193,6 +193,22 @@ def test_resharding_writes_repeated_rows_once(spark):
         assert sorted(shard["slot"]) == list(range(len(shard)))
 
 
+def test_resharding_replaces_columns_of_its_own_names(spark, tmp_path):
+    table = spark.createDataFrame([(i, f"text {i}", 7, "a") for i in range(20)], "doc_id long, text string, shard int, slot string")
+    plan = resharding.reshard(table, F.lit(0), 2).cache()
+    resharding.rewrite_shards(table, plan, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(written.columns) == ["doc_id", "old_shard", "shard", "slot", "text"]
+    assert {(r["doc_id"], r["shard"], r["slot"]) for r in written.collect()} == {(r["doc_id"], r["shard"], r["slot"]) for r in plan.collect()}
+
+
+def test_every_language_is_learned(spark):
+    rows = [(i, f"{chr(97 + i % 26) * 3}{chr(97 + i // 26) * 3} word", f"l{i:03d}") for i in range(300)]
+    rows += [(1000 + i, "the common tongue", "main") for i in range(300)]
+    model = languages.train_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True), limit=100)
+    assert len(model.languages) == 301
+
+
 def test_mixture_meets_its_targets(docs, nothing):
     rows = mixing.mixture(docs, {"source": {"s0": 0.5, "s1": 0.3, "": 0.2}}).toPandas()
     weighed = (rows["weight"] * rows["n_tokens"]).groupby(rows["source"]).sum()

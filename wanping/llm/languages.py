@@ -87,19 +87,19 @@ def few(starts: np.ndarray, texts: int = 64) -> Iterator[tuple[int, int]]:
 
 
 def train_model(docs: DataFrame, allowed: Column, limit: int = 4000) -> LanguageModel:
-    """Fit on about `limit` documents, as many of each language, chosen by a hash of doc_id.
+    """Fit on about `limit` documents, as many of each language and at least one, chosen by a hash of doc_id.
 
     `allowed` says which documents may be learned from. Their presence vectors
     reach the driver as bits, 4 KB for each, and bound the model's cost.
     """
     ship_package(docs.sparkSession)
     known = docs.filter(allowed & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(limit // 10).collect()}
-    if not counts:
-        return train(np.zeros((0, BINS // 8), np.uint8), np.zeros(0, object))
-    each = limit / len(counts)
-    share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, each / n))])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    found = known.groupBy("lang").agg(F.count(F.lit(1)), F.min(draw)).collect()
+    if not found:
+        return train(np.zeros((0, BINS // 8), np.uint8), np.zeros(0, object))
+    each = limit / len(found)
+    share = F.create_map(*[F.lit(v) for name, n, first in found for v in (name, max(min(1.0, each / n), first))])
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +110,7 @@ def train_model(docs: DataFrame, allowed: Column, limit: int = 4000) -> Language
                     [batch.column(0).slice(a, b - a), pa.array([np.packbits(f).tobytes() for f in flags], pa.binary()),
                      batch.column(2).slice(a, b - a)], ["doc_id", "bits", "lang"])
 
-    sample = known.filter(draw < F.element_at(share, F.col("lang"))).select("doc_id", "text", "lang")
+    sample = known.filter(draw <= F.element_at(share, F.col("lang"))).select("doc_id", "text", "lang")
     rows = sorted(sample.mapInArrow(bits, "doc_id long, bits binary, lang string").collect(), key=lambda r: (r[0], r[2], r[1]))
     bits_of = np.frombuffer(b"".join(r[1] for r in rows), np.uint8).reshape(-1, BINS // 8)
     return train(bits_of, np.array([r[2] for r in rows], object))

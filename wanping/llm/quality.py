@@ -26,6 +26,7 @@ NORMAL_MEDIAN = 4.3515
 #: Added to each variance: a statistic that is 0 nearly everywhere says little when it is small.
 LEAST_VARIANCE = 0.05
 
+BROADCAST_CELLS = 10_000  # languages and sources, at most, that travel to every task
 
 def _replaced(text: Column, characters: str, by: str) -> Column:
     """One pass for each character, which costs far less than a lookup for each letter of the text."""
@@ -101,7 +102,9 @@ def _grouped(rows: DataFrame, least: int) -> DataFrame:
     few = F.col("count") < least
     rest = cells.filter(few).groupBy("l").agg(F.sum("count").alias("of_lang"))
     cells = cells.join(rest, "l", "left").select(
-        "l", "s", F.when(~few, F.to_json(F.array("l", "s"))).when(F.col("of_lang") >= least, F.to_json(F.array("l"))).otherwise("").alias("group"))
+        "l", "s", F.when(~few, F.to_json(F.array("l", "s"))).when(F.col("of_lang") >= least, F.to_json(F.array("l"))).otherwise("").alias("group")).checkpoint()
+    if cells.count() <= BROADCAST_CELLS:
+        cells = F.broadcast(cells)
     return rows.join(cells, (lang == cells["l"]) & (source == cells["s"])).drop("l", "s")
 
 
@@ -164,7 +167,9 @@ def quality_verdicts(docs: DataFrame, farthest: float = 150.0, least: int = 100)
 
     A document fails the base rules with fewer than 10 words, or with over 20 %
     of its words in repeated five-word windows. The others are kept if their
-    scaled squared distance from their group's centre is at most `farthest`.
+    scaled squared distance from their group's centre is at most `farthest`. Its
+    default was chosen on labelled documents: it lies well beyond the good ones
+    and before nearly all bad ones.
     Null languages and sources are groups of their own. Without any
     estimate, a document that passes the base rules is kept.
     """

@@ -83,10 +83,10 @@ def segments(data: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> tupl
 
 
 def _rows(docs: DataFrame) -> DataFrame:
-    """Each row's text with what tells the row apart: doc_id and a checksum, so equal ids with different texts stay apart."""
+    """Each row's text with what tells the row apart: doc_id and a hash, so equal ids with different texts stay apart."""
     return docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("id"),
-        F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).alias("sum"), "text")
+        F.xxhash64("text").alias("sum"), "text")
 
 
 def _cut(rows: DataFrame, length: int) -> DataFrame:
@@ -232,7 +232,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     edges = contents.repartition("owner").sortWithinPartitions("owner").mapInArrow(
         _compare(length), "id long, sum long, first long, count long")
     spans = judged.filter("repeated").select("id", "sum", "first", "count").unionByName(edges)
-    return spans.groupBy("id", "sum").agg(F.collect_list(F.struct("first", "count")).alias("spans"))
+    return spans.groupBy("id", "sum").agg(F.collect_set(F.struct("first", "count")).alias("spans"))
 
 
 def _kept(texts: pa.Array, spans: pa.Array, length: int) -> Iterator[tuple[bytes, int, int]]:
@@ -255,7 +255,7 @@ def _with_spans(docs: DataFrame, length: int) -> tuple[DataFrame, Column]:
     spans = repeated_spans(docs, length).withColumnsRenamed({"id": "_span_id", "sum": "_span_sum", "spans": "_spans"})
     rows = docs.withColumns({
         "_row_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)),
-        "_row_sum": F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0))})
+        "_row_sum": F.xxhash64("text")})
     joined = rows.join(spans, (rows["_row_id"] == spans["_span_id"]) & (rows["_row_sum"] == spans["_span_sum"]), "left")
     return joined, F.col("_spans")
 

@@ -148,21 +148,26 @@ def rewrite_shards(docs: DataFrame, plan: DataFrame, folder: str) -> list[int]:
     Each row is written once, with its slot and old_shard, also where rows have
     equal doc_id and text: these take the places that the plan has for them in
     turn. Rows of shards that stay as they are aren't written. `plan` is read
-    several times and must be stored or cached.
+    several times and must be stored or cached. Columns of `docs` named shard,
+    slot or old_shard are replaced.
     """
     moved = plan.filter("shard <> old_shard")
     changed = sorted({r[0] for r in moved.select(F.explode(F.array("shard", "old_shard"))).distinct().collect()})
     key = ["_id", "_none", "_crc"]
-
-    def keyed(rows: DataFrame, crc: Column) -> DataFrame:
-        return rows.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "_none": F.col("doc_id").isNull(), "_crc": crc})
-
-    places = keyed(plan.filter(F.col("shard").isin(changed)), F.col("text_crc32")).groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.struct("shard", "slot", "old_shard"))).alias("_places"))
-    turn = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
-    rows = keyed(docs, F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long")).join(places, key)
-    placed = rows.withColumn("_place", F.get("_places", turn - 1)).filter("_place is not null")
-    (placed.select(*docs.columns, "_place.*").repartition("shard", F.pmod("slot", F.lit(16)))
+    new = ["shard", "slot", "old_shard"]
+
+    def in_turn(rows: DataFrame, crc: Column, order: list[str]) -> DataFrame:
+        rows = rows.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "_none": F.col("doc_id").isNull(), "_crc": crc})
+        return rows.withColumn("_turn", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+
+    places = in_turn(plan, F.col("text_crc32"), new).filter(F.col("shard").isin(changed)).select(*key, "_turn", *new)
+    own = docs.select(*[c for c in docs.columns if c not in new])
+    # Rows alike in doc_id and text may differ elsewhere: a fixed order gives each its place also when a task runs again.
+    hashable = [c for c, kind in own.dtypes if "map<" not in kind and "variant" not in kind]
+    own = own.withColumn("_order", F.xxhash64(*hashable))
+    rows = in_turn(own, F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long"), ["_order"]).drop("_order")
+    placed = rows.join(places, [*key, "_turn"]).drop(*key, "_turn")
+    (placed.repartition("shard", F.pmod("slot", F.lit(16)))
      .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder, compression="zstd"))
     return changed
 
