@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -108,13 +108,14 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
     sales = read_table(spark, root, "sale_records")
     listings = L.consolidate(read_listings(spark, root))
     stations = G.station_centres(read_table(spark, root, "metro_exits"))
-    sale_all = _sale_rows(sales)
-    dictionary = stored_dictionary(spark, root)
-    s = sale_features(sale_all, stations)
+    s = sale_features(_sale_rows(sales), stations)
     latest = s.agg(F.max("transaction_month").alias("_latest_month"))
     lst = listing_features(listings.where(is_finite(F.col("latitude")) & is_finite(F.col("longitude"))),
                            stations, latest).drop("data_source")
-    both = encode_names(s.unionByName(lst), dictionary)
+    checkpoint_root(spark)
+    named, dictionary = at_once(spark, lambda make: make(), [
+        lambda: s.unionByName(lst).checkpoint(), lambda: stored_dictionary(spark, root)])
+    both = encode_names(named, dictionary)
     complete = None
     for c in list(K.FEATURES) + ["total_price"]:
         cond = F.col(c).isNotNull()
@@ -125,6 +126,12 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
     return both.withColumn("unit_price", F.col("total_price") / F.col("building_area"))
 
 
+def at_once(spark: SparkSession, run: Callable, items: Iterable) -> list:
+    """The results of `run` for every item, called from threads of their own, so that the Spark jobs of all overlap."""
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(inheritable_thread_target(spark)(run), items))
+
+
 def _stored(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
     """The table committed under `path`, made first if there is none; an interrupted write doesn't count."""
     found = current_version(spark, path) or replace_table(make(), path)
@@ -156,13 +163,7 @@ def build_training_table(spark: SparkSession, root: str) -> DataFrame:
 def compute_training_table(spark: SparkSession, root: str) -> DataFrame:
     """The training table as a plan (see build_training_table)."""
     rows = training_rows(spark, root)
-    checkpoint_root(spark)
-    rows = rows.checkpoint(eager=True)
-    parts = []
-    for ds in DATASETS:
-        part = rows.where(F.col("dataset") == ds)
-        trimmed = S.percentile_trim(part, "unit_price").drop("lo", "hi")
-        parts.append(trimmed)
+    parts = at_once(spark, lambda ds: S.percentile_trim(rows.where(F.col("dataset") == ds), "unit_price").drop("lo", "hi"), DATASETS)
     table = parts[0].unionByName(parts[1])
     return table.withColumn("label", F.log1p(F.col("unit_price")))
 
@@ -174,12 +175,6 @@ def fit_model(spark: SparkSession, rows: DataFrame, alpha: float, params: dict)
     return Bt.train(spark, blocks, binning, [alpha], Bt.Settings(**params))[0]
 
 
-def at_once(spark: SparkSession, run: Callable, items: list) -> None:
-    """Call `run` for every item from threads of its own, so that the Spark jobs of all overlap."""
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        list(pool.map(inheritable_thread_target(spark)(run), items))
-
-
 def trained_models(spark: SparkSession, root: str, wanted: list[tuple[str, float]], params: dict | None = None
                    ) -> list[Bt.Model]:
     """The models for (dataset, alpha) pairs, from the store; those missing are trained first, all at once."""
