@@ -25,9 +25,9 @@ PAIRS = [(i, j) for j, i in combinations_with_replacement(range(len(STATISTICS))
 NORMAL_MEDIAN = 4.3515
 #: Added to each variance: a statistic that is 0 nearly everywhere says little when it is small.
 LEAST_VARIANCE = 0.05
-
 BROADCAST_CELLS = 10_000  # languages and sources, at most, that travel to every task
 
+
 def _replaced(text: Column, characters: str, by: str) -> Column:
     """One pass for each character, which costs far less than a lookup for each letter of the text."""
     for character in characters:

@@ -17,6 +17,7 @@ from wanping.catalog import table_path
 from wanping.session import fresh_path
 
 BLOCKS = 256  # in each shard
+ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def cheapest_flow(supply: list[int], capacity: list[int], cost: np.ndarray) -> np.ndarray:
@@ -167,8 +168,15 @@ def rewrite_shards(docs: DataFrame, plan: DataFrame, folder: str) -> list[int]:
     own = own.withColumn("_order", F.xxhash64(*hashable))
     rows = in_turn(own, F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long"), ["_order"]).drop("_order")
     placed = rows.join(places, [*key, "_turn"]).drop(*key, "_turn")
-    (placed.repartition("shard", F.pmod("slot", F.lit(16)))
-     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder, compression="zstd"))
+    # Numbering dealt both sides by the same key. By default, Spark would deal the texts again because of the turn.
+    conf = docs.sparkSession.conf
+    before = conf.get(ALL_KEYS)
+    conf.set(ALL_KEYS, "false")
+    try:
+        (placed.repartition("shard", F.pmod("slot", F.lit(16)))
+         .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder, compression="zstd"))
+    finally:
+        conf.set(ALL_KEYS, before)
     return changed
 
 
