@@ -71,8 +71,9 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> Model:
     meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-    rows = spark.read.parquet(f"{path}/trees").orderBy("round").toArrow().to_pylist()
-    trees = [Tree(np.array(r["masks"], dtype=np.int32).view(np.uint32), np.array(r["leaf_values"]), r["splits"]) for r in rows]
+    rows = spark.read.parquet(f"{path}/trees").orderBy("round").toArrow().combine_chunks()
+    masks, values = (rows[c].combine_chunks().flatten().to_numpy().reshape(max(len(rows), 1), -1) for c in ("masks", "leaf_values"))
+    trees = [Tree(m, v, s) for m, v, s in zip(masks.view(np.uint32), values, rows["splits"].to_pylist())]
     start = meta.pop("start")
     return Model(Binning(**meta), start, trees)
 
