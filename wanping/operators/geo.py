@@ -360,3 +360,13 @@ def polygon_centroids(polygons: DataFrame) -> DataFrame:
         (cx / (F.lit(6.0) * signed)).alias("centroid_lon"), (cy / (F.lit(6.0) * signed)).alias("centroid_lat"),
     )
 
+
+def spots_inside(polygons: DataFrame) -> DataFrame:
+    """lat_e3, lon_e3, latitude, longitude and district of all points strictly inside a polygon, a thousandth of a degree apart."""
+    def steps(low: str, high: str) -> Column:
+        return F.explode(F.sequence(F.floor(F.col(low) * 1000).cast("int"), F.ceil(F.col(high) * 1000).cast("int")))
+
+    spots = polygons.select("min_lon", "max_lon", steps("min_lat", "max_lat").alias("lat_e3")).select(
+        "lat_e3", steps("min_lon", "max_lon").alias("lon_e3")).distinct()
+    spots = spots.withColumn("latitude", F.col("lat_e3") / 1000).withColumn("longitude", F.col("lon_e3") / 1000)
+    return locate_district(spots, polygons, out="district").where(F.col("district") != K.UNKNOWN_DISTRICT)

@@ -44,7 +44,7 @@ def feed_a_typed(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("_floors", L.floor_set_a(F.col("floor_text")))
     floors = F.col("_floors")
     return rows.select(
-        *[F.col(c) for c in CARRIED if c in rows.columns],
+        *[F.col(c) for c in (*CARRIED, "listing_ref") if c in rows.columns],
         F.col("district"), F.col("address").alias("street"),
         L.age_years(F.col("age_text")).alias("house_age"),
         L.is_unknown_age(F.col("age_text")).alias("_unknown_age"),
@@ -221,7 +221,7 @@ def broker_c_typed(rows: DataFrame) -> DataFrame:
     """Broker C rows in the consolidated layout: prices from TWD to wan."""
     layout = L.layout_counts_plain(F.col("layout_text"))
     return rows.select(
-        *[F.col(c) for c in CARRIED if c in rows.columns],
+        *[F.col(c) for c in (*CARRIED, "listing_ref") if c in rows.columns],
         L.roc_district_from_address(F.col("address")).alias("district"),
         F.col("address").alias("street"),
         L.age_years(F.col("age_text")).alias("house_age"),
