@@ -1,7 +1,7 @@
 """Whole columns of text as numpy arrays: bytes, words, word hashes.
 
-A column's UTF-8 bytes lie end to end in one array, so a task handles a
-thousand documents with a few vector operations and without a Python loop
+A column's UTF-8 bytes lie end to end in one array, so a task handles
+hundreds of documents with a few vector operations and without a Python loop
 over words. Words are runs of bytes other than space and \\t \\n \\v \\f \\r.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18  # the arrays made for a block take about a hundred times as much
 
 _random = np.random.default_rng(20240229)
 #: A 64-bit value for each byte; words hash to a polynomial in them.

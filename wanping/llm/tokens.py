@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wanping.catalog import table_path
 from wanping.session import ship_package
 
+TOGETHER = 500  # texts whose ids a task holds at once
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 _OTHER = -1  # a character that is no piece, written as its bytes
@@ -215,7 +216,7 @@ def encode_documents(docs: DataFrame, model: bytes, with_ids: bool = True) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = encoder(model)
-        for batch in batches:
+        for batch in (whole.slice(at, TOGETHER) for whole in batches for at in range(0, len(whole), TOGETHER)):
             rows: list[list] = [[], [], []]
             tokens: list[list[int]] = []
             for text in batch.column(1):
