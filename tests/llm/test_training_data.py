@@ -17,6 +17,7 @@ from wanping.llm import domain_scores, languages, mixing, near_copies, neighbour
 from wanping.llm.components import components
 from wanping.llm.suffixes import common_prefixes, suffix_array
 from wanping.llm.text_arrays import text_bytes, words
+from wanping.session import work_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, found string"
 PARTS = "the of and house river stone green walk light seven under paper cloud metal".split()
@@ -345,6 +346,31 @@ def test_domain_scores_match_exact_counts(spark, docs, texts):
         assert (r["target_loss"], r["corpus_loss"]) == (pytest.approx(means[0][i]), pytest.approx(means[1][i]))
 
 
+def test_domain_scores_do_not_depend_on_chunks(spark, docs, monkeypatch):
+    def scores():
+        found = domain_scores.cross_entropy_differences(docs, docs.filter("doc_id % 3 = 0")).orderBy("doc_id").collect()
+        return [tuple(pytest.approx(x) for x in r) for r in found], found
+
+    whole, _ = scores()
+    monkeypatch.setattr(domain_scores, "CHUNK_BYTES", 500)
+    assert [tuple(r) for r in scores()[1]] == whole
+
+
+def test_domain_scores_write_less_than_the_texts(spark):
+    # Made-up words in random order, so that nearly every word pair is a new one.
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(3000)]
+    rows = [(i, " ".join(rng.choices(vocabulary, k=1000))) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def written():
+        return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(work_path(spark)) for f in files)
+
+    before = written()
+    assert domain_scores.cross_entropy_differences(table, table.filter("doc_id < 50")).count() == 200
+    assert written() - before < sum(len(text) for _, text in rows)
+
+
 def test_pipeline_runs_on_given_tables(spark, small):
     import corpus_pipeline
 
