@@ -118,6 +118,19 @@ def test_models_are_trained_in_full_by_default(spark, small, monkeypatch):
     assert set(asked) == {(1000, 0.05, 31, None), (500, 0.05, 31, 50)}
 
 
+def test_the_models_of_a_dataset_share_their_passes(spark, small, monkeypatch):
+    asked = []
+
+    def train(spark, blocks, binning, alphas, settings):
+        asked.append(alphas)
+        raise InterruptedError
+
+    monkeypatch.setattr(B, "train", train)
+    with pytest.raises(InterruptedError):
+        PM.trained_models(spark, small, PM.ALL_MODELS, PM.FULL_PARAMS | {"rounds": 3})
+    assert asked == [[0.1, 0.5, 0.9]] * 2
+
+
 def test_early_stopping_finds_the_round_of_lowest_validation_loss(spark, synthetic):
     binning = B.fit_binning(synthetic, NAMES, CATEGORICAL)
     t = synthetic.withColumn("older", F.col("id") < 2000).withColumn("newer", F.col("id") >= 2000)
