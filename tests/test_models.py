@@ -5,7 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from wanping import constants as K
+from wanping.catalog import read_listings, read_table
 from wanping.operators import boosting as B
+from wanping.operators import geo as G
+from wanping.operators import listings as L
 from wanping.operators import models as M
 from wanping.plans import models as PM
 from wanping.plans import serving as SV
@@ -131,6 +134,17 @@ def test_the_models_of_a_dataset_share_their_passes(spark, small, monkeypatch):
     assert asked == [[0.1, 0.5, 0.9]] * 2
 
 
+def test_dictionaries_read_each_table_once(spark, small, capsys):
+    def scans(df):
+        df.explain()
+        return capsys.readouterr().out.count("FileScan parquet")
+
+    sales, adverts = read_table(spark, small, "sale_records"), L.consolidate(read_listings(spark, small))
+    stations = G.station_centres(read_table(spark, small, "metro_exits"))
+    found = PM.category_dictionaries_from(sales, adverts, stations)
+    assert scans(found) <= scans(sales) + scans(adverts.select("district", "latitude", "longitude"))
+
+
 def test_early_stopping_finds_the_round_of_lowest_validation_loss(spark, synthetic):
     binning = B.fit_binning(synthetic, NAMES, CATEGORICAL)
     t = synthetic.withColumn("older", F.col("id") < 2000).withColumn("newer", F.col("id") >= 2000)
