@@ -26,6 +26,12 @@ def run_sale_load_stream(spark: SparkSession, sales_stream: DataFrame, table_dir
                       .option("checkpointLocation", checkpoint_dir))
 
 
+def upsert_sale_batch(spark: SparkSession, sales: DataFrame, table_dir: str, buckets: int = 8) -> None:
+    """Append one batch without a stream, in at most `buckets` files; the newest report of a record counts here too."""
+    prepare(spark)
+    checked_sales(sales).coalesce(buckets).write.mode("append").parquet(table_dir)
+
+
 def _newest(spark: SparkSession, table_dir: str) -> DataFrame:
     """The last report of each record; of several at one time, always the same one."""
     rows = spark.read.parquet(table_dir)
