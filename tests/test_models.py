@@ -145,6 +145,15 @@ def test_dictionaries_read_each_table_once(spark, small, capsys):
     assert scans(found) <= scans(sales) + scans(adverts.select("district", "latitude", "longitude"))
 
 
+def test_the_training_table_prepares_its_rows_once(spark, small, monkeypatch):
+    asked = []
+    nearest = G.nearest_station
+    monkeypatch.setattr(G, "nearest_station", lambda *args: asked.append(args) or nearest(*args))
+    monkeypatch.setattr(PM, "work_path", lambda spark, *parts: fresh_path(spark, "-".join(parts)))
+    PM.compute_training_table(spark, small)
+    assert len(asked) == 2  # the sales and the adverts
+
+
 def test_early_stopping_finds_the_round_of_lowest_validation_loss(spark, synthetic):
     binning = B.fit_binning(synthetic, NAMES, CATEGORICAL)
     t = synthetic.withColumn("older", F.col("id") < 2000).withColumn("newer", F.col("id") >= 2000)
