@@ -71,6 +71,19 @@ def test_a_tree_splits_like_a_search_over_all_splits():
     assert np.array_equal(B.Tree(masks, np.zeros(2), splits).leaves(bins), leaf)
 
 
+def test_leaves_of_many_trees_equal_those_of_each():
+    rng = np.random.default_rng(8)
+    X = np.column_stack([rng.normal(size=5000), rng.integers(0, 90, 5000), rng.integers(0, 2, 5000)])
+    binning = B.Binning(["n", "c", "flag"], [False, True, False], [np.linspace(-2, 2, 63).tolist(), [], [0.0]], [0, 90, 0])
+    bins, trees = binning.bins(X), []
+    for _ in range(3):
+        masks, splits, leaf = B.grow_tree(bins, (X[:, 0] + X[:, 1] % 7 / 7 + rng.normal(size=5000) < 0).astype(np.int64), 0.5, binning, B.Settings())
+        trees.append(B.Tree(masks, rng.normal(size=32), splits))
+    assert len(binning.groups) < 3
+    assert np.array_equal(B.find_leaves(binning.places(bins), trees, binning), [t.leaves(bins) for t in trees])
+    assert B.Model(binning, 1.0, trees).predict(X) == pytest.approx(1 + sum(t.values[t.leaves(bins)] for t in trees))
+
+
 def test_group_quantiles_equal_numpy():
     rng = np.random.default_rng(5)
     group, values = rng.choice([0, 2, 3], 200), rng.normal(0, 3, 200)
