@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from conftest import duck
-from wanping.operators.comparables import nearest_sales
+from wanping.operators.comparables import _cell, _on_globe, _on_surface, nearest_sales
 from wanping.operators.medians import grouped_medians
 from wanping.operators.price_index import equal_home_index
 from wanping.plans import comparisons as C
@@ -52,6 +52,23 @@ def test_nearest_sales_equal_brute_force(spark):
         assert [d for _, d in got.get(i, [])] == pytest.approx([d for d, _ in near], abs=1e-3)
 
 
+def test_places_of_sales_travel_once(spark):
+    sale = spark.createDataFrame([(1, 25.0, 121.5, "a", 100, 9.5)],
+                                 "record_id bigint, latitude double, longitude double, kind string, month int, total_price double")
+    found = nearest_sales(sale.withColumnRenamed("record_id", "request_id"), sale).first()
+    assert found["sale"].asDict() == {"record_id": 1, "total_price": 9.5}
+
+
+def test_every_point_lies_in_a_cell_that_is_asked(spark):
+    spots = [(lat, lon) for lat in (-90.0, -45.0, 0.0, 25.03, 90.0) for lon in (-180.0, 0.0, 90.0, 121.5)]
+    globe = _on_globe(spark.createDataFrame(spots, "latitude double, longitude double"))
+    for size in (4.0, 0.25, 4.0 ** -10):
+        cells = globe.withColumns({f"c{c}": _cell(c, size) for c in "xyz"})
+        assert cells.where(_on_surface(size)).count() == len(spots)
+    far = spark.createDataFrame([(0, 0, 0), (5, 5, 5)], "cx int, cy int, cz int")
+    assert far.where(_on_surface(0.25)).count() == 0
+
+
 @pytest.mark.parametrize("query, sql", [(C.comparable_sales, C.COMPARABLE_SALES_SQL), (C.station_price_premium, C.STATION_PRICE_PREMIUM_SQL)])
 def test_jobs_equal_their_sql(spark, small, query, sql):
     got, want = sorted(map(tuple, query(spark, small).collect())), sorted(duck(small).execute(sql).fetchall())
