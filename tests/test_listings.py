@@ -116,3 +116,13 @@ def test_exact_repeats_keep_one_row_even_when_hot(spark):
     df = spark.createDataFrame(rows, "listing_id long, k string, v double")
     out = LO.drop_exact_repeats(df, ["k", "v"], "listing_id").collect()
     assert sorted((r["k"], r["listing_id"]) for r in out) == [("x", 0), ("y", 1000)]
+
+
+def test_plain_floors_are_read_like_any_others(spark):
+    """A leading space is dropped, but sends a text the long way round."""
+    ends = [f"{mark}{n}" for mark in ("", "B", "-") for n in (0, 1, 2, 12, 999999999)]
+    texts = ends + [f"{a}-{b}樓" for a in ends for b in ends]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").where(F.col("t").rlike(L._PLAIN_FLOORS))
+    rows = df.select("t", L._plain_floor_set(F.col("t")).alias("short"), L.floor_set_a(F.concat(F.lit(" "), "t")).alias("long")).collect()
+    assert len(rows) == len(texts)
+    assert [r["t"] for r in rows if r["short"] != r["long"]] == []
