@@ -213,3 +213,22 @@ def test_budget_filter_golden(spark):
                                "request_id long, scenario_pos int, budget double, _sale_p50 double")
     out = SV._rank_fitting(df, "scenario_pos", {"price": F.col("_sale_p50")}).orderBy("rank").collect()
     assert [(r["rank"], r["price"]) for r in out] == [(1, 2000), (2, 1999)]
+
+
+def test_blocks_of_a_partition_take_turns_and_keep_their_rows(spark, synthetic):
+    binning = B.fit_binning(synthetic, NAMES, CATEGORICAL)
+    blocks = B.row_blocks(synthetic.withColumn("used", F.lit(True)), binning, "label", "id", ["used"], [], 40)
+    found = blocks.mapPartitionsWithIndex(lambda part, own: [(part, b["id"], b["places"], b["label"]) for b in own]).collect()
+    assert len({part for part, *_ in found}) < len(found) == len({number for _, number, *_ in found}) == 75
+    rows = synthetic.toPandas()
+    bins = np.concatenate([binning.bins_at(places) for *_, places, _ in found], axis=1)
+    label = np.concatenate([label for *_, label in found])
+    wanted = binning.bins(rows[NAMES].to_numpy())[:, np.argsort(rows["label"].to_numpy())]
+    assert np.array_equal(bins[:, np.argsort(label)], wanted)
+
+
+def test_rows_send_little_to_the_next_run(spark, synthetic):
+    binning = B.fit_binning(synthetic, NAMES, CATEGORICAL)
+    block = B.row_blocks(synthetic.withColumn("used", F.lit(True)), binning, "label", "id", ["used"], []).first()
+    arrays = [v for v in [block["places"], block["valid"], *block["train"]] if isinstance(v, np.ndarray)]
+    assert sum(a.nbytes for a in arrays) <= 4 * len(block["label"])
