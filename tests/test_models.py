@@ -232,3 +232,9 @@ def test_rows_send_little_to_the_next_run(spark, synthetic):
     block = B.row_blocks(synthetic.withColumn("used", F.lit(True)), binning, "label", "id", ["used"], []).first()
     arrays = [v for v in [block["places"], block["valid"], *block["train"]] if isinstance(v, np.ndarray)]
     assert sum(a.nbytes for a in arrays) <= 4 * len(block["label"])
+
+
+def test_later_passes_over_the_prepared_rows_read_only_their_columns(spark, small, capsys):
+    PM.training_rows(spark, small).select("unit_price").agg(F.max("unit_price")).explain()
+    schema = capsys.readouterr().out.split("ReadSchema: ")[1].splitlines()[0]
+    assert "building_area" in schema and "dataset" not in schema and "row_id" not in schema
