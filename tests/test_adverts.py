@@ -43,6 +43,18 @@ def test_rolling_medians_equal_brute_force(spark):
     assert {(r["k"], r["month"]): (r["n"], r["median"]) for r in got} == want
 
 
+def test_rolling_medians_count_rows_without_copying_them(spark):
+    """Two price levels far apart around the size from which brackets are narrow; NULLs and repeated rows as ever."""
+    rows = [(f"{n}", 1 + i % 9, 10.0 if i < n // 2 else 1000.0) for n in (49, 50, 51, 52, 53) for i in range(n)]
+    got = rolling_medians(spark.createDataFrame([*rows, (None, 1, 5.0), ("50", None, 5.0), ("50", 1, None), ("one", 3, 2.0), ("one", 3, 2.0)],
+                                                "k string, month int, v double"), ["k"], "month", "v", 12)
+    assert {(r["k"], r["n"], r["median"]) for r in got.collect()} == {
+        ("49", 49, 1000.0), ("50", 50, 505.0), ("51", 51, 1000.0), ("52", 52, 505.0), ("53", 53, 1000.0), ("one", 2, 2.0)}
+    assert got.count() == 5 * 9 + 1
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "SortMergeJoin" not in plan
+
+
 def test_shortlist_equals_brute_force(spark):
     rng = random.Random(4)
     adverts = {("a", 1, rng.choice(["broker_a", "broker_b"]), rng.choice([None, "X1", "X2"]), rng.choice([None, "公寓", "大樓"]),

flag_odd_sales: find rolling medians without copying rows to every month

Symptom: with 12.7 million sales and a 3 GB heap, the query spilled 633 MB to disk, all of it while it looked for the usual prices.
Evidence: the event log shows the spill in the stages that copied each price level to the 25 months it counts for, and in the sorts and joins behind them.
Fix: windows over a range of months take the place of the copies, values far from every median are only counted, and joins hash the few medians instead of sorting all sales.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1477 -> 815 s, shuffle 3.72 -> 1.01 GB, spill 0.59 -> 0.00 GB, read 0.51 -> 0.40 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 654 -> 144 MB; at 6 GB of input CPU 5814 -> 3228 s, shuffle 15.50 -> 5.71 GB, spill 1.53 -> 0.00 GB, read 3.09 -> 2.42 GB, longest task 67 -> 36 s, peak JVM execution memory of a task 1946 -> 235 MB; with hot keys, at 1 GB of input CPU 1423 -> 694 s, shuffle 3.53 -> 0.98 GB, spill 0.53 -> 0.00 GB, read 0.51 -> 0.40 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 654 -> 144 MB.

@@ -32,32 +32,34 @@ def grouped_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 STEPS = 64  # price levels within a factor of e
+FEW = 50  # from one more row on, the middle two lie between the 49th and the 51st percentile
 
 
 def rolling_medians(rows: DataFrame, keys: list[str], time: str, value: str, reach: int) -> DataFrame:
     """keys, `time`, n and `median` over the rows of the same keys whose time is at most `reach` away.
 
     There is a row for each time at which the keys occur. `time` is a whole number, `value` positive, and keys are not NULL.
-    Rows are first counted by levels of their value, which tells the level of every median. Only the values on those
-    levels are then put in order, so rows are never copied to all the times they count for.
+    Rows are first counted by levels of their value, which brackets every median. Values that lie outside the brackets of
+    all the medians they count for are then only counted, so few are put in order, and rows are never copied to all the
+    times they count for.
     """
-    counted = rows.select(*keys, F.col(time).alias("time"), F.col(value).alias("value")).where("value is not null").groupBy(
-        *keys, "time", "value").agg(F.count(F.lit(1)).alias("rows")).withColumn("level", F.floor(F.log("value") * STEPS))
-
-    def around(c: str) -> Column:
-        return F.explode(F.sequence(F.col(c) - reach, F.col(c) + reach))
-
-    group = Window.partitionBy(*keys, "centre")
-    levels = counted.groupBy(*keys, "time", "level").agg(F.sum("rows").alias("rows")).withColumn("centre", around("time")).groupBy(
-        *keys, "centre", "level").agg(F.sum("rows").alias("rows"), F.max(F.col("centre") == F.col("time")).alias("occurs"))
-    upto = F.sum("rows").over(group.orderBy("level").rowsBetween(Window.unboundedPreceding, 0))
-    levels = levels.select(*keys, "centre", "level", F.sum("rows").over(group).alias("n"), F.max("occurs").over(group).alias("occurs"),
-                           upto.alias("upto"), (upto - F.col("rows")).alias("below"))
-    first, second = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
-    middle = levels.where(F.col("occurs") & (F.col("upto") > first) & (F.col("below") <= second))
-    values = middle.withColumn("time", around("centre")).join(counted, [*keys, "time", "level"]).groupBy(
-        *keys, "centre", "n", "value").agg(F.sum("rows").alias("rows"), F.min("below").alias("below"))
-    upto = F.sum("rows").over(group.orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
-    placed = values.withColumn("upto", F.min("below").over(group) + upto)
-    at = [F.min(F.when(F.col("upto") > place, F.col("value"))) for place in (first, second)]
-    return placed.groupBy(*keys, F.col("centre").alias(time), "n").agg(((at[0] + at[1]) / 2).alias("median"))
+    at = [*keys, "time"]
+    near = Window.partitionBy(*keys).orderBy("time").rangeBetween(-reach, reach)
+    # Dealt once, for both the levels and the values.
+    rows = rows.select(*keys, F.col(time).alias("time"), F.col(value).cast("double").alias("value")).where(
+        "value is not null and time is not null").repartition(*at).withColumn("level", F.floor(F.log("value") * STEPS))
+
+    levels = rows.groupBy(*at, "level").agg(F.count(F.lit(1)).alias("rows"))
+    n = F.sum("rows").over(near)
+    around = F.percentile("level", [0.49, 0.51], F.col("rows")).over(near)
+    brackets = levels.select(
+        *at, F.when(n > FEW, around[0]).otherwise(F.min("level").over(near)).alias("low"),
+        F.when(n > FEW, around[1]).otherwise(F.max("level").over(near)).alias("high")).distinct()
+    brackets = brackets.select(*at, F.min("low").over(near).alias("low"), F.max("high").over(near).alias("high"))
+
+    inside = F.when(F.col("level") < F.col("low"), 0.0).when(F.col("level") > F.col("high"), float("inf")).otherwise(F.col("value"))
+    # A row of brackets stands for many values: hashing these few saves sorting all values for the join.
+    counted = rows.join(brackets.hint("shuffle_hash"), at).groupBy(*at, inside.alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    return counted.select(
+        *keys, F.col("time").alias(time), F.sum("rows").over(near).alias("n"),
+        F.percentile("value", 0.5, F.col("rows")).over(near).alias("median")).distinct()
