@@ -194,6 +194,32 @@ def test_resharding_writes_repeated_rows_once(spark):
         assert sorted(shard["slot"]) == list(range(len(shard)))
 
 
+def test_resharding_deals_texts_once(spark, tmp_path, monkeypatch):
+    """Made-up rows, also with repeated and missing ids and texts, from shards of unequal size."""
+    rows = [(i, f"text {i} " * (i % 9), f"s{i % 3 * (i % 2)}") for i in range(3000)]
+    rows += [(None, None, "s0")] * 9 + [(7, "again", s) for s in ("s0", "s1", "s2") * 3] + [(8, None, "s1"), (None, "no id", "s2")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    old = F.substring("source", 2, 1).cast("int")
+    plan = resharding.reshard(table, old, 5).cache()
+    plans, frame, sort = [], type(table), type(table).sortWithinPartitions
+
+    def sorted_rows(df, *by):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return sort(df, *by)
+
+    monkeypatch.setattr(frame, "sortWithinPartitions", sorted_rows)
+    changed = resharding.rewrite_shards(table, plan, str(tmp_path / "shards"), old)
+    found = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(found.columns) == ["doc_id", "old_shard", "shard", "slot", "source", "text"]
+    assert changed == [0, 1, 2, 3, 4]
+    assert Counter((r["doc_id"], r["text"], r["source"]) for r in found.collect()) == Counter(rows)
+    kept = ["doc_id", "shard", "slot", "old_shard"]
+    assert Counter(map(tuple, found.select(kept).collect())) == Counter(map(tuple, plan.select(kept).collect()))
+    assert found.filter(F.concat(F.lit("s"), "old_shard") != F.col("source")).count() == 0
+    # Texts and places are dealt once each, and not again by shard.
+    assert plans[0].count("Exchange hashpartitioning(_home") == 2 and "Exchange" not in plans[0].split("ShuffledHashJoin")[0]
+
+
 def test_resharding_replaces_columns_of_its_own_names(spark, tmp_path):
     table = spark.createDataFrame([(i, f"text {i}", 7, "a") for i in range(20)], "doc_id long, text string, shard int, slot string")
     plan = resharding.reshard(table, F.lit(0), 2).cache()

op1: deal the texts once when shards are rewritten

Symptom: resharding 0.51 GB of documents wrote 1171 MB of shuffle data and read as much again.
Evidence: two exchanges of about 575 MB each carried every text, one to find its place in the plan and one to bring it to its new shard.
Fix: rows are dealt by the shard that takes most of their block, so texts find their places where they are written; the table of blocks that is broadcast grows with the number of shards, not of rows.
Effect: at 0.6 GB of input CPU 350 -> 324 s, shuffle 1.43 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 273 -> 238 MB; at 6 GB of input CPU 963 -> 920 s, shuffle 14.26 -> 7.35 GB, spill 0.00 -> 0.00 GB, read 16.54 -> 16.59 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 203 -> 442 MB; with hot keys, at 0.6 GB of input CPU 276 -> 305 s, shuffle 0.44 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 138 -> 104 MB.

@@ -17,6 +17,7 @@ from wanping.catalog import table_path
 from wanping.session import fresh_path
 
 BLOCKS = 256  # in each shard
+PARTS = 16  # files that hold most of a shard
 ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
@@ -114,6 +115,11 @@ def _measures() -> list[Column]:
             F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long").alias("text_crc32")]
 
 
+def _block(crc: str) -> Column:
+    """The block that holds a row on its old shard's line."""
+    return F.pmod(F.xxhash64("doc_id", crc), F.lit(BLOCKS))
+
+
 def reshard(docs: DataFrame, old_shard: Column, shards: int = 24) -> DataFrame:
     """A new shard for every row of `docs`, with sizes near equal and the fewest bytes moved.
 
@@ -133,7 +139,7 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 24) -> DataFrame:
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    spread = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(BLOCKS))
+    spread = _block("text_crc32")
     rows = kept(_level(kept(narrow), spread, shards))
     smallest_last = (63 - F.floor(F.log2("size"))) * 16 + spread % 16
     rows = kept(_level(rows, smallest_last, shards))
@@ -143,38 +149,54 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 24) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
 
-def rewrite_shards(docs: DataFrame, plan: DataFrame, folder: str) -> list[int]:
+def rewrite_shards(docs: DataFrame, plan: DataFrame, folder: str, old_shard: Column | None = None) -> list[int]:
     """Write the shards that gained or lost rows under `folder`, as shard=N; returns their numbers.
 
     Each row is written once, with its slot and old_shard, also where rows have
     equal doc_id and text: these take the places that the plan has for them in
     turn. Rows of shards that stay as they are aren't written. `plan` is read
     several times and must be stored or cached. Columns of `docs` named shard,
-    slot or old_shard are replaced.
+    slot or old_shard are replaced. With `old_shard`, as given to `reshard`,
+    fewer and larger files are written.
+
+    Most blocks go to one shard as a whole. So rows are dealt by the shard that
+    takes most of their block, and texts find their places where they are
+    written. The few rows that go elsewhere make small files of their own.
     """
     moved = plan.filter("shard <> old_shard")
     changed = sorted({r[0] for r in moved.select(F.explode(F.array("shard", "old_shard"))).distinct().collect()})
-    key = ["_id", "_none", "_crc"]
     new = ["shard", "slot", "old_shard"]
+    block = ["_from", "_block"]
+    key = ["_home", "_part", *block, "_id", "_none", "_crc"]
+
+    def in_blocks(rows: DataFrame, crc: Column, shard: Column | None) -> DataFrame:
+        shard = F.lit(0) if old_shard is None else shard.cast("int")
+        return rows.withColumns({"_crc": crc, "_from": shard}).withColumn("_block", _block("_crc"))
+
+    places = in_blocks(plan, F.col("text_crc32"), F.col("old_shard"))
+    homes = places.groupBy(*block).agg(F.mode("shard", True).alias("_home"), F.bool_or(F.col("shard").isin(changed)).alias("_written"))
+    homes = F.broadcast(homes.filter("_written").drop("_written"))  # a row for each block, however large
 
-    def in_turn(rows: DataFrame, crc: Column, order: list[str]) -> DataFrame:
-        rows = rows.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "_none": F.col("doc_id").isNull(), "_crc": crc})
-        return rows.withColumn("_turn", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    def in_turn(rows: DataFrame, order: list[str]) -> DataFrame:
+        rows = rows.join(homes, block).withColumns({
+            "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "_none": F.col("doc_id").isNull(),
+            "_part": F.pmod(F.hash("doc_id", "_crc"), F.lit(PARTS))})
+        return rows.repartition("_home", "_part").withColumn("_turn", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
 
-    places = in_turn(plan, F.col("text_crc32"), new).filter(F.col("shard").isin(changed)).select(*key, "_turn", *new)
-    own = docs.select(*[c for c in docs.columns if c not in new])
+    places = in_turn(places, new).filter(F.col("shard").isin(changed)).select(*key, "_turn", *new)
     # Rows alike in doc_id and text may differ elsewhere: a fixed order gives each its place also when a task runs again.
-    hashable = [c for c, kind in own.dtypes if "map<" not in kind and "variant" not in kind]
-    own = own.withColumn("_order", F.xxhash64(*hashable))
-    rows = in_turn(own, F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long"), ["_order"]).drop("_order")
-    placed = rows.join(places, [*key, "_turn"]).drop(*key, "_turn")
-    # Numbering dealt both sides by the same key. By default, Spark would deal the texts again because of the turn.
+    others = [c for c in docs.columns if c not in new]
+    hashable = [c for c, kind in docs.dtypes if c in others and "map<" not in kind and "variant" not in kind]
+    own = in_blocks(docs, _measures()[1], old_shard).drop(*new).withColumn("_order", F.xxhash64(*hashable))
+    rows = in_turn(own, ["_order"])
+    # The places are small next to the texts: hashing them saves sorting the texts once more.
+    placed = rows.join(places.hint("shuffle_hash"), [*key, "_turn"]).select(*others, *new)
+    # Both sides are dealt by the same part of the key. By default, Spark would deal the texts again because of the rest.
     conf = docs.sparkSession.conf
     before = conf.get(ALL_KEYS)
     conf.set(ALL_KEYS, "false")
     try:
-        (placed.repartition("shard", F.pmod("slot", F.lit(16)))
-         .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder, compression="zstd"))
+        placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder, compression="zstd")
     finally:
         conf.set(ALL_KEYS, before)
     return changed
@@ -191,7 +213,7 @@ def apply_reshard(docs: DataFrame, old_shard: Column, shards: int = 24) -> DataF
     reshard(docs, old_shard, shards).write.parquet(path)
     plan = spark.read.parquet(path)
     folder = fresh_path(spark, "layout")
-    changed = rewrite_shards(docs, plan, folder)
+    changed = rewrite_shards(docs, plan, folder, old_shard)
     if not changed:
         return plan
     written = spark.read.parquet(folder).select(
